@@ -8,26 +8,19 @@ from pyspark.sql import types as T
 
 from toxlake.functions.nulls import is_missing, nan_to_null
 from toxlake.operators.ranking import percentiles_row
-from toxlake.operators.reshape import FLOAT_TYPES, INTEGER_TYPES, value_counts_long
+from toxlake.operators.reshape import FLOAT_TYPES, INTEGER_TYPES, melt, value_counts_long
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_col: str = "row_id",
-                  count_col: str | None = None) -> DataFrame:
-    """The first row (smallest ``order_col``) of every key; null keys are equal.
+def first_per_key(df: DataFrame, keys: list[str], order_col: str = "row_id") -> DataFrame:
+    """The first row (smallest ``order_col``, which must be unique) of every key.
 
-    Written as ``min(struct(order_col, ...))`` per key: the aggregate combines
-    on the map side, so a key holding a third of all rows still sends one row
-    per map task over the network.
+    Null keys are equal.  The first ``order_col`` per key is an aggregate that
+    combines on the map side, so a key holding a third of all rows sends one
+    row per map task; the rows are then kept by a semi join on the unique
+    ``order_col`` (broadcast by adaptive execution when the key table is small).
     """
-    others = [c for c in df.columns if c != order_col]
-    aggs = [F.min(F.struct(order_col, *others)).alias("_first")]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    picked = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(f"_first.{c}").alias(c) for c in df.columns]
-    if count_col:
-        out.append(F.col(count_col))
-    return picked.select(*out)
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
+    return df.join(firsts, order_col, "left_semi")
 
 
 def first_row_ids(df: DataFrame, keys: list[str], order_col: str = "row_id") -> DataFrame:
@@ -103,10 +96,9 @@ def constant_report(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Per column: rows with null (or NaN for floating columns) and their share."""
-    entries = [F.struct(F.lit(f.name).alias("column_name"),
-                        is_missing(F.col(f.name), f.dataType).cast("int").alias("m"))
-               for f in df.schema.fields]
-    long = df.select(F.inline(F.array(*entries)))
+    flags = df.select(*[is_missing(F.col(f.name), f.dataType).cast("int").alias(f.name)
+                        for f in df.schema.fields])
+    long = melt(flags, [], flags.columns, value_col="m")
     return (long.groupBy("column_name")
             .agg(F.sum("m").cast("bigint").alias("n_missing"), F.count(F.lit(1)).alias("_n"))
             .select("column_name", "n_missing", (F.col("n_missing") / F.col("_n")).alias("share")))
@@ -127,29 +119,32 @@ def narrowing_plan(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     fields = [f for f in df.schema.fields
               if isinstance(f.dataType, FLOAT_TYPES + INTEGER_TYPES)
               and (columns is None or f.name in columns)]
-    entries = []
-    for f in fields:
-        if isinstance(f.dataType, FLOAT_TYPES):
-            x = nan_to_null(F.col(f.name).cast("double"))
-            err = F.abs(x - x.cast("float").cast("double"))
-            lval = F.lit(None).cast("bigint")
-        else:
-            err = F.lit(None).cast("double")
-            lval = F.col(f.name).cast("bigint")
-        entries.append(F.struct(F.lit(f.name).alias("column_name"),
-                                F.lit(f.dataType.simpleString()).alias("from_type"),
-                                F.lit(isinstance(f.dataType, FLOAT_TYPES)).alias("is_float"),
-                                err.alias("err"), lval.alias("lval")))
-    long = df.select(F.inline(F.array(*entries)))
-    stats = long.groupBy("column_name", "from_type", "is_float").agg(
-        F.max("err").alias("max_err"), F.min("lval").alias("lo"), F.max("lval").alias("hi"))
+    floats = [f.name for f in fields if isinstance(f.dataType, FLOAT_TYPES)]
+    ints = [f.name for f in fields if f.name not in floats]
+    from_type = {f.name: f.dataType.simpleString() for f in fields}
+    parts = []
+    if floats:
+        errs = df.select(*[F.abs(nan_to_null(F.col(c).cast("double"))
+                                 - nan_to_null(F.col(c).cast("double")).cast("float").cast("double")).alias(c)
+                           for c in floats])
+        parts.append(melt(errs, [], floats, value_col="err")
+                     .groupBy("column_name").agg(F.max("err").alias("max_err"))
+                     .select("column_name", F.lit(True).alias("is_float"), "max_err",
+                             F.lit(None).cast("bigint").alias("lo"), F.lit(None).cast("bigint").alias("hi")))
+    if ints:
+        parts.append(melt(df, [], ints, value_col="v", cast="bigint")
+                     .groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+                     .select("column_name", F.lit(False).alias("is_float"),
+                             F.lit(None).cast("double").alias("max_err"), "lo", "hi"))
+    stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     int_type = F.lit("bigint")
     for name, lo, hi in reversed(INTEGER_RANGES):
         int_type = F.when((F.col("lo") >= lo) & (F.col("hi") <= hi), F.lit(name)).otherwise(int_type)
     int_type = F.when(F.col("lo").isNull(), F.lit("tinyint")).otherwise(int_type)
     float_type = F.when(F.col("max_err").isNull() | (F.col("max_err") <= FLOAT_TOLERANCE),
                         F.lit("float")).otherwise(F.lit("double"))
-    return stats.select("column_name", "from_type",
+    types = F.create_map(*[x for c in from_type for x in (F.lit(c), F.lit(from_type[c]))])
+    return stats.select("column_name", F.element_at(types, F.col("column_name")).alias("from_type"),
                         F.when(F.col("is_float"), float_type).otherwise(int_type).alias("to_type"))
 
 
@@ -164,9 +159,8 @@ TYPE_WIDTH = {"double": 8, "bigint": 8, "int": 4, "float": 4, "smallint": 2, "ti
 
 def string_bytes(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column: sum of UTF-8 byte lengths of non-null values."""
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.octet_length(F.col(c)).cast("bigint").alias("b")) for c in columns]
-    return (df.select(F.inline(F.array(*entries))).groupBy("column_name")
+    lengths = df.select(*[F.octet_length(F.col(c)).cast("bigint").alias(c) for c in columns])
+    return (melt(lengths, [], columns, value_col="b").groupBy("column_name")
             .agg(F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes")))
 
 

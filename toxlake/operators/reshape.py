@@ -26,11 +26,19 @@ def columns_of_type(df: DataFrame, types, exclude=()) -> list[str]:
 def melt(df: DataFrame, id_cols: list[str], value_cols: list[str],
          name_col: str = "column_name", value_col: str = "value",
          cast: str | None = None) -> DataFrame:
-    """One row per (input row, value column): ``id_cols..., name_col, value_col``."""
-    entries = [F.struct(F.lit(c).alias(name_col),
-                        (F.col(c).cast(cast) if cast else F.col(c)).alias(value_col))
-               for c in value_cols]
-    return df.select(*id_cols, F.inline(F.array(*entries)))
+    """One row per (input row, value column): ``id_cols..., name_col, value_col``.
+
+    The values go into one array (so they must share a type, hence ``cast``)
+    and are exploded with their position; the position picks the column name
+    from a literal array.  This keeps the generated code small for hundreds
+    of columns.
+    """
+    if not value_cols:
+        raise ValueError("no columns to melt")
+    values = F.array(*[(F.col(c).cast(cast) if cast else F.col(c)) for c in value_cols])
+    names = F.array(*[F.lit(c) for c in value_cols])
+    exploded = df.select(*id_cols, F.posexplode(values).alias("_pos", value_col))
+    return exploded.select(*id_cols, F.get(names, F.col("_pos")).alias(name_col), value_col)
 
 
 def melt_typed(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -41,21 +49,21 @@ def melt_typed(df: DataFrame, columns: list[str]) -> DataFrame:
     value and text exactly.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    entries = []
-    for c in columns:
-        dt = types[c]
-        if isinstance(dt, NUMERIC_TYPES):
-            num = F.col(c).cast("double")
-            txt = F.lit(None).cast("string")
-            present = F.col(c).isNotNull() & ~F.isnan(num) if isinstance(dt, FLOAT_TYPES) \
-                else F.col(c).isNotNull()
-        else:
-            num = F.lit(None).cast("double")
-            txt = F.col(c).cast("string")
-            present = F.col(c).isNotNull()
-        entries.append(F.struct(F.lit(c).alias("column_name"), num.alias("num"),
-                                txt.alias("txt"), present.alias("present")))
-    return df.select(F.inline(F.array(*entries)))
+    numeric = [c for c in columns if isinstance(types[c], NUMERIC_TYPES)]
+    text = [c for c in columns if c not in numeric]
+    parts = []
+    if numeric:
+        num = melt(df, [], numeric, value_col="num", cast="double")
+        parts.append(num.select("column_name", "num", F.lit(None).cast("string").alias("txt"),
+                                (F.col("num").isNotNull() & ~F.isnan("num")).alias("present")))
+    if text:
+        txt = melt(df, [], text, value_col="txt", cast="string")
+        parts.append(txt.select("column_name", F.lit(None).cast("double").alias("num"), "txt",
+                                F.col("txt").isNotNull().alias("present")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
