@@ -14,6 +14,7 @@ import json
 import math
 
 import pandas as pd
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -48,7 +49,7 @@ def literal_text_to_json(text: str | None) -> str | None:
         return None
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def literal_to_json(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`literal_text_to_json` (Arrow batches)."""
     return texts.map(literal_text_to_json, na_action="ignore")

@@ -12,6 +12,7 @@ from pyspark.sql.functions import pandas_udf
 
 from toxlake.functions.jsonmine import DEFAULT_PATTERNS, fixed_path_string, is_valid_json, mine_strings
 from toxlake.functions.literal import literal_to_json
+from toxlake.functions.measure import is_parsed, parse_measure
 from toxlake.operators import worklist as W
 from toxlake.operators.ranking import percentiles_row, global_positions
 from toxlake.operators.responses import is_2xx, latest_response, latest_success, latest_with_attempts
@@ -138,7 +139,8 @@ def _first_section(text: str | None, heading: str) -> tuple[str | None, int | No
 
 def section_by_heading(heading: str):
     """Pandas UDF: (section JSON, Information count) of the first section with ``heading``."""
-    @pandas_udf("section_json string, n_information int")
+    @pandas_udf(T.StructType([T.StructField("section_json", T.StringType()),
+                              T.StructField("n_information", T.IntegerType())]))
     def pick(bodies: pd.Series) -> pd.DataFrame:
         found = [_first_section(b, heading) for b in bodies]
         return pd.DataFrame({"section_json": [f[0] for f in found],
@@ -171,6 +173,21 @@ def metric_mention_counts(spark: SparkSession, data_dir: str,
         F.coalesce("n_strings", F.lit(0)).cast("bigint").alias("n_strings"))
 
 
+def measure_text_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Metric, species, route, qualifier, value, unit and duration of every mined metric text.
+
+    Texts come from each compound's latest successful full response; texts
+    that do not parse are written to a reject table.
+    """
+    latest = latest_success(_responses(spark, data_dir), "full")
+    texts = latest.select("cid", F.posexplode(mine_strings(F.col("body"))).alias("position", "text"))
+    parsed = freeze(texts.withColumn("m", parse_measure(F.col("text"))))
+    out_dir = out_dir or run_folder(spark, "measure_text_parse")
+    parsed.filter(~is_parsed(F.col("m"))).select("cid", "position", "text") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return parsed.filter(is_parsed(F.col("m"))).select("cid", "position", "text", "m.*")
+
+
 # --------------------------------------------------------------------------
 # work-list snapshots
 
