@@ -49,13 +49,17 @@ class Stats:
         return len(self.sx)
 
     def mean_x(self) -> np.ndarray:
+        if self.n <= 0:
+            return np.full(self.d, np.nan)
         return self.sx / self.n + self.shift
 
     def mean_y(self) -> float:
-        return self.sy / self.n
+        return self.sy / self.n if self.n > 0 else float("nan")
 
     def centered(self):
-        """(Cxx, Cxy, Cyy): sums of centred products."""
+        """(Cxx, Cxy, Cyy): sums of centred products (zeros without rows)."""
+        if self.n <= 0:
+            return np.zeros((self.d, self.d)), np.zeros(self.d), 0.0
         mx = self.sx / self.n
         my = self.sy / self.n
         cxx = self.sxx - self.n * np.outer(mx, mx)
@@ -103,8 +107,14 @@ def _partial_sums(d: int, shift: np.ndarray, x_col: str, y_col: str | None, grou
     return fold
 
 
+def zero_stats(d: int, shift: np.ndarray | None = None) -> Stats:
+    return Stats(0.0, np.zeros(d), 0.0, np.zeros((d, d)), np.zeros(d), 0.0,
+                 np.zeros(d) if shift is None else shift)
+
+
 def design_stats(design: DataFrame, d: int, x_col: str = "x", y_col: str | None = "y",
-                 group_col: str | None = None, shift: np.ndarray | None = None) -> dict[int, Stats]:
+                 group_col: str | None = None, shift: np.ndarray | None = None,
+                 groups: list[int] | None = None) -> dict[int, Stats]:
     """Sufficient statistics of ``design`` per value of ``group_col`` (or one group 0).
 
     Each task emits its sums in pieces of at most :data:`STATS_CHUNK` numbers;
@@ -131,6 +141,8 @@ def design_stats(design: DataFrame, d: int, x_col: str = "x", y_col: str | None
         sxy = s[i:i + d]; i += d
         syy = s[i]
         out[g] = Stats(n, sx, sy, sxx, sxy, syy, shift)
+    for g in (groups if groups is not None else ([] if group_col else [0])):
+        out.setdefault(g, zero_stats(d, shift))
     return out
 
 
@@ -141,6 +153,8 @@ def feature_means(design: DataFrame, x_col: str = "x") -> np.ndarray:
 
 def total(stats: dict[int, Stats]) -> Stats:
     vals = list(stats.values())
+    if not vals:
+        raise ValueError("no statistics to add")
     acc = vals[0]
     for s in vals[1:]:
         acc = acc + s
@@ -161,6 +175,8 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def ols(stats: Stats) -> tuple[np.ndarray, float]:
     """Least squares with intercept; minimum-norm weights when the design is rank-deficient."""
+    if stats.n <= 0:
+        return np.zeros(stats.d), float("nan")
     cxx, cxy, _ = stats.centered()
     w = _min_norm_solve(cxx, cxy)
     b = stats.mean_y() - float(stats.mean_x() @ w)
@@ -169,6 +185,8 @@ def ols(stats: Stats) -> tuple[np.ndarray, float]:
 
 def ridge(stats: Stats, alpha: float) -> tuple[np.ndarray, float]:
     """Minimise Σ(y − b − x·w)² + alpha·Σw² with an unpenalised intercept."""
+    if stats.n <= 0:
+        return np.zeros(stats.d), float("nan")
     cxx, cxy, _ = stats.centered()
     w = np.linalg.solve(cxx + alpha * np.eye(stats.d), cxy)
     b = stats.mean_y() - float(stats.mean_x() @ w)
@@ -183,6 +201,8 @@ def lasso(stats: Stats, alpha: float, max_sweeps: int = 10000, tol: float = 1e-9
     non-zero weights only until they settle, then a full sweep again to
     confirm; stops when a full sweep changes no weight by more than ``tol``.
     """
+    if stats.n <= 0:
+        return np.zeros(stats.d), float("nan")
     cxx, cxy, _ = stats.centered()
     d = stats.d
     w = np.zeros(d) if start is None else start.copy()

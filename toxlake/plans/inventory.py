@@ -90,8 +90,7 @@ def layered_storage_write(spark: SparkSession, data_dir: str, root: str | None =
     written = [(layer, name) for layer, name, _ in datasets + processed]
     counts = None
     for layer, name in written:
-        one = (spark.read.parquet(f"{root}/{layer}/{name}")
-               .select(F.lit(layer).alias("layer"), F.lit(name).alias("name")).groupBy("layer", "name")
-               .agg(F.count(F.lit(1)).alias("n_rows")))
+        one = (spark.read.parquet(f"{root}/{layer}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+               .select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), "n_rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts

@@ -106,9 +106,15 @@ def _with_folds(rows: DataFrame, k: int, seed: int | None) -> DataFrame:
     return rows.join(folds, "row_id")
 
 
+def _num(v) -> float | None:
+    """A float for a result table; NaN (no rows to fit) becomes null."""
+    v = float(v)
+    return None if math.isnan(v) else v
+
+
 def _coef_frame(spark: SparkSession, names: list[str], w: np.ndarray, b: float) -> DataFrame:
     # One row per feature plus the intercept: bounded by the feature count.
-    rows = [(n, float(v)) for n, v in zip(names, w)] + [(INTERCEPT, float(b))]
+    rows = [(n, _num(v)) for n, v in zip(names, w)] + [(INTERCEPT, _num(b))]
     return spark.createDataFrame(rows, "feature string, coef double")
 
 
@@ -161,8 +167,8 @@ def ols_coefficients_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the hold-out model with ranks; the ten largest are flagged."""
     design, _, w, b = fit_holdout_ols(spark, data_dir)
     rank = _ranked(design.names, w, lambda i: (-w[i], design.names[i]))
-    rows = [(n, float(v), rank[n], rank[n] <= 10) for n, v in zip(design.names, w)]
-    rows.append((INTERCEPT, float(b), None, False))
+    rows = [(n, _num(v), rank[n], rank[n] <= 10) for n, v in zip(design.names, w)]
+    rows.append((INTERCEPT, _num(b), None, False))
     return spark.createDataFrame(rows, "feature string, coef double, rank int, top10 boolean")
 
 
@@ -262,21 +268,22 @@ def truncated_svd(spark: SparkSession, data_dir: str, n_components: int = SVD_CO
 def _lasso_cv(design: Design, alphas: list[float], k: int = 4):
     """Mean negative MAE over k contiguous folds of the train rows for each alpha."""
     rows = _with_folds(_train(design), k, None)
-    per_fold = linear.design_stats(rows, design.d, group_col="fold")
+    per_fold = linear.design_stats(rows, design.d, group_col="fold", groups=list(range(k)))
     total = linear.total(per_fold)
     preds = []
     for a_i, alpha in enumerate(alphas):
         ws, bs = [], []
         for f in range(k):
-            w, b = linear.lasso(total - per_fold[f], alpha) if f in per_fold else (np.zeros(design.d), 0.0)
+            w, b = linear.lasso(total - per_fold[f], alpha)
             ws.append(w)
             bs.append(b)
         preds.append(linear.fold_dot_expr(F.col("x"), F.col("fold"), ws, bs).alias(f"p{a_i}"))
     scored = rows.select("fold", "y", *preds)
     maes = scored.groupBy("fold").agg(*[F.avg(F.abs(F.col("y") - F.col(f"p{i}"))).alias(f"m{i}")
                                         for i in range(len(alphas))]).collect()
-    means = [float(np.mean([-r[f"m{i}"] for r in maes])) for i in range(len(alphas))]
-    best = max(range(len(alphas)), key=lambda i: (means[i], -alphas[i]))
+    means = [float(np.mean([-r[f"m{i}"] for r in maes if r[f"m{i}"] is not None]))
+             if any(r[f"m{i}"] is not None for r in maes) else float("nan") for i in range(len(alphas))]
+    best = max(range(len(alphas)), key=lambda i: (-np.inf if np.isnan(means[i]) else means[i], -alphas[i]))
     return means, best, total
 
 
@@ -336,7 +343,7 @@ def cv_score_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     """Cross-validated MAPE (mean and spread over k contiguous folds) of three least-squares variants."""
     design = design_d(spark, data_dir)
     rows = _with_folds(_train(design), k, None)
-    per_fold = linear.design_stats(rows, design.d, group_col="fold")
+    per_fold = linear.design_stats(rows, design.d, group_col="fold", groups=list(range(k)))
     total = linear.total(per_fold)
     fits = {"ols": [], "ols_pca": [], "ols_kbest": []}
     for f in range(k):
@@ -354,8 +361,8 @@ def cv_score_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
         for m in fits]).collect()
     out = []
     for m in fits:
-        vals = np.array([r[m] for r in per], dtype=float)
-        out.append((m, float(vals.mean()), float(vals.std(ddof=0))))
+        vals = np.array([r[m] for r in per if r[m] is not None], dtype=float)
+        out.append((m, _num(vals.mean()) if vals.size else None, _num(vals.std(ddof=0)) if vals.size else None))
     return spark.createDataFrame(out, "model string, mape_mean double, mape_std double")
 
 
@@ -366,7 +373,7 @@ def fold_coefficients(spark: SparkSession, data_dir: str):
     """Weights of least squares fitted on each of five shuffled fold complements."""
     design = design_v1(spark, data_dir)
     rows = _with_folds(design.df, 5, FOLD_SEED)
-    per_fold = linear.design_stats(rows, design.d, group_col="fold")
+    per_fold = linear.design_stats(rows, design.d, group_col="fold", groups=list(range(5)))
     total = linear.total(per_fold)
     coefs = np.array([linear.ols(total - per_fold[f])[0] for f in range(5)])
     return design, coefs
@@ -384,6 +391,8 @@ def coef_stability(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                             F.stddev_samp("coef").alias("std_coef"))
     vals = {r["feature"]: (r["mean_coef"], r["std_coef"]) for r in summary.collect()}
     absm = np.array([abs(vals[n][0]) for n in design.names])
+    if coefs.size and np.isnan(coefs).all():
+        absm = np.zeros(len(design.names))
     rank = _ranked(design.names, absm, lambda i: (-absm[i], design.names[i]))
     rows = [(n, float(vals[n][0]), float(vals[n][1]), float(absm[i]), rank[n])
             for i, n in enumerate(design.names)]
@@ -395,7 +404,7 @@ def _weight_filter_scores(spark: SparkSession, data_dir: str, k: int = 5):
     keep = np.nonzero(np.abs(coefs.mean(axis=0)) < WEIGHT_LIMIT)[0]
     rows = _with_folds(design.df, k, None)
     sub = rows.select("fold", "y", F.array(*[F.get(F.col("x"), int(j)) for j in keep]).alias("x"))
-    per_fold = linear.design_stats(sub, len(keep), group_col="fold")
+    per_fold = linear.design_stats(sub, len(keep), group_col="fold", groups=list(range(k)))
     total = linear.total(per_fold)
     fits = [linear.ols(total - per_fold[f]) for f in range(k)]
     pred = linear.fold_dot_expr(F.col("x"), F.col("fold"), [w for w, _ in fits], [b for _, b in fits])
@@ -410,7 +419,7 @@ def _weight_filter_scores(spark: SparkSession, data_dir: str, k: int = 5):
 def weight_filter_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on features with |mean weight| < 10, scored by five contiguous folds (log-scale MAPE)."""
     scores, n_features, _, _ = _weight_filter_scores(spark, data_dir)
-    mean = float(np.mean([s[2] for s in scores]))
+    mean = float(np.mean([s[2] for s in scores])) if scores else None
     rows = [(f, int(n), float(m), mean, n_features) for f, n, m in scores]
     return spark.createDataFrame(rows, "fold int, n_test bigint, mape double, mean_mape double, n_features int")
 
@@ -418,10 +427,11 @@ def weight_filter_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the five fold scores (population) and of each feature's fold weights (sample)."""
     scores, _, design, coefs = _weight_filter_scores(spark, data_dir)
-    mapes = np.array([s[2] for s in scores])
-    rows = [("score", "mape", float(mapes.mean()), float(mapes.std(ddof=0)))]
+    mapes = np.array([s[2] for s in scores], dtype=float)
+    rows = [("score", "mape", _num(mapes.mean()) if mapes.size else None,
+             _num(mapes.std(ddof=0)) if mapes.size else None)]
     for j, n in enumerate(design.names):
-        rows.append(("coef", n, float(coefs[:, j].mean()), float(coefs[:, j].std(ddof=1))))
+        rows.append(("coef", n, _num(coefs[:, j].mean()), _num(coefs[:, j].std(ddof=1))))
     return spark.createDataFrame(rows, "kind string, metric string, mean double, std double")
 
 
