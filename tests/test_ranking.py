@@ -15,7 +15,21 @@ def test_positions_are_a_permutation_in_order(spark):
     assert got == {int(v): int(v) for v in vals}
 
 
-def test_grouped_percentiles_with_hot_group(spark):
+@pytest.fixture(params=["single_task", "distributed"])
+def limit(request, monkeypatch):
+    from toxlake.operators import ranking
+    if request.param == "distributed":
+        monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 10)
+    return request.param
+
+
+def test_small_input_positions(spark, limit):
+    df = spark.createDataFrame([(i, -i) for i in range(50)], "k bigint, v bigint")
+    got = {r["k"]: r["pos"] for r in global_positions(df, ["v"], "pos").collect()}
+    assert got == {i: 49 - i for i in range(50)}
+
+
+def test_grouped_percentiles_with_hot_group(spark, limit):
     rng = np.random.default_rng(5)
     # Made-up numbers: one group holds a third of all rows, some values are NaN or null.
     rows = [("hot", float(v)) for v in rng.normal(size=3000)]

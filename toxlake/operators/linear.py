@@ -193,13 +193,38 @@ def ridge(stats: Stats, alpha: float) -> tuple[np.ndarray, float]:
     return w, b
 
 
+def _lasso_polish(cxx, cxy, thr, w, tol=1e-9):
+    """Exact solution on the current active set and signs, if it meets the optimality conditions."""
+    active = np.nonzero(w)[0]
+    if active.size == 0:
+        return None
+    signs = np.sign(w[active])
+    sub = cxx[np.ix_(active, active)]
+    try:
+        w_a = np.linalg.solve(sub, cxy[active] - thr * signs)
+    except np.linalg.LinAlgError:
+        return None
+    if not np.all(np.sign(w_a) == signs):
+        return None
+    cand = np.zeros_like(w)
+    cand[active] = w_a
+    resid = cxy - cxx @ cand
+    inactive = np.ones(len(w), dtype=bool)
+    inactive[active] = False
+    if np.any(np.abs(resid[inactive]) > thr * (1 + tol) + tol):
+        return None
+    return cand
+
+
 def lasso(stats: Stats, alpha: float, max_sweeps: int = 10000, tol: float = 1e-9,
           start: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Minimise (1/(2n))·Σ(y − b − x·w)² + alpha·Σ|w| by cyclic coordinate descent on the Gram matrix.
 
     Active-set schedule: a full sweep over all weights, then sweeps over the
-    non-zero weights only until they settle, then a full sweep again to
-    confirm; stops when a full sweep changes no weight by more than ``tol``.
+    non-zero weights only until they settle.  After every round the exact
+    solution for the current active set and signs is tried; it is accepted
+    when it satisfies the optimality conditions, otherwise descent goes on.
+    Stops when a full sweep changes no weight by more than ``tol``.
     """
     if stats.n <= 0:
         return np.zeros(stats.d), float("nan")
@@ -232,13 +257,27 @@ def lasso(stats: Stats, alpha: float, max_sweeps: int = 10000, tol: float = 1e-9
         if sweep(everything) < tol:
             break
         active = np.nonzero(w)[0]
-        for _ in range(max_sweeps):
+        for _ in range(20):
             if sweep(active) < tol:
                 break
+        exact = _lasso_polish(cxx, cxy, thr, w)
+        if exact is not None:
+            w = exact
+            break
     b = stats.mean_y() - float(stats.mean_x() @ w)
     return w, b
 
 
+def lasso_path(stats: Stats, alphas: list[float]) -> dict[float, tuple[np.ndarray, float]]:
+    """Lasso fits for several penalties, largest first, each warm-started from the previous."""
+    out, start = {}, None
+    for alpha in sorted(alphas, reverse=True):
+        w, b = lasso(stats, alpha, start=start)
+        out[alpha] = (w, b)
+        start = w
+    return out
+
+
 def principal_components(stats: Stats) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues (descending) and eigenvectors of the sample covariance."""
     cxx, _, _ = stats.centered()

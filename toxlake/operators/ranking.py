@@ -16,6 +16,11 @@ from toxlake.session import freeze
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Largest number of rows (or values of one group) ranked inside a single task.
+# Above it the range-partitioned path runs; below it one task sorts at most
+# this many rows, a bound checked by counting first.
+SINGLE_TASK_LIMIT = 1_000_000
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -32,8 +37,11 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos",
     the count and the join that follow.
     """
     spark = df.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_cols)
+    if num_partitions is None and df.count() <= SINGLE_TASK_LIMIT:
+        # Checked size: a single sorted task is cheaper than range partitioning.
+        return df.withColumn(pos_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(n_parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
@@ -66,7 +74,17 @@ def grouped_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     """
     vals = (df.select(*group_cols, nan_to_null(F.col(value_col)).alias("_v"))
             .filter(F.col("_v").isNotNull()))
-    pos = global_positions(vals, [*group_cols, "_v"], "_pos")
+    largest = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= SINGLE_TASK_LIMIT:
+        # Checked size: every group fits one task, so Spark's exact percentile
+        # (linear interpolation at p·(n−1)) aggregates each group directly.
+        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+        agg = vals.groupBy(*group_cols).agg(
+            F.percentile("_v", [float(p) for p in probs]).alias("_q"), F.count(F.lit(1)).alias("n"))
+        return agg.select(*group_cols, "n", F.posexplode("_q").alias("_i", "value")) \
+            .select(*group_cols, F.get(probs_arr, F.col("_i")).alias("p"), "n", "value")
+    pos = global_positions(vals, [*group_cols, "_v"], "_pos", num_partitions=int(
+        df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     stats = pos.groupBy(*group_cols).agg(F.min("_pos").alias("_start"),
                                          F.count(F.lit(1)).alias("n"))
     idx = F.col("p") * (F.col("n") - 1)

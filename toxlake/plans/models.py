@@ -270,11 +270,12 @@ def _lasso_cv(design: Design, alphas: list[float], k: int = 4):
     rows = _with_folds(_train(design), k, None)
     per_fold = linear.design_stats(rows, design.d, group_col="fold", groups=list(range(k)))
     total = linear.total(per_fold)
+    paths = [linear.lasso_path(total - per_fold[f], [a for a in alphas if a > 0]) for f in range(k)]
     preds = []
     for a_i, alpha in enumerate(alphas):
         ws, bs = [], []
         for f in range(k):
-            w, b = linear.lasso(total - per_fold[f], alpha)
+            w, b = linear.ols(total - per_fold[f]) if alpha == 0 else paths[f][alpha]
             ws.append(w)
             bs.append(b)
         preds.append(linear.fold_dot_expr(F.col("x"), F.col("fold"), ws, bs).alias(f"p{a_i}"))
@@ -293,10 +294,11 @@ def lasso_grid_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     means, best, total = _lasso_cv(design, LASSO_ALPHAS)
     rows = []
     refits = {}
+    path = linear.lasso_path(total, LASSO_ALPHAS)
     for i, alpha in enumerate(LASSO_ALPHAS):
-        w, b = linear.lasso(total, alpha)
+        w, b = path[alpha]
         refits[i] = (w, b)
-        rows.append((alpha, means[i], i == best, int(np.count_nonzero(w))))
+        rows.append((alpha, _num(means[i]), i == best, int(np.count_nonzero(w))))
     out_dir = out_dir or run_folder(spark, "lasso_grid_cv")
     w, b = refits[best]
     _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")

@@ -76,14 +76,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where a plan holds a non-deterministic step (partition ids, range
-    bounds drawn from a sample) that later steps read more than once, and
-    around multi-pass model fitting.
+    Cuts the lineage in one job (a reliable ``checkpoint()`` of an
+    unpersisted plan computes it twice) and survives lost executors, since
+    the table lives in the shared folder.  Used where a plan holds a
+    non-deterministic step (partition ids, range bounds drawn from a sample)
+    that later steps read more than once, and around multi-pass model fitting.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/toxlake-frozen/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
