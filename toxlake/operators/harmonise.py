@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from toxlake.functions.nulls import nan_to_null, not_in_keep_null, trim_space
+from toxlake.operators.columns import union_to_schema
 from toxlake.operators.encode import join_small
 
 # Columns kept from an export for the unified source table.
@@ -60,12 +61,15 @@ def resolve_structures(df: DataFrame, dictionary: DataFrame, key: str = "casrn")
         F.col("lookup_key").isNotNull().alias("found"))
 
 
+# Export columns renamed into the unified source schema.
+UNIFIED_RENAMES = {"species_common": "exp_animal", "exposure_route": "route",
+                   "toxval_numeric": "metric_value", "toxval_units": "metric_unit"}
+UNIFIED_COLUMNS = ["smiles", "exp_animal", "route", "metric_value", "metric_unit"]
+
+
 def unified_rows(resolved: DataFrame) -> DataFrame:
     """The unified source table: provenance, structure, animal, route, value, unit."""
-    return resolved.select(
-        F.lit(SOURCE_TAG).alias("source"), "smiles",
-        F.col("species_common").alias("exp_animal"), F.col("exposure_route").alias("route"),
-        F.col("toxval_numeric").alias("metric_value"), F.col("toxval_units").alias("metric_unit"))
+    return union_to_schema([(resolved, UNIFIED_RENAMES, SOURCE_TAG)], UNIFIED_COLUMNS)
 
 
 def unit_key(c: str = "toxval_units") -> F.Column:

@@ -14,7 +14,7 @@ from toxlake.functions.jsonmine import DEFAULT_PATTERNS, fixed_path_string, is_v
 from toxlake.functions.literal import literal_to_json
 from toxlake.functions.measure import is_parsed, parse_measure
 from toxlake.operators import worklist as W
-from toxlake.operators.ranking import percentiles_row, global_positions
+from toxlake.operators.ranking import global_positions
 from toxlake.operators.responses import is_2xx, latest_response, latest_success, latest_with_attempts
 from toxlake.session import freeze, run_folder
 from toxlake.sources import storage

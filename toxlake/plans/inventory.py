@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from toxlake.plans import harmonise, modelling_table
 from toxlake.session import run_folder
 from toxlake.sources.schemas import PROJECT_TABLES
-from toxlake.sources.tables import read_table, table_path
+from toxlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def object_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("path", "length"))
         files.schema  # resolves the listing
     except AnalysisException as err:
-        log.warning("object manifest: prefix %s is missing (%s)", data_dir, err.getErrorClass())
+        log.warning("object manifest: prefix %s is missing (%s)", data_dir, err.getCondition())
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     return files.select(F.regexp_replace(name, r"\.parquet$", "").alias("table"), name.alias("name"),

@@ -12,7 +12,7 @@ from toxlake.operators import clean, profile
 from toxlake.operators.encode import indicator_columns
 from toxlake.plans.sqltext import lit, present_sql, q, values_list
 from toxlake.session import freeze, run_folder
-from toxlake.sources.schemas import (DESCRIPTOR_COLUMNS, METRIC_COLUMNS, TOX_FEATURES)
+from toxlake.sources.schemas import DESCRIPTOR_COLUMNS, TOX_FEATURES
 from toxlake.sources.tables import read_table
 
 DEDUP_KEY = ["smiles", "exp_animal", "route"]

@@ -22,6 +22,7 @@ from toxlake.functions.jsonmine import is_valid_json, mine_strings
 from toxlake.operators import worklist as W
 from toxlake.operators.responses import is_2xx
 from toxlake.sources.schemas import RESPONSES
+from toxlake.sources.storage import path_exists
 from toxlake.streaming import sinks
 
 
@@ -90,14 +91,7 @@ def run_stream_upgrade(spark: SparkSession, worklist: DataFrame, source: str, ou
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    current_state = sinks.latest_per_key(spark, state_table, ["cid"]) \
-        if sinks_exist(spark, state_table) else None
-    if current_state is None:
+    if not path_exists(spark, state_table):
         empty = spark.createDataFrame([], "cid bigint, best struct<neg_time:bigint,body:string,status:int>, failed int")
         return apply_state(base, empty)
-    return apply_state(base, current_state)
-
-
-def sinks_exist(spark: SparkSession, table: str) -> bool:
-    from toxlake.sources.storage import path_exists
-    return path_exists(spark, table)
+    return apply_state(base, sinks.latest_per_key(spark, state_table, ["cid"]))
