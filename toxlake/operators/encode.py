@@ -10,7 +10,11 @@ larger one is joined on a salted key instead.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from toxlake.functions.nulls import nan_to_null
 from toxlake.operators.reshape import melt
@@ -136,18 +140,31 @@ def maccs_bits(c: Column) -> Column:
     return F.when(maccs_valid(c), chars)
 
 
-def maccs_vector(c: Column) -> Column:
-    """166 doubles 1.0/0.0 from a valid bit string, nulls otherwise."""
-    valid = maccs_valid(c)
-    return F.transform(F.sequence(F.lit(0), F.lit(MACCS_BITS - 1)),
-                       lambda i: F.when(valid, F.substring(c, i + 1, 1).cast("double")))
+def _fingerprint_rows(maccs: pd.Series, morgan: pd.Series) -> pd.Series:
+    """Dense 166 + 1,024 bit values per row, filled with numpy (one batch at a time)."""
+    n = len(maccs)
+    out = np.zeros((n, MACCS_BITS + MORGAN_BITS))
+    for i, (bits, on) in enumerate(zip(maccs, morgan)):
+        if isinstance(bits, str) and len(bits) == MACCS_BITS and set(bits) <= {"0", "1"}:
+            out[i, :MACCS_BITS] = np.frombuffer(bits.encode("ascii"), dtype=np.uint8) - 48
+        else:
+            out[i, :MACCS_BITS] = np.nan
+        if on is None:
+            out[i, MACCS_BITS:] = np.nan
+        else:
+            pos = np.asarray(on, dtype=np.int64)
+            pos = pos[(pos >= 0) & (pos < MORGAN_BITS)]
+            out[i, MACCS_BITS + pos] = 1.0
+    return pd.Series(list(out))
 
 
-def morgan_vector(c: Column) -> Column:
-    """1,024 doubles: 1.0 for set positions, 0.0 otherwise; nulls for a null array."""
-    return F.transform(F.sequence(F.lit(0), F.lit(MORGAN_BITS - 1)),
-                       lambda j: F.when(c.isNotNull(),
-                                        F.when(F.array_contains(c, j), 1.0).otherwise(0.0)))
+fingerprint_vector = pandas_udf(_fingerprint_rows, T.ArrayType(T.DoubleType()))
+fingerprint_vector.__doc__ = """MACCS bits (1.0/0.0, NaN when the string is not 166 characters of 0/1)
+followed by 1,024 Morgan bits (1.0 when set, NaN for a null array), as one array."""
+
+
+def nan_as_null(arr: Column) -> Column:
+    return F.transform(arr, lambda v: F.nanvl(v, F.lit(None).cast("double")))
 
 
 def feature_names(descriptors: list[str]) -> list[str]:
@@ -158,5 +175,5 @@ def feature_names(descriptors: list[str]) -> list[str]:
 def assemble(df: DataFrame, descriptors: list[str], id_col: str = "row_id") -> DataFrame:
     """``id_col, features``: descriptors (NaN → null), MACCS bits, Morgan bits."""
     desc = F.array(*[nan_to_null(F.col(c).cast("double")) for c in descriptors])
-    vec = F.concat(desc, maccs_vector(F.col("maccs")), morgan_vector(F.col("morgan_on")))
-    return df.select(id_col, vec.alias("features"))
+    bits = nan_as_null(fingerprint_vector(F.col("maccs"), F.col("morgan_on")))
+    return df.select(id_col, F.concat(desc, bits).alias("features"))

@@ -18,9 +18,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from toxlake.operators import encode, linear, split
-from toxlake.operators.encode import maccs_valid, maccs_vector, minmax_expr, morgan_vector
+from toxlake.operators.encode import maccs_valid, minmax_expr
 from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2
 from toxlake.session import freeze, run_folder
+from toxlake.sources import storage
+from toxlake.sources.tables import table_path
 from toxlake.sources.schemas import DESCRIPTOR_COLUMNS
 
 CATEGORY_COLUMNS = ["exp_animal", "route"]
@@ -78,8 +80,33 @@ def build_design(rows: DataFrame, fit_rows: DataFrame, cat_cols: list[str], num_
     return Design(df, names, cats, ranges)
 
 
+# Designs already materialised in this application, keyed by data folder and
+# the size and modification time of the input table's files: a changed input
+# builds a new design.
+_DESIGNS: dict[tuple, Design] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str, table: str) -> tuple:
+    path = table_path(data_dir, table)
+    entries = storage.list_children(spark, path) if storage.path_exists(spark, path) else []
+    fs_status = storage.file_status(spark, path)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), table, fs_status,
+            tuple(sorted(entries)))
+
+
+def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> Design:
+    key = (kind, *_input_signature(spark, data_dir, "tox_features"))
+    if key not in _DESIGNS:
+        _DESIGNS[key] = build()
+    return _DESIGNS[key]
+
+
 def design_d(spark: SparkSession, data_dir: str) -> Design:
     """Design D: second-notebook rows, hold-out split over them, encoders fitted on train rows."""
+    return _memo(spark, data_dir, "d", lambda: _build_design_d(spark, data_dir))
+
+
+def _build_design_d(spark: SparkSession, data_dir: str) -> Design:
     prepared, dropped = prepare_variant2(features(spark, data_dir))
     cat_cols = [c for c in CATEGORY_COLUMNS if c not in dropped]
     num_cols = [c for c in DESCRIPTOR_COLUMNS if c not in dropped]
@@ -92,6 +119,10 @@ def design_d(spark: SparkSession, data_dir: str) -> Design:
 
 def design_v1(spark: SparkSession, data_dir: str) -> Design:
     """First-notebook rows; scaling and indicators fitted on all of them."""
+    return _memo(spark, data_dir, "v1", lambda: _build_design_v1(spark, data_dir))
+
+
+def _build_design_v1(spark: SparkSession, data_dir: str) -> Design:
     prepared = prepare_variant1(features(spark, data_dir))
     rows = freeze(prepared.select("row_id", "ld50", "y", *CATEGORY_COLUMNS, *DESCRIPTOR_COLUMNS))
     return build_design(rows, rows, CATEGORY_COLUMNS, DESCRIPTOR_COLUMNS, ["row_id", "ld50", "y"])
@@ -246,8 +277,8 @@ def truncated_svd(spark: SparkSession, data_dir: str, n_components: int = SVD_CO
     """Singular values and variance shares of the uncentred train design with fingerprint bits."""
     design = design_d(spark, data_dir)
     rows = _train(design).filter(maccs_valid(F.col("maccs")) & F.col("morgan_on").isNotNull())
-    full = rows.select(F.concat(F.col("x"), maccs_vector(F.col("maccs")),
-                                morgan_vector(F.col("morgan_on"))).alias("x"))
+    full = rows.select(F.concat(F.col("x"), encode.fingerprint_vector(F.col("maccs"), F.col("morgan_on")))
+                       .alias("x"))
     d = design.d + encode.MACCS_BITS + encode.MORGAN_BITS
     stats = linear.design_stats(full, d, y_col=None)[0]
     xx = stats.uncentered_xx()

@@ -36,6 +36,15 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]
             for s in fs.listStatus(jpath)]
 
 
+def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(length, modification time) of a path, or None when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    st = fs.getFileStatus(jpath)
+    return int(st.getLen()), int(st.getModificationTime())
+
+
 def written_chunks(spark: SparkSession, path: str, column: str = "chunk") -> set[int]:
     """Chunk ids that already have a committed folder under ``path``."""
     done = set()
