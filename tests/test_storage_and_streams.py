@@ -11,10 +11,11 @@ from toxlake.streaming.monitor import hourly_counts_batch, run_hourly_monitor
 def test_chunk_rewrite_leaves_other_chunks(spark, tmp_path):
     df = spark.range(35_000).select(F.col("id").alias("list_pos"), (F.col("id") * 2).alias("cid"))
     path = str(tmp_path / "snap")
-    assert storage.write_chunks(df, path) == [0, 1, 2, 3]
+    assert storage.write_chunks(df, path) == 1
+    assert sorted(storage.written_chunks(spark, path)) == [0, 1, 2, 3]
     before = {n: sorted(os.listdir(os.path.join(path, n))) for n in os.listdir(path) if n.startswith("chunk=")}
     changed = df.withColumn("cid", F.col("cid") + 1)
-    storage.write_chunks(changed, path, chunks={2})
+    storage.write_chunks(changed, path, chunks=(2, 2))
     after = {n: sorted(os.listdir(os.path.join(path, n))) for n in os.listdir(path) if n.startswith("chunk=")}
     for name in ("chunk=0", "chunk=1", "chunk=3"):
         assert after[name] == before[name]
@@ -22,7 +23,18 @@ def test_chunk_rewrite_leaves_other_chunks(spark, tmp_path):
     assert stored.count() == 35_000
     assert stored.filter("chunk = 2 AND cid % 2 = 1").count() == 10_000
     assert stored.filter("chunk <> 2 AND cid % 2 = 1").count() == 0
-    assert storage.write_chunks(df, path, resume=True) == []
+    assert storage.write_chunks(df, path, resume=True) == 0
+
+
+def test_resume_writes_only_missing_chunks(spark, tmp_path):
+    df = spark.range(50_000).select(F.col("id").alias("list_pos"), F.col("id").alias("cid"))
+    path = str(tmp_path / "snap")
+    storage.write_chunks(df.filter("list_pos < 20000"), path)
+    before = sorted(os.listdir(os.path.join(path, "chunk=0")))
+    assert storage.write_chunks(df, path, resume=True) == 1
+    assert sorted(os.listdir(os.path.join(path, "chunk=0"))) == before
+    assert sorted(storage.written_chunks(spark, path)) == [0, 1, 2, 3, 4]
+    assert spark.read.parquet(path).count() == 50_000
 
 
 def test_monitor_restart_counts_once(spark, tmp_path):

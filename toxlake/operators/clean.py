@@ -30,8 +30,13 @@ def first_row_ids(df: DataFrame, keys: list[str], order_col: str = "row_id") ->
 
 
 def strict_range(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
-    """Rows with ``low < column < high``; null and NaN values are dropped."""
-    v = nan_to_null(column)
+    """Rows with ``low < column < high``; null and NaN values are dropped.
+
+    Plain comparisons suffice: Spark orders NaN above every number, so NaN
+    fails ``< high``; and plain comparisons reach the Parquet scan as pushed
+    filters.
+    """
+    v = F.col(column)
     return df.filter((v > low) & (v < high))
 
 
@@ -63,11 +68,14 @@ def fence_bounds(df: DataFrame, column: str, width: float = 1.5,
 
 
 def within_fence(df: DataFrame, column: str, bounds: dict) -> DataFrame:
-    """Rows with ``lo <= column <= hi`` (ends included); missing values dropped."""
-    v = nan_to_null(column)
+    """Rows with ``lo <= column <= hi`` (ends included); missing values dropped.
+
+    NaN sorts above every number in Spark, so it fails ``<= hi``.
+    """
+    v = F.col(column)
     if bounds["lo"] is None:
         return df.filter(F.lit(False))
-    return df.filter(v.between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    return df.filter((v >= F.lit(bounds["lo"])) & (v <= F.lit(bounds["hi"])))
 
 
 def near_constant_report(df: DataFrame, columns: list[str], threshold: float) -> DataFrame:

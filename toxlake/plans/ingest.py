@@ -280,7 +280,7 @@ def worklist_range_upgrade(spark: SparkSession, data_dir: str, begin: int | None
     upgraded = run_upgrade(spark, wl.filter(in_range), _responses(spark, data_dir), True)
     outside = wl.filter(~in_range).select(*W.COLUMNS, F.lit("out_of_range").alias("action"))
     result = freeze(upgraded.unionByName(outside))
-    touched = set(range(begin // storage.DEFAULT_CHUNK_SIZE, end // storage.DEFAULT_CHUNK_SIZE + 1))
+    touched = (begin // storage.DEFAULT_CHUNK_SIZE, end // storage.DEFAULT_CHUNK_SIZE)
     storage.write_chunks(result, snapshot, chunks=touched)
     return result
 

@@ -17,12 +17,12 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from toxlake.operators import encode, linear, split
+from toxlake.operators import encode, graph, linear, split
 from toxlake.operators.encode import maccs_valid, minmax_expr
 from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2
 from toxlake.session import freeze, run_folder
 from toxlake.sources import storage
-from toxlake.sources.tables import table_path
+from toxlake.sources.tables import read_table, table_path
 from toxlake.sources.schemas import DESCRIPTOR_COLUMNS
 
 CATEGORY_COLUMNS = ["exp_animal", "route"]
@@ -106,8 +106,16 @@ def design_d(spark: SparkSession, data_dir: str) -> Design:
     return _memo(spark, data_dir, "d", lambda: _build_design_d(spark, data_dir))
 
 
-def _build_design_d(spark: SparkSession, data_dir: str) -> Design:
-    prepared, dropped = prepare_variant2(features(spark, data_dir))
+def _build_design_d(spark: SparkSession, data_dir: str, graph_gate: bool = False) -> Design:
+    table = features(spark, data_dir)
+    if graph_gate:
+        # Leave out records whose molecule graph fails validation; records
+        # without a graph keep the descriptors stored in the table.
+        report = graph.validate(read_table(spark, data_dir, "atoms"), read_table(spark, data_dir, "bonds"),
+                                read_table(spark, data_dir, "elements"))
+        invalid = report.filter(~F.col("valid")).select("mol_id")
+        table = table.join(invalid, "mol_id", "left_anti")
+    prepared, dropped = prepare_variant2(table)
     cat_cols = [c for c in CATEGORY_COLUMNS if c not in dropped]
     num_cols = [c for c in DESCRIPTOR_COLUMNS if c not in dropped]
     prepared = freeze(prepared.select("row_id", "ld50", "y", "maccs", "morgan_on", *cat_cols, *num_cols))
@@ -473,12 +481,13 @@ def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_ld50_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw modelling table to a stored, cross-validated LD50 regression model and its report.
 
-    Prepares the rows, builds the train-fitted design, chooses between least
+    Leaves out records whose molecule graph (atoms, bonds, elements) is
+    invalid, prepares the rows, builds the train-fitted design, chooses between least
     squares and the lasso grid by four-fold contiguous cross-validation on the
     train rows (MAE of ln LD50), refits the winner on all train rows, stores
     model and encoders, and reports hold-out scores of the stored model.
     """
-    design = design_d(spark, data_dir)
+    design = _memo(spark, data_dir, "d_valid_graphs", lambda: _build_design_d(spark, data_dir, graph_gate=True))
     out_dir = out_dir or run_folder(spark, "end_to_end_ld50_model")
     candidates = [0.0] + LASSO_ALPHAS
     means, best, total = _lasso_cv(design, candidates)

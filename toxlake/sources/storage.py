@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 DEFAULT_CHUNK_SIZE = 10_000
-CHUNKS_PER_JOB = 64
+MIN_CHUNKS_PER_JOB = 64
+MAX_JOBS_PER_WRITE = 100
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,27 +64,50 @@ def with_chunk(df: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
 
 
 def write_chunks(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
-                 position_col: str = "list_pos", chunks: set[int] | None = None,
-                 resume: bool = False) -> list[int]:
-    """Write ``df`` partitioned by chunk of ``position_col``; return the chunks written.
-
-    ``chunks`` limits the write to those chunk ids (the others on disk stay
-    untouched).  With ``resume`` the chunks already committed are skipped.
-    Chunks go out in jobs of at most :data:`CHUNKS_PER_JOB`, so a stop loses
-    at most one job's chunks.
+                 position_col: str = "list_pos", chunks: tuple[int, int] | None = None,
+                 resume: bool = False) -> int:
+    """Write ``df`` partitioned by chunk of ``position_col``; return the number of jobs run.
+
+    ``chunks`` = (first, last) limits the write to that inclusive range of
+    chunk ids; chunks outside it stay untouched on disk.  Without a range and
+    without ``resume`` everything goes out in one job.  With ``resume`` the
+    chunks already committed are skipped, and the rest goes out in jobs over
+    consecutive chunk ranges (at most :data:`MAX_JOBS_PER_WRITE` jobs), so a
+    stop loses at most one job's chunks.  Range filters on the position column
+    reach the Parquet scan of the input.
     """
-    spark = df.sparkSession
     chunked = with_chunk(df, chunk_size, position_col)
-    wanted = sorted(r["chunk"] for r in chunked.select("chunk").distinct().collect())
-    if chunks is not None:
-        wanted = [c for c in wanted if c in chunks]
-    if resume:
-        done = written_chunks(spark, path)
-        wanted = [c for c in wanted if c not in done]
-    for start in range(0, len(wanted), CHUNKS_PER_JOB):
-        batch = wanted[start:start + CHUNKS_PER_JOB]
-        (chunked.filter(F.col("chunk").isin(batch))
-         .repartition("chunk")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+    def write(part: DataFrame) -> None:
+        (part.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("chunk").parquet(path))
-    return wanted
+
+    def in_range(lo: int, hi: int) -> F.Column:
+        pos = F.col(position_col)
+        return (pos >= F.lit(lo * chunk_size)) & (pos < F.lit((hi + 1) * chunk_size))
+
+    if chunks is None and not resume:
+        write(chunked)
+        return 1
+    bounds = df.agg(F.min(position_col).alias("lo"), F.max(position_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return 0
+    first, last = bounds["lo"] // chunk_size, bounds["hi"] // chunk_size
+    if chunks is not None:
+        first, last = max(first, chunks[0]), min(last, chunks[1])
+    if first > last:
+        return 0
+    done = written_chunks(df.sparkSession, path) if resume else set()
+    step = max(MIN_CHUNKS_PER_JOB, -(-(last - first + 1) // MAX_JOBS_PER_WRITE))
+    jobs = 0
+    for lo in range(first, last + 1, step):
+        hi = min(lo + step - 1, last)
+        skip = [c for c in done if lo <= c <= hi]
+        if len(skip) == hi - lo + 1:
+            continue
+        part = chunked.filter(in_range(lo, hi))
+        if skip:
+            part = part.filter(~F.col("chunk").isin(skip))
+        write(part)
+        jobs += 1
+    return jobs
