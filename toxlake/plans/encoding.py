@@ -273,3 +273,39 @@ WITH e AS (SELECT DISTINCT row_id, p FROM (SELECT row_id, unnest(morgan_on) AS p
 c AS (SELECT p, count(*) AS n FROM e WHERE p BETWEEN 0 AND 1023 GROUP BY p)
 SELECT r.range::INT AS pos, coalesce(n, 0)::BIGINT AS n_on FROM range(1024) r LEFT JOIN c ON c.p = r.range
 """
+
+
+def fingerprint_bit_pruning(spark: SparkSession, data_dir: str,
+                            threshold: float = 0.995) -> DataFrame:
+    """Fingerprint bits to keep: a bit is pruned when one value covers ≥ threshold of its rows.
+
+    One row per structural-key bit (rows with a valid key string) and per
+    circular-fingerprint bit (rows with a fingerprint array): rows counted,
+    rows with the bit set, share set, and whether the bit is kept as a feature.
+    """
+    df = features(spark, data_dir)
+    maccs = maccs_bit_frequency(spark, data_dir).select(
+        F.format_string("maccs_%03d", F.col("pos")).alias("feature"), F.col("n_valid").alias("n_rows"),
+        "n_on")
+    n_morgan = df.filter(F.col("morgan_on").isNotNull()).count()
+    morgan = morgan_bit_frequency(spark, data_dir).select(
+        F.format_string("morgan_%04d", F.col("pos")).alias("feature"), F.lit(n_morgan).cast("bigint").alias("n_rows"),
+        "n_on")
+    both = maccs.unionByName(morgan)
+    share = F.when(F.col("n_rows") > 0, F.col("n_on") / F.col("n_rows"))
+    top = F.greatest(share, 1 - share)
+    return both.select("feature", "n_rows", "n_on", share.alias("share"),
+                       F.coalesce(top < threshold, F.lit(False)).alias("kept"))
+
+
+FINGERPRINT_BIT_PRUNING_SQL = f"""
+WITH m AS ({MACCS_BIT_FREQUENCY_SQL}),
+nm AS (SELECT count(*) AS n FROM tox_features WHERE morgan_on IS NOT NULL),
+g AS ({MORGAN_BIT_FREQUENCY_SQL}),
+b AS (SELECT printf('maccs_%03d', pos) AS feature, n_valid AS n_rows, n_on FROM m
+      UNION ALL SELECT printf('morgan_%04d', pos), nm.n, n_on FROM g, nm)
+SELECT feature, n_rows::BIGINT AS n_rows, n_on::BIGINT AS n_on,
+       CASE WHEN n_rows > 0 THEN n_on / n_rows END AS share,
+       coalesce(greatest(n_on / n_rows, 1 - n_on / n_rows) < 0.995, false) AS kept
+FROM b
+"""

@@ -5,9 +5,11 @@ and the long-to-wide metric table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from toxlake.functions.nulls import trim_space
 from toxlake.operators import harmonise as H
+from toxlake.operators.columns import union_to_schema
 from toxlake.operators.profile import text_profile
 from toxlake.operators.ranking import grouped_percentiles
 from toxlake.plans.sqltext import lit, q
@@ -252,3 +254,75 @@ SELECT dtxsid, exp_animal, route,
        quantile_cont(v, 0.5) FILTER (WHERE metric = 'LOAEL') AS loael
 FROM n WHERE exp_animal IS NOT NULL AND route IS NOT NULL GROUP BY ALL
 """
+
+
+def metrics_wide_base_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median LD50, LC50, NOAEL and LOAEL per (substance, species, route, base unit) after unit conversion.
+
+    Medians of mixed units are not comparable; here every value is first
+    expressed in its base unit, rows whose unit has no conversion are left
+    out, and each base unit gets its own row.
+    """
+    d = H.measurements(union_all(spark, data_dir))
+    converted = H.to_base_units(d, read_table(spark, data_dir, "unit_factors"))
+    norm = converted.select("dtxsid",
+                            F.upper(trim_space("toxval_type")).alias("metric"),
+                            F.lower(trim_space("species_common")).alias("exp_animal"),
+                            F.lower(trim_space("exposure_route")).alias("route"),
+                            "base_unit", "base_value") \
+        .filter(F.col("exp_animal").isNotNull() & F.col("route").isNotNull() & F.col("base_unit").isNotNull())
+    keys = ["dtxsid", "exp_animal", "route", "base_unit"]
+    medians = grouped_percentiles(norm.filter(F.col("metric").isin(WIDE_METRICS)),
+                                  [*keys, "metric"], "base_value", [0.5])
+    wide = medians.groupBy(*keys).pivot("metric", WIDE_METRICS).agg(F.first("value"))
+    return norm.select(*keys).distinct().join(wide, keys, "left").select(
+        *keys, *[F.col(m).cast("double").alias(m.lower()) for m in WIDE_METRICS])
+
+
+METRICS_WIDE_BASE_UNITS_SQL = f"""
+WITH d AS ({_DISTINCT_SQL}),
+c AS (SELECT d.*, f.base_unit, CASE WHEN isnan(toxval_numeric) THEN NULL ELSE toxval_numeric * f.factor END AS v
+      FROM d LEFT JOIN unit_factors f ON {_TRIM_SQL.format(c='d.toxval_units')} = f.unit),
+n AS (SELECT dtxsid, upper({_TRIM_SQL.format(c='toxval_type')}) AS metric,
+             lower({_TRIM_SQL.format(c='species_common')}) AS exp_animal,
+             lower({_TRIM_SQL.format(c='exposure_route')}) AS route, base_unit, v FROM c)
+SELECT dtxsid, exp_animal, route, base_unit,
+       quantile_cont(v, 0.5) FILTER (WHERE metric = 'LD50') AS ld50,
+       quantile_cont(v, 0.5) FILTER (WHERE metric = 'LC50') AS lc50,
+       quantile_cont(v, 0.5) FILTER (WHERE metric = 'NOAEL') AS noael,
+       quantile_cont(v, 0.5) FILTER (WHERE metric = 'LOAEL') AS loael
+FROM n WHERE exp_animal IS NOT NULL AND route IS NOT NULL AND base_unit IS NOT NULL GROUP BY ALL
+"""
+
+
+def structures_of_compounds(responses: DataFrame) -> DataFrame:
+    """One structure text per compound id from lookup responses (smallest text when several resolve to it)."""
+    from toxlake.plans.ingest import resolve_lookups
+    return (resolve_lookups(responses).filter(F.col("cid").isNotNull())
+            .groupBy("cid").agg(F.min("query").alias("smiles")))
+
+
+def measure_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export measurements and parsed response texts stacked into one table.
+
+    Export rows come from the unit-filtered, structure-resolved measurements
+    (resolution failures left out); response rows are the parsed metric texts
+    of each compound's latest good full response, given a structure through
+    the lookup responses.  Columns: source, smiles, cid, exp_animal, route,
+    metric, qualifier, metric_value, metric_unit.
+    """
+    from toxlake.plans.ingest import parsed_measures
+    names = ["smiles", "cid", "exp_animal", "route", "metric", "qualifier", "metric_value", "metric_unit"]
+    exports = resolved_rows(spark, data_dir).filter(~F.col("smiles").isin(H.DROPPED_SENTINELS)).select(
+        "smiles", "species_common", "exposure_route", F.upper(trim_space("toxval_type")).alias("metric"),
+        "qualifier", "toxval_numeric", "toxval_units")
+    responses = read_table(spark, data_dir, "responses")
+    parsed = parsed_measures(responses).filter(F.col("ok")).join(
+        structures_of_compounds(responses), "cid", "left")
+    return union_to_schema(
+        [(exports, {"species_common": "exp_animal", "exposure_route": "route",
+                    "toxval_numeric": "metric_value", "toxval_units": "metric_unit"}, H.SOURCE_TAG),
+         (parsed.select("smiles", "cid", F.col("species").alias("exp_animal"), "route", "metric", "qualifier",
+                        F.col("value").alias("metric_value"), F.col("unit").alias("metric_unit")),
+          {}, "PubChem")],
+        names, types={"cid": T.LongType(), "metric_value": T.DoubleType()})

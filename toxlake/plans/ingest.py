@@ -52,7 +52,12 @@ SELECT cid, kind, status_code, body, fetched_at, n::BIGINT AS n_attempts FROM r
 
 def cid_lookup_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound id for each looked-up structure text: first id of the latest good answer."""
-    lookups = _responses(spark, data_dir).filter((F.col("kind") == "lookup") & F.col("query").isNotNull())
+    return resolve_lookups(_responses(spark, data_dir))
+
+
+def resolve_lookups(responses: DataFrame) -> DataFrame:
+    """``query, cid, n_attempts`` from lookup responses."""
+    lookups = responses.filter((F.col("kind") == "lookup") & F.col("query").isNotNull())
     ids = F.get_json_object("body", "$.IdentifierList.CID")
     good = (is_2xx(F.col("status_code")) & is_valid_json(F.col("body"))
             & F.coalesce(F.json_array_length(ids) > 0, F.lit(False)))
@@ -179,13 +184,20 @@ def measure_text_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
     Texts come from each compound's latest successful full response; texts
     that do not parse are written to a reject table.
     """
-    latest = latest_success(_responses(spark, data_dir), "full")
-    texts = latest.select("cid", F.posexplode(mine_strings(F.col("body"))).alias("position", "text"))
-    parsed = freeze(texts.withColumn("m", parse_measure(F.col("text"))))
+    parsed = freeze(parsed_measures(_responses(spark, data_dir)))
     out_dir = out_dir or run_folder(spark, "measure_text_parse")
-    parsed.filter(~is_parsed(F.col("m"))).select("cid", "position", "text") \
+    parsed.filter(~F.col("ok")).select("cid", "position", "text") \
         .write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    return parsed.filter(is_parsed(F.col("m"))).select("cid", "position", "text", "m.*")
+    return parsed.filter(F.col("ok")).drop("ok")
+
+
+def parsed_measures(responses: DataFrame) -> DataFrame:
+    """Mined texts of each compound's latest good full response, parsed; ``ok`` marks parsed ones."""
+    latest = latest_success(responses, "full")
+    texts = latest.select("cid", F.posexplode(mine_strings(F.col("body"))).alias("position", "text"))
+    m = parse_measure(F.col("text"))
+    return texts.select("cid", "position", "text", m.alias("m"), is_parsed(m).alias("ok")) \
+        .select("cid", "position", "text", "m.*", "ok")
 
 
 # --------------------------------------------------------------------------
