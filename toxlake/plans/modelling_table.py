@@ -300,33 +300,6 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*out)
 
 
-def csv_ingest_na_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write part of the modelling table as CSV (nulls empty, or 'NA' in every tenth row) and read it back."""
-    df = features(spark, data_dir)
-    out_dir = out_dir or run_folder(spark, "csv_ingest_na_tokens")
-    tenth = (F.col("row_id") % 10) == 0
-    text = df.select(*[F.when(F.col(n).isNull() & tenth, F.lit("NA"))
-                       .otherwise(F.col(n).cast("string")).alias(n) for n, _ in CSV_COLUMNS])
-    text.write.mode("overwrite").options(header="true", quote='"', escape='"', nullValue="",
-                                         ignoreLeadingWhiteSpace="false",
-                                         ignoreTrailingWhiteSpace="false").csv(f"{out_dir}/delivered")
-    return read_delivered_csv(spark, f"{out_dir}/delivered")
-
-
-_TOKENS_SQL = ", ".join(lit(t) for t in NA_TOKENS)
-
-CSV_INGEST_NA_TOKENS_SQL = f"""
-SELECT row_id,
-       CASE WHEN source IN ({_TOKENS_SQL}) THEN NULL ELSE source END AS source,
-       CASE WHEN smiles IN ({_TOKENS_SQL}) THEN NULL ELSE smiles END AS smiles,
-       CASE WHEN exp_animal IN ({_TOKENS_SQL}) THEN NULL ELSE exp_animal END AS exp_animal,
-       CASE WHEN route IN ({_TOKENS_SQL}) THEN NULL ELSE route END AS route,
-       CASE WHEN isnan(ld50) THEN NULL ELSE ld50 END AS ld50,
-       CASE WHEN isnan(mol_wt) THEN NULL ELSE mol_wt END AS mol_wt
-FROM tox_features
-"""
-
-
 # --------------------------------------------------------------------------
 # row preparations before modelling
 
