@@ -55,3 +55,18 @@ def test_monitor_restart_counts_once(spark, tmp_path):
     key = ["hour", "kind", "status_code"]
     rows = lambda df: sorted(tuple(r) for r in df.select(*key, "n").fillna(-1, ["status_code"]).collect())
     assert rows(got) == rows(want) == rows(again)
+
+
+def test_merge_rewrites_only_touched_chunks(spark, tmp_path):
+    df = spark.range(30_000).select(F.col("id").alias("list_pos"), F.col("id").alias("cid"),
+                                    F.lit("old").alias("v"))
+    path = str(tmp_path / "table")
+    storage.write_chunks(df, path)
+    before = {n: sorted(os.listdir(os.path.join(path, n))) for n in ("chunk=0", "chunk=2")}
+    updates = df.filter("cid IN (10005, 19999)").withColumn("v", F.lit("new"))
+    storage.merge_chunks(updates, path)
+    storage.merge_chunks(updates, path)  # replayed: same table
+    stored = spark.read.parquet(path)
+    assert stored.count() == 30_000
+    assert sorted(r["cid"] for r in stored.filter("v = 'new'").collect()) == [10005, 19999]
+    assert {n: sorted(os.listdir(os.path.join(path, n))) for n in ("chunk=0", "chunk=2")} == before

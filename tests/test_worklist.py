@@ -122,3 +122,9 @@ def _desc(body):
     if body is None:
         return (1, ())
     return (0, tuple(-ord(ch) for ch in body) + (1,))
+
+
+def test_stream_upgrade_restart_is_stable(spark, data_dir, tmp_path):
+    first = _as_dict(streams.worklist_stream_upgrade(spark, data_dir, out_dir=str(tmp_path)).collect(), False)
+    again = _as_dict(streams.worklist_stream_upgrade(spark, data_dir, out_dir=str(tmp_path)).collect(), False)
+    assert first == again

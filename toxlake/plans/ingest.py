@@ -237,9 +237,18 @@ def run_upgrade(spark: SparkSession, worklist: DataFrame, responses: DataFrame,
 
 
 def store_upgrade(spark: SparkSession, result: DataFrame, out_dir: str) -> None:
-    """Write the snapshot in chunks and the rejected rows apart."""
-    storage.write_chunks(result, f"{out_dir}/worklist", resume=True)
-    (result.filter(F.col("action") == "reject")
+    """Store an upgrade run under ``out_dir`` and merge it into the work-list table.
+
+    The run's rows go to ``staging`` in chunks; a restarted run with the same
+    folder writes only the chunks it had not committed.  The staged rows are
+    then merged by cid into ``worklist`` (only chunks holding them are
+    rewritten), and rejected rows are kept apart with their stored text.
+    """
+    staging = f"{out_dir}/staging"
+    storage.write_chunks(result, staging, resume=True)
+    staged = spark.read.parquet(staging).drop("chunk")
+    storage.merge_chunks(staged, f"{out_dir}/worklist")
+    (staged.filter(F.col("action") == "reject")
      .select("cid", "list_pos", "version", "toxicity_data_info")
      .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
 
@@ -280,21 +289,24 @@ def quartile_range(worklist: DataFrame) -> tuple[int, int]:
 
 def worklist_range_upgrade(spark: SparkSession, data_dir: str, begin: int | None = None,
                            end: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Upgrade only rows with begin ≤ list_pos ≤ end; rewrite only the chunks they touch."""
+    """Upgrade only rows with begin ≤ list_pos ≤ end; rewrite only the chunks they touch.
+
+    Without ``begin``/``end`` the range runs from the 25th to the 75th
+    percentile of list_pos (each the nearest lower value).
+    """
     wl = _worklist(spark, data_dir)
     if begin is None or end is None:
         begin, end = quartile_range(wl)
     out_dir = out_dir or run_folder(spark, "worklist_range_upgrade")
-    snapshot = f"{out_dir}/worklist"
+    table = f"{out_dir}/worklist"
     in_range = F.col("list_pos").between(begin, end)
-    # The stored work-list table before the run; its chunks outside the range stay as they are.
-    storage.write_chunks(wl.withColumn("action", F.lit(None).cast("string")), snapshot, resume=True)
+    if not storage.written_chunks(spark, table):
+        # The stored work-list table before the run.
+        storage.write_chunks(wl.withColumn("action", F.lit("out_of_range")), table)
     upgraded = run_upgrade(spark, wl.filter(in_range), _responses(spark, data_dir), True)
+    storage.merge_chunks(upgraded, table)
     outside = wl.filter(~in_range).select(*W.COLUMNS, F.lit("out_of_range").alias("action"))
-    result = freeze(upgraded.unionByName(outside))
-    touched = (begin // storage.DEFAULT_CHUNK_SIZE, end // storage.DEFAULT_CHUNK_SIZE)
-    storage.write_chunks(result, snapshot, chunks=touched)
-    return result
+    return upgraded.unionByName(outside)
 
 
 def worklist_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

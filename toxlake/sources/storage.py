@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from toxlake.session import freeze
+
 DEFAULT_CHUNK_SIZE = 10_000
 MIN_CHUNKS_PER_JOB = 64
 MAX_JOBS_PER_WRITE = 100
@@ -111,3 +113,29 @@ def write_chunks(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
         write(part)
         jobs += 1
     return jobs
+
+
+def merge_chunks(updates: DataFrame, table: str, key: str = "cid",
+                 chunk_size: int = DEFAULT_CHUNK_SIZE, position_col: str = "list_pos") -> None:
+    """Merge ``updates`` into a chunked table by ``key``.
+
+    Only the chunks that hold updated rows are rewritten: each of them gets
+    the updated rows plus its stored rows whose key was not updated.  Other
+    chunks stay untouched.  Applying the same updates twice gives the same
+    table, so a replayed batch does no harm.  A table that does not exist yet
+    is written from the updates.
+    """
+    spark = updates.sparkSession
+    upd = with_chunk(updates, chunk_size, position_col)
+    if not written_chunks(spark, table):
+        write_chunks(updates, table, chunk_size, position_col)
+        return
+    stored = spark.read.parquet(table)
+    touched = upd.select("chunk").distinct()
+    kept = (stored.join(touched, "chunk", "left_semi")
+            .join(upd.select(key), key, "left_anti")
+            .select(*upd.columns))
+    # Materialised before writing: the write replaces folders this plan reads.
+    merged = freeze(upd.unionByName(kept))
+    (merged.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("chunk").parquet(table))

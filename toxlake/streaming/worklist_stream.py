@@ -22,6 +22,7 @@ from toxlake.functions.jsonmine import is_valid_json, mine_strings
 from toxlake.operators import worklist as W
 from toxlake.operators.responses import is_2xx
 from toxlake.sources.schemas import RESPONSES
+from toxlake.sources import storage
 from toxlake.sources.storage import path_exists
 from toxlake.streaming import sinks
 
@@ -69,29 +70,39 @@ def apply_state(worklist: DataFrame, state: DataFrame) -> DataFrame:
 def run_stream_upgrade(spark: SparkSession, worklist: DataFrame, source: str, out_dir: str,
                        files_per_trigger: int | None = None,
                        file_glob: str | None = None) -> DataFrame:
-    """Stream ``source`` into the work-list stored under ``out_dir``; return the current work-list."""
-    base_path = f"{out_dir}/worklist_base"
-    worklist.select(*W.COLUMNS).write.mode("overwrite").parquet(base_path)
+    """Stream ``source`` into the work-list table under ``out_dir``; return the current table.
+
+    The table starts as the work-list with the stored-text re-parse applied.
+    Every micro-batch writes the changed per-compound states and upserts the
+    changed work-list rows into the table by cid.  Rerunning with the same
+    folder continues from the checkpoint.
+    """
+    base_path, table = f"{out_dir}/worklist_base", f"{out_dir}/worklist"
+    state_table = f"{out_dir}/state"
+    if not path_exists(spark, base_path):
+        worklist.select(*W.COLUMNS).write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
+    if not storage.written_chunks(spark, table):
+        empty = spark.createDataFrame([], STATE_SCHEMA)
+        storage.write_chunks(apply_state(base, empty), table)
     reader = spark.readStream.schema(RESPONSES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     state = response_state(reader.parquet(source))
-    state_table, rows_table = f"{out_dir}/state", f"{out_dir}/worklist_updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, state_table, batch_id)
         changed = spark.read.parquet(f"{state_table}/batch={batch_id}")
-        sinks.write_batch(apply_state(base.join(changed.select("cid"), "cid", "left_semi"), changed),
-                          rows_table, batch_id)
+        rows = apply_state(base.join(changed.select("cid"), "cid", "left_semi"), changed)
+        storage.merge_chunks(rows, table)
 
     query = (state.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not path_exists(spark, state_table):
-        empty = spark.createDataFrame([], "cid bigint, best struct<neg_time:bigint,body:string,status:int>, failed int")
-        return apply_state(base, empty)
-    return apply_state(base, sinks.latest_per_key(spark, state_table, ["cid"]))
+    return spark.read.parquet(table).drop("chunk")
+
+
+STATE_SCHEMA = "cid bigint, best struct<neg_time:bigint,body:string,status:int>, failed int"
