@@ -4,7 +4,6 @@ reports, missing counts, numeric narrowing and storage footprint."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql import types as T
 
 from toxlake.functions.nulls import is_missing, nan_to_null
 from toxlake.operators.ranking import percentiles_row
@@ -170,7 +169,3 @@ def string_bytes(df: DataFrame, columns: list[str]) -> DataFrame:
     lengths = df.select(*[F.octet_length(F.col(c)).cast("bigint").alias(c) for c in columns])
     return (melt(lengths, [], columns, value_col="b").groupBy("column_name")
             .agg(F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes")))
-
-
-def is_string(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.StringType)

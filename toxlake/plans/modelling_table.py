@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from toxlake.functions.nulls import is_present, nan_to_null
 from toxlake.operators import clean, profile
 from toxlake.operators.encode import indicator_columns
+from toxlake.operators.reshape import columns_of_type
 from toxlake.plans.sqltext import lit, present_sql, q, values_list
 from toxlake.session import freeze, run_folder
 from toxlake.sources.schemas import DESCRIPTOR_COLUMNS, TOX_FEATURES
@@ -214,7 +215,9 @@ COLUMN_FOOTPRINT_SQL = (
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of every numeric column."""
-    return profile.describe_numeric(features(spark, data_dir), DESCRIBE_COLUMNS)
+    df = features(spark, data_dir)
+    numeric = columns_of_type(df, (T.IntegerType, T.LongType, T.DoubleType), exclude=("row_id", "mol_id"))
+    return profile.describe_numeric(df, numeric)
 
 
 DESCRIBE_NUMERIC_SQL = (
