@@ -16,6 +16,16 @@ from toxlake.plans.sqltext import lit, q
 from toxlake.session import run_folder
 from toxlake.sources.tables import read_table
 
+def _molecular_weight_sql() -> str:
+    from toxlake.plans.molecules import MOLECULAR_WEIGHT_SQL
+    return MOLECULAR_WEIGHT_SQL
+
+
+def _graph_validate_sql() -> str:
+    from toxlake.plans.molecules import GRAPH_VALIDATE_SQL
+    return GRAPH_VALIDATE_SQL
+
+
 UNION_COLUMNS = ["dtxsid", "casrn", "name", "toxval_type", "qualifier", "toxval_numeric",
                  "toxval_units", "species_common", "exposure_route", "source", "study_type",
                  "study_duration_value", "study_duration_units", "year", "critical_effect",
@@ -326,3 +336,37 @@ def measure_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("value").alias("metric_value"), F.col("unit").alias("metric_unit")),
           {}, "PubChem")],
         names, types={"cid": T.LongType(), "metric_value": T.DoubleType()})
+
+
+def harmonised_structures_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which structures of the unified source table have a usable molecule graph.
+
+    One row per structure text of the unified table: its rows there, the
+    molecule graph the modelling table links to that structure (smallest
+    mol_id when several), the graph's molecular weight and whether the graph
+    passes validation.  Structures without a graph get nulls.
+    """
+    from toxlake.operators import graph
+    unified = H.unified_rows(resolved_rows(spark, data_dir).filter(~F.col("smiles").isin(H.DROPPED_SENTINELS)))
+    per_structure = unified.groupBy("smiles").agg(F.count(F.lit(1)).alias("n_rows"))
+    links = (read_table(spark, data_dir, "tox_features")
+             .filter(F.col("smiles").isNotNull() & F.col("mol_id").isNotNull())
+             .groupBy("smiles").agg(F.min("mol_id").alias("mol_id")))
+    atoms, bonds, elements = (read_table(spark, data_dir, t) for t in ("atoms", "bonds", "elements"))
+    weights = graph.molecular_weight(atoms, elements).select("mol_id", "mol_wt")
+    checks = graph.validate(atoms, bonds, elements).select("mol_id", F.col("valid").alias("valid_graph"))
+    return (per_structure.join(links, "smiles", "left")
+            .join(weights, "mol_id", "left").join(checks, "mol_id", "left")
+            .select("smiles", F.col("n_rows").cast("bigint"), "mol_id", "mol_wt", "valid_graph"))
+
+
+HARMONISED_STRUCTURES_WEIGHT_SQL = f"""
+WITH u AS ({SOURCE_HARMONISE_SQL}),
+s AS (SELECT smiles, count(*) AS n_rows FROM u GROUP BY smiles),
+l AS (SELECT smiles, min(mol_id) AS mol_id FROM tox_features
+      WHERE smiles IS NOT NULL AND mol_id IS NOT NULL GROUP BY smiles),
+w AS ({_molecular_weight_sql()}),
+g AS (SELECT mol_id, valid FROM ({_graph_validate_sql()}))
+SELECT s.smiles, s.n_rows::BIGINT AS n_rows, l.mol_id, w.mol_wt, g.valid AS valid_graph
+FROM s LEFT JOIN l USING (smiles) LEFT JOIN w ON w.mol_id = l.mol_id LEFT JOIN g ON g.mol_id = l.mol_id
+"""
