@@ -49,8 +49,11 @@ def stored_json(info: Column) -> Column:
 
 
 def needs_fetch(status: Column, version: Column, refetch_old: bool = True) -> Column:
-    """Rows a fetcher must visit: no 200 status, or (script rules) version 0.1.0."""
-    not_ok = F.coalesce(status != 200, F.lit(True))
+    """Rows a fetcher must visit: no 200 status, or (script rules) version 0.1.0.
+
+    Written without ``coalesce`` so the predicate reaches the Parquet scan.
+    """
+    not_ok = status.isNull() | (status != 200)
     if refetch_old:
         return not_ok | version.eqNullSafe(REFETCHED_VERSION)
     return not_ok
