@@ -49,7 +49,7 @@ def stored_json(info: Column) -> Column:
 
 
 def needs_fetch(status: Column, version: Column, refetch_old: bool = True) -> Column:
-    """Rows a fetcher must visit: no 200 status, or (script rules) version 0.1.0.
+    """Rows a fetcher must visit: no 200 status, or (with ``refetch_old``) version 0.1.0.
 
     Written without ``coalesce`` so the predicate reaches the Parquet scan.
     """
@@ -63,9 +63,8 @@ def upgrade(worklist: DataFrame, latest: DataFrame, refetch_old: bool = True,
             patterns: list[str] | None = None) -> DataFrame:
     """Apply the upgrade rules; ``latest`` holds one response per cid.
 
-    ``refetch_old`` selects the script's rules (rows at version 0.1.0 are
-    fetched again, unknown versions reported); without it the notebook's
-    rules apply (every row with status 200 is kept).
+    With ``refetch_old`` rows at version 0.1.0 are fetched again and unknown
+    versions are reported; without it every row with status 200 is kept.
     """
     patterns = patterns or DEFAULT_PATTERNS
     resp = latest.select(F.col("cid"), F.col("status_code").alias("_r_status"),

@@ -254,7 +254,7 @@ def store_upgrade(spark: SparkSession, result: DataFrame, out_dir: str) -> None:
 
 
 def worklist_upgrade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every work-list row brought to version 0.1.2 by the script's rules; stored in chunks."""
+    """Every work-list row brought to version 0.1.2 (rows at 0.1.0 fetched again); stored in chunks."""
     result = run_upgrade(spark, _worklist(spark, data_dir), _responses(spark, data_dir), True)
     store_upgrade(spark, result, out_dir or run_folder(spark, "worklist_upgrade"))
     return result
@@ -262,7 +262,7 @@ def worklist_upgrade(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def worklist_upgrade_keep_010(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Notebook rules: rows with status 200 are never fetched again."""
+    """Keep-200 rules: rows with status 200 are never fetched again, whatever their version."""
     result = run_upgrade(spark, _worklist(spark, data_dir), _responses(spark, data_dir), False)
     store_upgrade(spark, result, out_dir or run_folder(spark, "worklist_upgrade_keep_010"))
     return result

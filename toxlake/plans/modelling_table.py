@@ -323,7 +323,10 @@ def prepare_variant1(df: DataFrame) -> DataFrame:
 
 def modelling_prep_variant1(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Rows of the first modelling notebook; writes them with animal and route indicators."""
+    """Rows of preparation variant 1 (first row per key, LD50 in range, complete descriptors).
+
+    Writes them with animal and route indicator columns.
+    """
     prepared = prepare_variant1(features(spark, data_dir))
     out_dir = out_dir or run_folder(spark, "modelling_prep_variant1")
     indicators, names = indicator_columns(prepared, ["exp_animal", "route"])
@@ -345,7 +348,7 @@ WHERE ld50 > 1 AND ld50 < 15000 AND NOT isnan(ld50) AND {_complete_sql(DESCRIPTO
 
 
 def prepare_variant2(df: DataFrame, threshold: float = NEAR_CONSTANT_ALL) -> tuple[DataFrame, list[str]]:
-    """Rows and pruned columns of the second modelling notebook.
+    """Rows and pruned columns of preparation variant 2.
 
     First row per key → LD50 present → inter-decile fence on the rows left →
     LD50 ≠ 0 → near-constant pruning of the candidate columns on the rows
@@ -366,7 +369,7 @@ def prepare_variant2(df: DataFrame, threshold: float = NEAR_CONSTANT_ALL) -> tup
 
 def modelling_prep_variant2(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Rows of the second modelling notebook with the list of pruned columns; writes them."""
+    """Rows of preparation variant 2 with the list of pruned columns; writes them."""
     prepared, dropped = prepare_variant2(features(spark, data_dir))
     out_dir = out_dir or run_folder(spark, "modelling_prep_variant2")
     prepared.drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/prepared")

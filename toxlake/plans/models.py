@@ -102,7 +102,7 @@ def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> Design:
 
 
 def design_d(spark: SparkSession, data_dir: str) -> Design:
-    """Design D: second-notebook rows, hold-out split over them, encoders fitted on train rows."""
+    """Design D: rows of preparation variant 2, hold-out split over them, encoders fitted on train rows."""
     return _memo(spark, data_dir, "d", lambda: _build_design_d(spark, data_dir))
 
 
@@ -126,7 +126,7 @@ def _build_design_d(spark: SparkSession, data_dir: str, graph_gate: bool = False
 
 
 def design_v1(spark: SparkSession, data_dir: str) -> Design:
-    """First-notebook rows; scaling and indicators fitted on all of them."""
+    """Rows of preparation variant 1; scaling and indicators fitted on all of them."""
     return _memo(spark, data_dir, "v1", lambda: _build_design_v1(spark, data_dir))
 
 
@@ -408,7 +408,7 @@ def cv_score_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 # --------------------------------------------------------------------------
-# first-notebook folds: coefficient stability and the published MAPE run
+# preparation-variant-1 folds: coefficient stability and the weight-filtered MAPE run
 
 def fold_coefficients(spark: SparkSession, data_dir: str):
     """Weights of least squares fitted on each of five shuffled fold complements."""
