@@ -25,3 +25,9 @@ def test_parse(spark, text, want):
 def test_rejects(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     assert not df.select(is_parsed(parse_measure(F.col("t"))).alias("ok")).first()["ok"]
+
+
+def test_qualifier_is_not_a_route(spark):
+    df = spark.createDataFrame([("LD50 Human oral < 1,954 mg/m3/4H",)], "t string")
+    got = df.select(parse_measure(F.col("t")).alias("m")).select("m.*").first()
+    assert (got["species"], got["route"], got["qualifier"], got["value"]) == ("human", "oral", "<", 1954.0)

@@ -21,12 +21,14 @@ _METRIC = r"(?i:ld50|ldlo|lc50|td50|bcf)"
 _VALUE = (r"(>=|<=|>|<|~|=)?\s*([0-9][0-9,]*(?:\.[0-9]+)?)\s*"
           r"([A-Za-zµ%]+(?:/[A-Za-z][A-Za-z0-9]*)?)(?:/([0-9]+\s*[A-Za-z]+))?\s*$")
 
+_ROUTE = r"[A-Za-z][A-Za-z-]*"  # a route is a word, never a qualifier sign
+
 SHAPES = [
     # (pattern, group of species, group of route or 0)
     (rf"^\s*{_METRIC}\s*;\s*([^;]+?)\s*;\s*([^;]+?)\s*;\s*" + _VALUE, 1, 2),
     (rf"^\s*{_METRIC}\s*\(([^)]+)\)\s*" + _VALUE, 1, 0),
-    (rf"^\s*(.+?)\s+{_METRIC}\s+(\S+)\s*:\s*" + _VALUE, 1, 2),
-    (rf"^\s*{_METRIC}\s+(.+)\s+(\S+)\s+" + _VALUE, 1, 2),
+    (rf"^\s*(.+?)\s+{_METRIC}\s+({_ROUTE})\s*:\s*" + _VALUE, 1, 2),
+    (rf"^\s*{_METRIC}\s+(.+?)\s+({_ROUTE})\s+" + _VALUE, 1, 2),
 ]
 
 
