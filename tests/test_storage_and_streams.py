@@ -70,3 +70,15 @@ def test_merge_rewrites_only_touched_chunks(spark, tmp_path):
     assert stored.count() == 30_000
     assert sorted(r["cid"] for r in stored.filter("v = 'new'").collect()) == [10005, 19999]
     assert {n: sorted(os.listdir(os.path.join(path, n))) for n in ("chunk=0", "chunk=2")} == before
+
+
+def test_release_frozen_removes_only_own_tables(spark, tmp_path):
+    from toxlake import session
+    keep = tmp_path / "keep"
+    keep.mkdir()
+    frozen = session.freeze(spark.range(5))
+    path = session._FROZEN[-1]
+    assert frozen.count() == 5
+    assert session.release_frozen(spark) >= 1
+    assert not os.path.exists(session.local_path(path))
+    assert keep.exists()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from toxlake.operators import encode, graph, linear, split
 from toxlake.operators.encode import maccs_valid, minmax_expr
 from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2
+from toxlake import session as session_module
 from toxlake.session import freeze, run_folder
 from toxlake.sources import storage
 from toxlake.sources.tables import read_table, table_path
@@ -84,6 +85,7 @@ def build_design(rows: DataFrame, fit_rows: DataFrame, cat_cols: list[str], num_
 # the size and modification time of the input table's files: a changed input
 # builds a new design.
 _DESIGNS: dict[tuple, Design] = {}
+session_module._RELEASE_HOOKS.append(_DESIGNS.clear)
 
 
 def _input_signature(spark: SparkSession, data_dir: str, table: str) -> tuple:

@@ -87,9 +87,34 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/toxlake-frozen/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _FROZEN.append(path)
     return spark.read.parquet(path)
 
 
+_FROZEN: list[str] = []
+_RELEASE_HOOKS: list = []
+
+
+def release_frozen(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process materialised; return how many.
+
+    Only paths created by :func:`freeze` in this process are removed.  Call it
+    when no DataFrame that reads them is needed any more (end of a job).
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _FROZEN:
+        path = _FROZEN.pop()
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath) and fs.delete(jpath, True):
+            removed += 1
+    for hook in _RELEASE_HOOKS:
+        hook()
+    return removed
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file functions can use the path."""
     if path.startswith("file:"):
