@@ -236,9 +236,10 @@ def maccs_bit_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
     # pos is unique, so at most 166 rows reach the driver.
     meaning_at = {r["pos"]: r["meaning"] for r in keys.collect()}
     lookup = F.array(*[F.lit(meaning_at.get(i)).cast("string") for i in range(encode.MACCS_BITS)])
-    bits = encode.maccs_bits(F.col("maccs"))
     idx = F.sequence(F.lit(0), F.lit(encode.MACCS_BITS - 1))
-    set_meanings = F.transform(idx, lambda i: F.when(F.get(bits, i) == "1", F.get(lookup, i)))
+    # Each position reads its own character; the rows are valid bit strings.
+    set_meanings = F.transform(
+        idx, lambda i: F.when(F.substring(F.col("maccs"), i + 1, 1) == "1", F.get(lookup, i)))
     meanings = F.array_sort(F.array_distinct(F.filter(set_meanings, lambda m: m.isNotNull())))
     return (df.filter(encode.maccs_valid(F.col("maccs")))
             .select("row_id", meanings.alias("meanings"),
