@@ -146,11 +146,6 @@ def design_stats(design: DataFrame, d: int, x_col: str = "x", y_col: str | None
     return out
 
 
-def feature_means(design: DataFrame, x_col: str = "x") -> np.ndarray:
-    row = design.select(Summarizer.mean(array_to_vector(F.col(x_col))).alias("m")).first()
-    return np.asarray(row["m"].toArray(), dtype=float)
-
-
 def total(stats: dict[int, Stats]) -> Stats:
     vals = list(stats.values())
     if not vals:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from toxlake.functions.nulls import is_present, nan_to_null
+from toxlake.functions.nulls import is_present, nan_to_null, not_equal_keep_null
 from toxlake.operators import clean, profile
 from toxlake.operators.encode import indicator_columns
 from toxlake.operators.reshape import columns_of_type
@@ -67,7 +67,7 @@ WHERE ld50 > 1 AND ld50 < 15000 AND NOT isnan(ld50)
 
 def _fenced(df: DataFrame, bounds: dict) -> DataFrame:
     kept = clean.within_fence(df, "ld50", bounds)
-    return kept.filter(~F.col("ld50").eqNullSafe(F.lit(0.0)))
+    return kept.filter(not_equal_keep_null("ld50", 0.0))
 
 
 def outlier_fence(spark: SparkSession, data_dir: str) -> DataFrame:
