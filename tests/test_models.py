@@ -54,3 +54,29 @@ def test_weight_filter_and_summary(spark, data_dir):
     mapes = np.array([r["mape"] for r in folds])
     assert summary[("score", "mape")]["mean"] == pytest.approx(mapes.mean())
     assert summary[("score", "mape")]["std"] == pytest.approx(mapes.std())
+
+
+def test_truncated_svd_matches_numpy(spark, data_dir):
+    from toxlake.operators import encode
+    design = models.design_d(spark, data_dir)
+    rows = (design.df.filter((F.col("split") == "train") & encode.maccs_valid(F.col("maccs"))
+                             & F.col("morgan_on").isNotNull())
+            .select(F.concat("x", encode.fingerprint_vector("maccs", "morgan_on")).alias("x")).collect())
+    x = np.array([r["x"] for r in rows])
+    sigma = np.linalg.svd(x, compute_uv=False)
+    got = models.truncated_svd(spark, data_dir).orderBy("component").collect()
+    k = len(got)
+    assert k <= 600
+    np.testing.assert_allclose([r["sigma"] for r in got], sigma[:k], rtol=1e-6, atol=1e-6)
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    scores = x @ vt[:k].T
+    share = scores.var(axis=0) / x.var(axis=0).sum()
+    np.testing.assert_allclose([r["share"] for r in got], share, rtol=1e-5, atol=1e-9)
+
+
+def test_end_to_end_stores_model_and_report(spark, data_dir, tmp_path):
+    report = {r["split"]: r for r in models.end_to_end_ld50_model(spark, data_dir, out_dir=str(tmp_path)).collect()}
+    assert set(report) == {"train", "test"}
+    model = spark.read.parquet(str(tmp_path / "model"))
+    names = spark.read.parquet(str(tmp_path / "feature_names")).count()
+    assert model.count() == names + 1
