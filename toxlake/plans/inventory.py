@@ -70,7 +70,7 @@ def layered_storage_write(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = (root or run_folder(spark, "layered_storage")).rstrip("/")
     a, b = harmonise.exports(spark, data_dir)
-    prepared, _ = modelling_table.prepare_variant2(modelling_table.features(spark, data_dir))
+    prepared, _ = modelling_table.prepared_variant2(spark, data_dir)
     datasets = [
         ("raw", "tox_export_a", a),
         ("raw", "tox_export_b", b),

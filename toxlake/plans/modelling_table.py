@@ -12,6 +12,7 @@ from toxlake.operators import clean, profile
 from toxlake.operators.encode import indicator_columns
 from toxlake.operators.reshape import columns_of_type
 from toxlake.plans.sqltext import lit, present_sql, q, values_list
+from toxlake.plans.reuse import reuse
 from toxlake.session import freeze, run_folder
 from toxlake.sources.schemas import DESCRIPTOR_COLUMNS, TOX_FEATURES
 from toxlake.sources.tables import read_table
@@ -367,10 +368,18 @@ def prepare_variant2(df: DataFrame, threshold: float = NEAR_CONSTANT_ALL) -> tup
     return complete.withColumn("y", F.ln("ld50")), dropped
 
 
+def prepared_variant2(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Variant-2 rows of the data folder, materialised once per application and input."""
+    def build():
+        prepared, dropped = prepare_variant2(features(spark, data_dir))
+        return freeze(prepared), dropped
+    return reuse(spark, data_dir, "tox_features", "prepared:variant2", build)
+
+
 def modelling_prep_variant2(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Rows of preparation variant 2 with the list of pruned columns; writes them."""
-    prepared, dropped = prepare_variant2(features(spark, data_dir))
+    prepared, dropped = prepared_variant2(spark, data_dir)
     out_dir = out_dir or run_folder(spark, "modelling_prep_variant2")
     prepared.drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/prepared")
     dropped_lit = F.array(*[F.lit(c) for c in dropped]).cast("array<string>")

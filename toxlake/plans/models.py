@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from toxlake.operators import encode, graph, linear, split
 from toxlake.operators.encode import maccs_valid, minmax_expr
-from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2
-from toxlake import session as session_module
+from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2, prepared_variant2
+from toxlake.plans.reuse import reuse
 from toxlake.session import freeze, run_folder
-from toxlake.sources import storage
-from toxlake.sources.tables import read_table, table_path
+from toxlake.sources.tables import read_table
 from toxlake.sources.schemas import DESCRIPTOR_COLUMNS
 
 CATEGORY_COLUMNS = ["exp_animal", "route"]
@@ -81,26 +80,8 @@ def build_design(rows: DataFrame, fit_rows: DataFrame, cat_cols: list[str], num_
     return Design(df, names, cats, ranges)
 
 
-# Designs already materialised in this application, keyed by data folder and
-# the size and modification time of the input table's files: a changed input
-# builds a new design.
-_DESIGNS: dict[tuple, Design] = {}
-session_module._RELEASE_HOOKS.append(_DESIGNS.clear)
-
-
-def _input_signature(spark: SparkSession, data_dir: str, table: str) -> tuple:
-    path = table_path(data_dir, table)
-    entries = storage.list_children(spark, path) if storage.path_exists(spark, path) else []
-    fs_status = storage.file_status(spark, path)
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), table, fs_status,
-            tuple(sorted(entries)))
-
-
 def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> Design:
-    key = (kind, *_input_signature(spark, data_dir, "tox_features"))
-    if key not in _DESIGNS:
-        _DESIGNS[key] = build()
-    return _DESIGNS[key]
+    return reuse(spark, data_dir, "tox_features", f"design:{kind}", build)
 
 
 def design_d(spark: SparkSession, data_dir: str) -> Design:
@@ -109,15 +90,19 @@ def design_d(spark: SparkSession, data_dir: str) -> Design:
 
 
 def _build_design_d(spark: SparkSession, data_dir: str, graph_gate: bool = False) -> Design:
-    table = features(spark, data_dir)
-    if graph_gate:
-        # Leave out records whose molecule graph fails validation; records
-        # without a graph keep the descriptors stored in the table.
-        report = graph.validate(read_table(spark, data_dir, "atoms"), read_table(spark, data_dir, "bonds"),
-                                read_table(spark, data_dir, "elements"))
-        invalid = report.filter(~F.col("valid")).select("mol_id")
-        table = table.join(invalid, "mol_id", "left_anti")
-    prepared, dropped = prepare_variant2(table)
+    if not graph_gate:
+        prepared, dropped = prepared_variant2(spark, data_dir)
+        return _design_from_prepared(prepared, dropped)
+    # Leave out records whose molecule graph fails validation; records
+    # without a graph keep the descriptors stored in the table.
+    report = graph.validate(read_table(spark, data_dir, "atoms"), read_table(spark, data_dir, "bonds"),
+                            read_table(spark, data_dir, "elements"))
+    invalid = report.filter(~F.col("valid")).select("mol_id")
+    prepared, dropped = prepare_variant2(features(spark, data_dir).join(invalid, "mol_id", "left_anti"))
+    return _design_from_prepared(prepared, dropped)
+
+
+def _design_from_prepared(prepared: DataFrame, dropped: list[str]) -> Design:
     cat_cols = [c for c in CATEGORY_COLUMNS if c not in dropped]
     num_cols = [c for c in DESCRIPTOR_COLUMNS if c not in dropped]
     prepared = freeze(prepared.select("row_id", "ld50", "y", "maccs", "morgan_on", *cat_cols, *num_cols))
