@@ -77,7 +77,7 @@ def test_release_frozen_removes_only_own_tables(spark, tmp_path):
     keep = tmp_path / "keep"
     keep.mkdir()
     frozen = session.freeze(spark.range(5))
-    path = session._FROZEN[-1]
+    path = next(reversed(session._FROZEN))
     assert frozen.count() == 5
     assert session.release_frozen(spark) >= 1
     assert not os.path.exists(session.local_path(path))

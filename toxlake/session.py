@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,29 +92,40 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/toxlake-frozen/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _FROZEN.append(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no job to infer it.
+    frozen = spark.read.schema(df.schema).parquet(path)
+    _FROZEN[path] = weakref.ref(frozen)
+    return frozen
 
 
-_FROZEN: list[str] = []
+#: Path of each intermediate table this process wrote, with the DataFrame that freeze() returned for it.
+_FROZEN: dict[str, weakref.ref] = {}
 _RELEASE_HOOKS: list = []
 
 
+def _delete(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.delete(jpath, True)
+
+
+def discard(frozen: DataFrame) -> None:
+    """Delete the table behind a DataFrame that :func:`freeze` returned, once nothing lazy reads it any more."""
+    for path, ref in list(_FROZEN.items()):
+        if ref() is frozen:
+            del _FROZEN[path]
+            _delete(frozen.sparkSession, path)
+
+
 def release_frozen(spark: SparkSession) -> int:
     """Delete the intermediate tables this process materialised; return how many.
 
     Only paths created by :func:`freeze` in this process are removed.  Call it
     when no DataFrame that reads them is needed any more (end of a job).
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
     while _FROZEN:
-        path = _FROZEN.pop()
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(conf)
-        if fs.exists(jpath) and fs.delete(jpath, True):
-            removed += 1
+        removed += _delete(spark, _FROZEN.popitem()[0])
     for hook in _RELEASE_HOOKS:
         hook()
     return removed
