@@ -13,7 +13,7 @@ n - T shingles of any partner.  The search keeps every link:
    by binary search for candidates that can still reach the required overlap.
 4. Each short list first links its members to one hub.  Only members that are still
    in different components are then compared with each other, so a large group of
-   near copies costs a number of comparisons in proportion to its size.
+   near copies does not cost a comparison for each pair.
 """
 
 from __future__ import annotations
@@ -132,30 +132,52 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
+def _central(members: DataFrame) -> DataFrame:
+    """The member of each list that shares the largest part of its own lists, as its hub.
+
+    The original of a group of edited copies holds few shingles of its own, so it
+    links to more members than any copy does.
+    """
+    return (members.groupBy("shingle")
+            .agg(F.max(F.struct((F.col("most") / F.col("n")).alias("core"), "set_key", "n", "most", "component")).alias("hub"))
+            .select("shingle", "hub.*"))
+
+
+def _outside(placed: DataFrame) -> DataFrame:
+    """The members of each list that are in another component than its hub."""
+    main = _central(placed).select("shingle", F.col("component").alias("main"))
+    return placed.join(main, "shingle").where("component <> main").drop("main")
+
+
+def _compared(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share a list and can reach the required overlap."""
+    return (members.alias("m").join(others.alias("o"), "shingle")
+            .where((F.col("m.component") != F.col("o.component")) & _reachable("m", "o", percent))
+            .select(F.least("m.set_key", "o.set_key").alias("a"), F.greatest("m.set_key", "o.set_key").alias("b")).distinct())
+
+
 def linked_classes(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` over the keys of ``sets (set_key, n, shingles)`` that have a partner."""
     lists = freeze(_short_lists(sets, percent))
-    hubs = (lists.groupBy("shingle").agg(F.min(F.struct("set_key", "n", "most")).alias("hub"), F.count("*").alias("members"))
-            .where("members > 1").select("shingle", "hub.*"))
-    to_hub = (lists.alias("m").join(hubs.alias("h"), "shingle")
-              .where((F.col("m.set_key") != F.col("h.set_key")) & _reachable("m", "h", percent))
-              .select(F.col("h.set_key").alias("a"), F.col("m.set_key").alias("b")).distinct())
-    links = freeze(_linked(to_hub, sets, percent))
-    near = components(links)
-
-    placed = freeze(lists.join(near, lists["set_key"] == near["node"], "left")
-                    .select("shingle", "set_key", "n", "most", F.coalesce("component", "set_key").alias("component")))
-    mixed = (placed.groupBy("shingle").agg(F.min(F.struct("set_key", "component")).alias("hub"),
-                                           F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle", F.col("hub.component").alias("main")))
-    outside = placed.join(mixed, "shingle").where("component <> main").drop("main")
-    rest = (outside.alias("q").join(placed.alias("m"), "shingle")
-            .where((F.col("q.component") != F.col("m.component")) & _reachable("q", "m", percent))
-            .select(F.least("q.set_key", "m.set_key").alias("a"), F.greatest("q.set_key", "m.set_key").alias("b"))
-            .distinct())
-    more = _linked(rest, sets, percent)
-    joined = components(links.unionByName(more))
-    for table in (lists, links, placed, near):
+    postings, stored = lists.count(), [lists]
+    placed, links = lists.withColumn("component", F.col("set_key")), None
+    hubs = _central(placed)
+    while True:
+        found = freeze(_linked(_compared(placed, hubs, percent), sets, percent))
+        links = found if links is None else links.unionByName(found)
+        near = components(links)
+        placed = freeze(lists.join(near, lists["set_key"] == near["node"], "left")
+                        .select("shingle", "set_key", "n", "most", F.coalesce("component", "set_key").alias("component")))
+        stored += [found, near, placed]
+        outside = _outside(placed)
+        # Hubs go on as long as they join components and comparing all that is left would take much more than one pass.
+        left = (outside.groupBy("shingle").agg(F.count("*").alias("out")).join(placed.groupBy("shingle").agg(F.count("*").alias("all")), "shingle")
+                .agg(F.sum(F.col("out") * F.col("all"))).first()[0]) or 0
+        if left <= 4 * postings or not found.limit(1).count():
+            break
+        hubs = _central(outside)
+    joined = components(links.unionByName(_linked(_compared(outside, placed, percent), sets, percent)))
+    for table in stored:
         discard(table)
     return joined
 
