@@ -1,8 +1,9 @@
 """Hashed words of whole Arrow text columns, computed with numpy on their byte buffers.
 
-A word is a run of bytes other than space and U+0009..U+000D; ``A-Z`` count as
-``a-z``.  Its hash depends on its bytes alone, so equal words have equal hashes
-in every task.  Memory is bounded by :data:`PIECE`, not by the longest text.
+A word is a run of bytes other than space and U+0009..U+000D, or, where asked
+for, of letters and digits only (bytes beyond U+007F count as letters).  ``A-Z``
+count as ``a-z``.  A word's hash depends on its bytes alone, so equal words have
+equal hashes in every task.  Memory is bounded by :data:`PIECE`, not by the longest text.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ def _tables() -> dict[str, np.ndarray]:
             _TABLES[name] = np.cumprod(steps, dtype=np.uint64)
         values = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
         values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+        letters = np.zeros(256, bool)
+        for first, last in (("0", "9"), ("A", "Z"), ("a", "z"), ("\x80", "\xff")):
+            letters[ord(first):ord(last) + 1] = True
+        _TABLES["alphanumeric"] = np.where(letters, values, np.uint64(0))
         values[[9, 10, 11, 12, 13, 32]] = 0
-        _TABLES["byte"] = values
+        _TABLES["spaced"] = values
     return _TABLES
 
 
@@ -43,10 +48,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _hash_bytes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_bytes(data: np.ndarray, row_starts: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Start offsets and hashes of the words in at most PIECE bytes; no word spans two rows."""
     t = _tables()
-    values = t["byte"][data]
+    values = t[kind][data]
     is_word = values != 0
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
@@ -60,17 +65,17 @@ def _hash_bytes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, n
     return starts, mix((sums[ends] - sums[starts]) * t["inverse"][starts])
 
 
-def _hash_long(data: np.ndarray) -> np.ndarray:
+def _hash_long(data: np.ndarray, kind: str) -> np.ndarray:
     """Word hashes of one text longer than PIECE, cut between words."""
     t, found, at = _tables(), [], 0
     while at < len(data):
         piece = data[at:at + PIECE]
         if at + PIECE < len(data):
-            gaps = np.flatnonzero(t["byte"][piece] == 0)
+            gaps = np.flatnonzero(t[kind][piece] == 0)
             if not len(gaps):  # a word of PIECE bytes or more
                 end = at
                 while end < len(data):
-                    gaps = np.flatnonzero(t["byte"][data[end:end + PIECE]] == 0)
+                    gaps = np.flatnonzero(t[kind][data[end:end + PIECE]] == 0)
                     end = end + int(gaps[0]) if len(gaps) else min(end + PIECE, len(data))
                     if len(gaps):
                         break
@@ -79,13 +84,16 @@ def _hash_long(data: np.ndarray) -> np.ndarray:
                 at = end
                 continue
             piece = piece[:int(gaps[-1]) + 1]
-        found.append(_hash_bytes(piece, np.zeros(1, np.int64))[1])
+        found.append(_hash_bytes(piece, np.zeros(1, np.int64), kind)[1])
         at += len(piece)
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first_row, words_per_row, hashes)`` for consecutive blocks of rows; null has no words."""
+def hashed_words(texts: pa.Array, kind: str = "spaced") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(first_row, words_per_row, hashes)`` for consecutive blocks of rows; null has no words.
+
+    ``kind`` is ``spaced`` or ``alphanumeric``: what counts as a word.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -99,13 +107,13 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     while at < n:
         end = int(np.searchsorted(offsets, offsets[at] + PIECE, "right")) - 1
         if end <= at:
-            hashes = _hash_long(data[offsets[at]:offsets[at + 1]])
+            hashes = _hash_long(data[offsets[at]:offsets[at + 1]], kind)
             yield at, np.array([len(hashes)]), hashes
             at += 1
             continue
         end = min(end, n)
         local = offsets[at:end + 1] - offsets[at]
-        starts, hashes = _hash_bytes(data[offsets[at]:offsets[end]], local[:-1])
+        starts, hashes = _hash_bytes(data[offsets[at]:offsets[end]], local[:-1], kind)
         yield at, np.diff(np.searchsorted(starts, local)), hashes
         at = end
 
