@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from toxlake.llm import (decontaminate, language, quality_model, quality_rules, similar, toxicity, url_rules, warc)
+from toxlake.llm import (decontaminate, language, licenses, packing, quality_model, quality_rules, similar, toxicity, url_rules,
+                         warc)
 from toxlake.llm.labelled import held_out
-from toxlake.session import freeze, run_folder
+from toxlake.session import run_folder
 from toxlake.sources.tables import table_path
 
 #: URL rules of :func:`url_verdicts`: host, path prefix, verdict.
@@ -20,6 +21,9 @@ LEAST_READABLE = 0.1
 #: A document counts as toxic from this score on.
 TOXIC_FROM = 0.3
 
+#: Permitted lengths of a training sequence, in tokens.
+SEQUENCE_LENGTHS = [512, 1024, 2048, 4096, 8192]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -36,7 +40,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether fixed base rules and adaptive thresholds keep it."""
     measured = quality_rules.with_text_measures(_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
-    judged = quality_rules.judged(freeze(measured.drop("text")))
+    judged = quality_rules.judged(measured.drop("text"))
     return judged.select("doc_id", *[f"measures.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                          "base_failed", "kept", "broken_rules")
 
@@ -77,6 +81,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def with_token_count(docs: DataFrame) -> DataFrame:
+    """Add ``n_tokens``: the words of the text and one end mark; 0 without words."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    return docs.withColumn("n_tokens", F.when(words > 0, words + 1).otherwise(0))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in training sequences of several permitted lengths."""
+    docs = with_token_count(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return packing.packed_sequences(docs, "n_tokens", SEQUENCE_LENGTHS)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict for the URL of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -84,6 +100,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.with_url_verdict(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License texts and notices in every document, with the covered share and the place of each."""
+    return licenses.license_matches(_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items, and of which items."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")

@@ -38,6 +38,8 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_lines`` with a word; ``n_dup_lines``, those equal to an earlier
     line; ``n_repeat_words``, words inside three-word windows found twice or more.
+    Store the result before filtering on it: a filter moved below the array steps
+    would compute them anew for every word.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, _GAPS), lambda w: w != "")
@@ -115,11 +117,12 @@ def fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
 def judged(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``broken_rules`` and ``kept`` to documents with measures.
 
-    ``measured`` needs ``lang`` and ``source`` (null is a group like any other)
-    and is read twice, so it should be a stored table.  A group too small for
+    ``measured`` needs ``lang`` and ``source`` (null is a group like any other).
+    It is read twice, so it is stored first; drop columns that are not needed.  A group too small for
     thresholds of its own takes those of its language, or of all documents; a
     corpus too small for any keeps what passes the base rules.
     """
+    measured = freeze(measured)
     sketches = freeze(quantile_sketches(measured))
     groups = sketches.select("lang", "source").distinct().alias("g")
     own = fences(sketches, ["lang", "source"]).alias("o")

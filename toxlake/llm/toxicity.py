@@ -23,11 +23,13 @@ FEATURES = 1 << 20
 #: Toxic and unlabelled documents used for fitting, at most (about).
 MOST_TOXIC = 4_000
 MOST_UNLABELLED = 8_000
-#: A word needs this many of the sampled documents to get a weight.
+#: A word gets a weight if its shares of the toxic and of the unlabelled documents differ by this many standard errors.
+LEAST_CONTRAST = 4.0
+#: ... and if this many of the sampled documents hold it.
 LEAST_DOCUMENTS = 5
-STEPS = 400
-RATE = 0.05
-PENALTY = 2e-4
+STEPS = 1_000
+RATE = 0.03
+PENALTY = 1e-5
 
 
 @dataclass
@@ -68,8 +70,16 @@ def word_features(docs: DataFrame) -> DataFrame:
     return docs.select("toxic", "text").mapInArrow(run, "toxic boolean, words array<int>")
 
 
+def _telling(in_toxic: np.ndarray, n_toxic: int, in_rest: np.ndarray, n_rest: int) -> np.ndarray:
+    """Whether each word is common enough and its document shares far enough apart."""
+    pooled = (in_toxic + in_rest) / (n_toxic + n_rest)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_rest))
+    apart = np.abs(in_toxic / n_toxic - in_rest / n_rest) > LEAST_CONTRAST * error
+    return apart & (in_toxic + in_rest >= LEAST_DOCUMENTS)
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, prior: float) -> ToxicityModel:
-    """Minimise the non-negative risk over hashed words with an absolute-value penalty.
+    """Minimise the non-negative risk over the words that tell toxic from unlabelled text, with a squared penalty.
 
     ``toxic`` marks the confirmed examples among ``documents``; the others are
     unlabelled, a share ``prior`` of them toxic.  Without examples of both kinds
@@ -80,8 +90,9 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, prior: float) -> Toxicit
     if toxic.any() and not toxic.all():
         sizes = np.array([len(d) for d in documents])
         columns, rows = np.concatenate(documents), np.repeat(np.arange(len(documents)), sizes)
-        kept = np.bincount(columns, minlength=FEATURES) >= LEAST_DOCUMENTS
-        columns, rows = columns[kept[columns]], rows[kept[columns]]
+        kept = _telling(np.bincount(columns[toxic[rows]], minlength=FEATURES), toxic.sum(),
+                        np.bincount(columns[~toxic[rows]], minlength=FEATURES), (~toxic).sum())[columns]
+        columns, rows = columns[kept], rows[kept]
         names, columns = np.unique(columns, return_inverse=True)
         w = np.zeros(len(names) + 1)  # the bias is last
         w[-1] = bias
@@ -89,16 +100,13 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, prior: float) -> Toxicit
         share = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
         for step in range(1, STEPS + 1):
             p = _logistic(np.bincount(rows, weights=w[columns], minlength=len(documents)) + w[-1])
-            as_clean = -np.log1p(-np.minimum(p, 1 - 1e-12))
             # Error on clean text: that of all unlabelled text less the part its toxic share makes.
-            clean_risk = (as_clean * share)[~toxic].sum() - prior * (as_clean * share)[toxic].sum()
-            clean_slope = np.where(toxic, -prior, 1.0) * share * p
-            slope = clean_slope + np.where(toxic, prior * share * (p - 1), 0) if clean_risk >= 0 else -clean_slope
-            gradient = np.append(np.bincount(columns, weights=slope[rows], minlength=len(names)), slope.sum())
+            clean_risk = (p * share)[~toxic].sum() - prior * (p * share)[toxic].sum()
+            clean_slope = np.where(toxic, -prior, 1.0) * share * p * (1 - p)
+            slope = clean_slope - np.where(toxic, prior * share * p * (1 - p), 0) if clean_risk >= 0 else -clean_slope
+            gradient = np.append(np.bincount(columns, weights=slope[rows], minlength=len(names)) + PENALTY * w[:-1], slope.sum())
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
-            pace = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-4)
-            w -= pace * mean / (1 - 0.9 ** step)
-            w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - pace[:-1] * PENALTY, 0)
+            w -= RATE * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-5)
         weights[names], bias = w[:-1], float(w[-1])
     return ToxicityModel(weights, bias)
 
@@ -106,15 +114,15 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, prior: float) -> Toxicit
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    The prior is the toxic share of the labelled documents.  Rows with a null
+    The unlabelled texts are drawn from all documents, so that their toxic share is
+    the prior: that of the labelled documents.  Rows with a null
     label or id are ignored; a document with several labels is toxic if one says so.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     examples, sizes = bounded_sample(known, "toxic", MOST_TOXIC)
     examples = examples.where("toxic")
     confirmed = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
-    rest = docs.join(known.where("toxic").select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(False).alias("toxic"))
-    chosen, _ = bounded_sample(rest, "toxic", MOST_UNLABELLED)
+    chosen, _ = bounded_sample(docs.select("doc_id", F.lit(False).alias("toxic")).distinct(), "toxic", MOST_UNLABELLED)
     unlabelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = word_features(confirmed.unionByName(unlabelled)).toArrow()
     words = [x.values.to_numpy() for x in sample.column("words")]
