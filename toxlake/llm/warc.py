@@ -110,7 +110,9 @@ def _record_id(path: Column, position: Column) -> Column:
 
 
 def _iso_date(captured: Column) -> Column:
-    parts = F.regexp_replace(F.rpad(captured, 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
+    """``YYYYMMDDhhmmss``, or the first part of it, as an ISO time; 1970 where there is none."""
+    full = F.concat(captured, F.substring(F.lit("19700101000000"), F.length(captured) + 1, F.lit(14)))
+    parts = F.regexp_replace(full, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     return F.when(parts.endswith("Z"), parts).otherwise(F.lit("1970-01-01T00:00:00Z"))
 
 
