@@ -38,8 +38,6 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_lines`` with a word; ``n_dup_lines``, those equal to an earlier
     line; ``n_repeat_words``, words inside three-word windows found twice or more.
-    Store the result before filtering on it: a filter moved below the array steps
-    would compute them anew for every word.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, _GAPS), lambda w: w != "")
@@ -61,14 +59,15 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
         F.transform("_starts", lambda at, k: F.least(F.lit(3), F.coalesce(F.get("_starts", k + 1) - at, F.lit(3)))),
         F.lit(0), lambda total, n: total + n)
     count = lambda c: c.cast("long")
-    return cut.withColumn("measures", F.struct(
+    # A list of one, so that filters on the measures stay above the array steps and do not repeat them for every word.
+    return cut.withColumn("measures", F.explode_outer(F.array(F.struct(
         count(F.size("_words")).alias("n_words"),
         count(F.length(F.regexp_replace(text, _GAPS, ""))).alias("word_chars"),
         count(F.regexp_count(text, F.lit(r"[#*$%&|<>]"))).alias("n_symbols"),
         count(F.size("_lines")).alias("n_lines"),
         count(F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
         count(F.coalesce(covered, F.lit(0))).alias("n_repeat_words"),
-    )).drop("_words", "_lines", "_windows", "_placed", "_starts")
+    )))).drop("_words", "_lines", "_windows", "_placed", "_starts")
 
 
 def base_failed() -> Column:
@@ -117,12 +116,11 @@ def fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
 def judged(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``broken_rules`` and ``kept`` to documents with measures.
 
-    ``measured`` needs ``lang`` and ``source`` (null is a group like any other).
-    It is read twice, so it is stored first; drop columns that are not needed.  A group too small for
+    ``measured`` needs ``lang`` and ``source`` (null is a group like any other)
+    and is read twice: store it first where that costs less than measuring again.  A group too small for
     thresholds of its own takes those of its language, or of all documents; a
     corpus too small for any keeps what passes the base rules.
     """
-    measured = freeze(measured)
     sketches = freeze(quantile_sketches(measured))
     groups = sketches.select("lang", "source").distinct().alias("g")
     own = fences(sketches, ["lang", "source"]).alias("o")
