@@ -7,6 +7,7 @@ table to the next stage.  All stages but the last return the columns they got.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from toxlake.llm import decontaminate, jobs, packing, quality_model, quality_rules, similar
@@ -19,6 +20,14 @@ def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), *columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(row, document)``: each row with its place in the files it comes from, which is unique even for equal rows."""
+    try:
+        return docs.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), F.struct("*").alias("document"))
+    except AnalysisException:  # not read from files
+        return _numbered(freeze(docs))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject short, repetitive and, for their language and source, unusual texts."""
     measured = quality_rules.with_text_measures(_with_row(docs, "text", "lang", "source")).drop("text")
@@ -34,7 +43,7 @@ def drop_poorly_rated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of several equal rows."""
-    rows = freeze(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    rows = _numbered(docs)
     groups = similar.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
     copies = freeze(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")))
     return rows.join(copies, "row", "left_anti").select("document.*")
