@@ -21,19 +21,12 @@ def is_json(text):
     if text is None:
         return False
     try:
-        json.loads(text, object_pairs_hook=_no_dup)
+        json.loads(text)
         return True
     except ValueError:
         return False
 
 
-def _no_dup(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def ok2xx(status):
     return status is not None and 200 <= status <= 299
 

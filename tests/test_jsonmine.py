@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from toxlake.functions.jsonmine import DEFAULT_PATTERNS, fixed_path_string, mine_strings
+from toxlake.functions.jsonmine import DEFAULT_PATTERNS, fixed_path_string, is_valid_json, mine_strings
 
 
 def walk(text, patterns=DEFAULT_PATTERNS):
@@ -91,3 +91,29 @@ def test_long_string_does_not_overflow(spark):
 def test_fixed_path(spark, body, expected):
     df = spark.createDataFrame([(body,)], "body string")
     assert df.select(fixed_path_string(F.col("body")).alias("v")).first()["v"] == expected
+
+
+def test_validity_and_fixed_path_on_odd_texts(spark):
+    """Broken texts below are made up for the test."""
+    leaf = '{"Record":{"Section":[{"Section":[{"Section":[{"Information":[{"Value":{"StringWithMarkup":[{"String":%s}]}}]}]}]}]}}'
+    texts = ['{"a":1,"a":2}', '{"String":"LD50 x"} trailing', '{"a":1}{"b":2}', "{}", "[]", "", " ", "null", "1", '"x"', "1,2", '1,"x":2', '1],"x":[2',
+             "{'a':1}", "NaN", '{"a":NaN}', '{"a":1,}', '{"a":"b', ' {"a" : [1, {"b":null}]} \n', '{"~end":1}', '{"v":1,"~end":', "{a:1}",
+             leaf % '"LD50 5"', leaf % "5", leaf % "null", leaf % '"one","String":"two"', leaf % '"x"' + "x"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "i int, t string")
+
+    def strict(text):
+        try:
+            return json.loads(text, parse_constant=lambda c: 1 / 0)
+        except (ValueError, ZeroDivisionError):
+            return ...
+
+    def at_path(doc):
+        try:
+            found = doc["Record"]["Section"][0]["Section"][0]["Section"][0]["Information"][0]["Value"]["StringWithMarkup"][0]["String"]
+        except (TypeError, KeyError, IndexError):
+            return None
+        return found if isinstance(found, str) else None
+
+    got = {r["i"]: (r["ok"], r["v"]) for r in rows.select("i", is_valid_json(F.col("t")).alias("ok"), fixed_path_string(F.col("t")).alias("v")).collect()}
+    want = {i: (strict(t) is not ..., at_path(strict(t))) for i, t in enumerate(texts)} | {len(texts): (False, None)}
+    assert got == want

@@ -15,6 +15,8 @@ stack.  Keys spelled with ``\\u`` escapes match as well.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 # Toxicity metric words looked for in the mined texts (lower case).
@@ -39,9 +41,21 @@ def member_value_regex(key: str = "String") -> str:
     return r'(?<!\\)"' + _key_pattern(key) + r'"\s*+:\s*+' + string_value
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_valid_json(text: Column) -> Column:
-    """True when ``text`` parses as one JSON value."""
-    return F.try_parse_json(text).isNotNull()
+    """True when ``text`` is exactly one JSON value; object keys may repeat.
+
+    The text is set into an object before an end mark, which is only read when
+    everything ahead of it parses.  A second try inside a list rules out texts
+    that would add members of their own.
+    """
+    def ends(before: str, after: str) -> Column:
+        whole = F.concat(F.lit(f'{{"v":{before}'), text, F.lit(f'{after},"~end":1}}'))
+        return F.from_json(whole, "`~end` int", _STRICT)["~end"].isNotNull()
+
+    return F.coalesce(ends("", "") & ends("[", "]"), F.lit(False))
 
 
 def unescape_json_string(raw: Column) -> Column:
@@ -71,7 +85,20 @@ def mine_strings(body: Column, patterns: list[str] | None = None) -> Column:
     return F.when(is_valid_json(body), found)
 
 
+def _path_schema(path: str, leaf: str) -> str:
+    """The JSON schema that reads only the member at ``path``, made of keys and ``[0]``."""
+    kind = leaf
+    for step in reversed(re.findall(r"\.([^.\[]+)|(\[0\])", path)):
+        kind = f"struct<`{step[0]}`:{kind}>" if step[0] else f"array<{kind}>"
+    return kind
+
+
 def fixed_path_string(body: Column, path: str = FIXED_PATH) -> Column:
-    """The string at ``path``; null when absent, not a string, or the body is not JSON."""
-    v = F.try_variant_get(F.try_parse_json(body), path, "variant")
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+    """The string at ``path``; null when absent, not a string, or the body is not JSON.
+
+    ``path`` is made of keys and ``[0]``.  Of repeated keys the last counts.
+    """
+    found = F.from_json(body, _path_schema(path, "variant"), _STRICT)
+    for key, _ in re.findall(r"\.([^.\[]+)|(\[0\])", path):
+        found = found[key] if key else F.get(found, 0)
+    return F.when(is_valid_json(body) & (F.schema_of_variant(found) == F.lit("STRING")), F.try_variant_get(found, "$", "string"))
