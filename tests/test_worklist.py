@@ -1,5 +1,6 @@
 """Work-list jobs against the row-by-row rules in ``tests.reference_models``."""
 
+import datetime
 import os
 
 import pytest
@@ -128,3 +129,21 @@ def test_stream_upgrade_restart_is_stable(spark, data_dir, tmp_path):
     first = _as_dict(streams.worklist_stream_upgrade(spark, data_dir, out_dir=str(tmp_path)).collect(), False)
     again = _as_dict(streams.worklist_stream_upgrade(spark, data_dir, out_dir=str(tmp_path)).collect(), False)
     assert first == again
+
+
+def test_later_run_changes_the_stored_table(spark, tmp_path):
+    """Responses that land after the first run reach the table, and a later run starts from it."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    state = "cid long, status_code smallint, toxicity_data_info string, toxicity_data_value array<string>, version string, list_pos long"
+    spark.createDataFrame([(c, None, None, None, None, c) for c in (1, 2, 3)], state).write.parquet(f"{data}/worklist.parquet")
+    answer = lambda cid, text: (cid, "full", 200, '{"String":"LD50 %s"}' % text, None, datetime.datetime(2024, 3, 1 + cid))
+    schema = "cid long, kind string, status_code int, body string, query string, fetched_at timestamp_ntz"
+    land = lambda rows: spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{data}/responses.parquet")
+    stored = lambda: {r["cid"]: r["toxicity_data_value"] for r in spark.read.parquet(f"{out}/worklist").collect()}
+    land([answer(1, "a")])
+    ingest.worklist_upgrade(spark, data, out)
+    assert stored() == {1: ["LD50 a"], 2: None, 3: None}
+    land([answer(2, "b")])
+    actions = {r["cid"]: r["action"] for r in ingest.worklist_upgrade(spark, data, out).collect()}
+    assert actions == {1: "keep", 2: "replace", 3: "pending"}
+    assert stored() == {1: ["LD50 a"], 2: ["LD50 b"], 3: None}

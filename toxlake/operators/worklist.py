@@ -42,6 +42,14 @@ def seed(worklist: DataFrame) -> DataFrame:
         F.col("list_pos").cast("bigint").alias("list_pos"))
 
 
+def carried_on(worklist: DataFrame, stored: DataFrame) -> DataFrame:
+    """The work-list with the fetch state that an earlier run stored; compounds without one keep their own."""
+    state = [c for c in COLUMNS if c not in ("cid", "list_pos")]
+    before = stored.select("cid", F.struct(*state).alias("_stored"))
+    return worklist.join(before, "cid", "left").select(
+        "cid", *[F.when(F.col("_stored").isNotNull(), F.col(f"_stored.{c}")).otherwise(F.col(c)).alias(c) for c in state], "list_pos")
+
+
 def stored_json(info: Column) -> Column:
     """Stored response as JSON text: as is when it is JSON, else decoded from a Python literal."""
     valid = is_valid_json(info)

@@ -3,6 +3,7 @@ work-list snapshots moved through the status/version state machine."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import pandas as pd
@@ -16,6 +17,7 @@ from toxlake.functions.measure import is_parsed, parse_measure
 from toxlake.operators import worklist as W
 from toxlake.operators.ranking import global_positions
 from toxlake.operators.responses import is_2xx, latest_response, latest_success, latest_with_attempts
+from toxlake.plans.reuse import input_files
 from toxlake.session import freeze, run_folder
 from toxlake.sources import storage
 from toxlake.sources.schemas import WORKLIST
@@ -236,41 +238,46 @@ def run_upgrade(spark: SparkSession, worklist: DataFrame, responses: DataFrame,
     return freeze(W.upgrade(worklist, latest, refetch_old=refetch_old))
 
 
-def store_upgrade(spark: SparkSession, result: DataFrame, out_dir: str) -> None:
-    """Store an upgrade run under ``out_dir`` and merge it into the work-list table.
+def upgrade_stored(spark: SparkSession, data_dir: str, out_dir: str, refetch_old: bool) -> DataFrame:
+    """Upgrade the work-list and merge the result into the table under ``out_dir``.
 
-    The run's rows go to ``staging`` in chunks; a restarted run with the same
-    folder writes only the chunks it had not committed.  The staged rows are
-    then merged by cid into ``worklist`` (only chunks holding them are
-    rewritten), and rejected rows are kept apart with their stored text.
+    A run starts from the stored table where there is one.  Its rows are staged
+    in a folder of its own, then merged by cid; rejected rows are kept apart
+    with their stored text.  After a stop, a run over the same input files goes
+    on with what was staged and merged; other inputs start a new run.
     """
-    staging = f"{out_dir}/staging"
-    storage.write_chunks(result, staging, resume=True)
-    staged = spark.read.parquet(staging).drop("chunk")
-    storage.merge_chunks(staged, f"{out_dir}/worklist")
-    (staged.filter(F.col("action") == "reject")
-     .select("cid", "list_pos", "version", "toxicity_data_info")
+    table = f"{out_dir}/worklist"
+    inputs = hashlib.md5(repr([refetch_old, *(input_files(spark, data_dir, t) for t in ("worklist", "responses"))]).encode()).hexdigest()
+    run = storage.unfinished_run(spark, f"{out_dir}/runs", inputs)
+    if not storage.path_exists(spark, f"{run}/rows/_SUCCESS"):
+        worklist = _worklist(spark, data_dir)
+        if storage.written_chunks(spark, table):
+            worklist = W.carried_on(worklist, spark.read.parquet(table))
+        latest = latest_response(_responses(spark, data_dir), ["full"], keys=("cid",))
+        storage.write_snapshot(W.upgrade(worklist, latest, refetch_old=refetch_old), f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    storage.merge_run(rows, table, run)
+    (rows.filter(F.col("action") == "reject").select("cid", "list_pos", "version", "toxicity_data_info")
      .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
+    storage.finish_run(spark, run)
+    return rows.drop("chunk")
 
 
 def worklist_upgrade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every work-list row brought to version 0.1.2 (rows at 0.1.0 fetched again); stored in chunks."""
-    result = run_upgrade(spark, _worklist(spark, data_dir), _responses(spark, data_dir), True)
-    store_upgrade(spark, result, out_dir or run_folder(spark, "worklist_upgrade"))
-    return result
+    return upgrade_stored(spark, data_dir, out_dir or run_folder(spark, "worklist_upgrade"), True)
 
 
 def worklist_upgrade_keep_010(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Keep-200 rules: rows with status 200 are never fetched again, whatever their version."""
-    result = run_upgrade(spark, _worklist(spark, data_dir), _responses(spark, data_dir), False)
-    store_upgrade(spark, result, out_dir or run_folder(spark, "worklist_upgrade_keep_010"))
-    return result
+    return upgrade_stored(spark, data_dir, out_dir or run_folder(spark, "worklist_upgrade_keep_010"), False)
 
 
 def worklist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (action, resulting status, resulting version) of an upgrade run."""
-    result = run_upgrade(spark, _worklist(spark, data_dir), _responses(spark, data_dir), True)
+    latest = latest_response(_responses(spark, data_dir), ["full"], keys=("cid",))
+    result = W.upgrade(_worklist(spark, data_dir), latest)
     return result.groupBy("action", "status_code", "version").agg(
         F.count(F.lit(1)).alias("n_rows"))
 
@@ -340,7 +347,7 @@ def worklist_legacy_decode(spark: SparkSession, data_dir: str, out_dir: str | No
 def worklist_chunk_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the work-list in chunks of 10,000 list positions; report each chunk."""
     out_dir = out_dir or run_folder(spark, "worklist_chunk_snapshot")
-    storage.write_chunks(_worklist(spark, data_dir), f"{out_dir}/worklist", resume=True)
+    storage.write_snapshot(_worklist(spark, data_dir), f"{out_dir}/worklist")
     stored = spark.read.parquet(f"{out_dir}/worklist")
     return stored.groupBy("chunk").agg(F.count(F.lit(1)).alias("n_rows"), F.min("cid").alias("min_cid"),
                                        F.max("cid").alias("max_cid"))

@@ -20,11 +20,14 @@ _RESULTS: dict[tuple, object] = {}
 session_module._RELEASE_HOOKS.append(_RESULTS.clear)
 
 
-def input_signature(spark: SparkSession, data_dir: str, table: str) -> tuple:
+def input_files(spark: SparkSession, data_dir: str, table: str) -> tuple:
+    """Size and modification time of an input table and the files in it."""
     path = table_path(data_dir, table)
-    entries = storage.list_children(spark, path) if storage.path_exists(spark, path) else []
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), table,
-            storage.file_status(spark, path), tuple(sorted(entries)))
+    return storage.file_status(spark, path), tuple(sorted(storage.list_children(spark, path)))
+
+
+def input_signature(spark: SparkSession, data_dir: str, table: str) -> tuple:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), table, *input_files(spark, data_dir, table)
 
 
 def reuse(spark: SparkSession, data_dir: str, table: str, kind: str, build: Callable[[], object]):

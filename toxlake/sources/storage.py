@@ -3,20 +3,24 @@
 Chunked snapshots are Parquet tables partitioned by ``chunk`` (a block of
 list positions).  Chunks are written with dynamic partition overwrite, so a
 rewrite replaces exactly the chunks present in the written rows and leaves
-every other chunk alone.  Spark stages a dynamic-overwrite job and renames
-its partition folders only at job commit, so a chunk folder that exists is
-complete; a restarted job lists them and writes only the missing chunks.
+every other chunk alone.
+
+A run that changes such a table first stages its rows, then merges them in a
+few jobs over parts of the chunks.  Each finished part leaves a mark in the
+run's own folder, so a restart redoes only the parts that are missing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from toxlake.session import freeze
+from toxlake.session import discard, freeze
 
 DEFAULT_CHUNK_SIZE = 10_000
-MIN_CHUNKS_PER_JOB = 64
-MAX_JOBS_PER_WRITE = 100
+#: Jobs that merge one run into a table; a stop loses one of them at most.
+MERGE_PARTS = 4
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,77 +69,89 @@ def with_chunk(df: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
     return df.withColumn("chunk", F.floor(F.col(position_col) / F.lit(chunk_size)).cast("bigint"))
 
 
-def write_chunks(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
-                 position_col: str = "list_pos", chunks: tuple[int, int] | None = None,
-                 resume: bool = False) -> int:
-    """Write ``df`` partitioned by chunk of ``position_col``; return the number of jobs run.
+def _write_by_chunk(chunked: DataFrame, path: str) -> None:
+    (chunked.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("chunk").parquet(path))
 
-    ``chunks`` = (first, last) limits the write to that inclusive range of
-    chunk ids; chunks outside it stay untouched on disk.  Without a range and
-    without ``resume`` everything goes out in one job.  With ``resume`` the
-    chunks already committed are skipped, and the rest goes out in jobs over
-    consecutive chunk ranges (at most :data:`MAX_JOBS_PER_WRITE` jobs), so a
-    stop loses at most one job's chunks.  Range filters on the position column
-    reach the Parquet scan of the input.
-    """
-    chunked = with_chunk(df, chunk_size, position_col)
 
-    def write(part: DataFrame) -> None:
-        (part.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("chunk").parquet(path))
+def write_snapshot(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE, position_col: str = "list_pos") -> None:
+    """Write ``df`` by chunk as the whole content of ``path``; it is complete once ``_SUCCESS`` is there."""
+    (with_chunk(df, chunk_size, position_col).repartition("chunk").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("chunk").parquet(path))
 
-    def in_range(lo: int, hi: int) -> F.Column:
-        pos = F.col(position_col)
-        return (pos >= F.lit(lo * chunk_size)) & (pos < F.lit((hi + 1) * chunk_size))
 
-    if chunks is None and not resume:
-        write(chunked)
-        return 1
-    bounds = df.agg(F.min(position_col).alias("lo"), F.max(position_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return 0
-    first, last = bounds["lo"] // chunk_size, bounds["hi"] // chunk_size
+def write_chunks(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
+                 position_col: str = "list_pos", chunks: tuple[int, int] | None = None) -> None:
+    """Write ``df`` partitioned by chunk of ``position_col``, in one job.
+
+    ``chunks`` = (first, last) limits the write to that inclusive range of
+    chunk ids; chunks that get no rows stay untouched.
+    """
     if chunks is not None:
-        first, last = max(first, chunks[0]), min(last, chunks[1])
-    if first > last:
-        return 0
-    done = written_chunks(df.sparkSession, path) if resume else set()
-    step = max(MIN_CHUNKS_PER_JOB, -(-(last - first + 1) // MAX_JOBS_PER_WRITE))
-    jobs = 0
-    for lo in range(first, last + 1, step):
-        hi = min(lo + step - 1, last)
-        skip = [c for c in done if lo <= c <= hi]
-        if len(skip) == hi - lo + 1:
-            continue
-        part = chunked.filter(in_range(lo, hi))
-        if skip:
-            part = part.filter(~F.col("chunk").isin(skip))
-        write(part)
-        jobs += 1
-    return jobs
+        pos = F.col(position_col)
+        df = df.filter((pos >= chunks[0] * chunk_size) & (pos < (chunks[1] + 1) * chunk_size))
+    _write_by_chunk(with_chunk(df, chunk_size, position_col), path)
 
 
 def merge_chunks(updates: DataFrame, table: str, key: str = "cid",
                  chunk_size: int = DEFAULT_CHUNK_SIZE, position_col: str = "list_pos") -> None:
-    """Merge ``updates`` into a chunked table by ``key``.
+    """Merge ``updates`` into a chunked table by ``key``; the table need not exist.
 
-    Only the chunks that hold updated rows are rewritten: each of them gets
-    the updated rows plus its stored rows whose key was not updated.  Other
-    chunks stay untouched.  Applying the same updates twice gives the same
-    table, so a replayed batch does no harm.  A table that does not exist yet
-    is written from the updates.
+    Rewritten are the chunks that get updated rows and those that held the
+    updated keys before, so a row whose position moved leaves its old chunk.
+    Applying the same updates twice gives the same table.
     """
     spark = updates.sparkSession
     upd = with_chunk(updates, chunk_size, position_col)
     if not written_chunks(spark, table):
-        write_chunks(updates, table, chunk_size, position_col)
+        _write_by_chunk(upd, table)
         return
     stored = spark.read.parquet(table)
-    touched = upd.select("chunk").distinct()
-    kept = (stored.join(touched, "chunk", "left_semi")
-            .join(upd.select(key), key, "left_anti")
-            .select(*upd.columns))
-    # Materialised before writing: the write replaces folders this plan reads.
-    merged = freeze(upd.unionByName(kept))
-    (merged.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chunk").parquet(table))
+    keys = upd.select(key)
+    moved_from = stored.select(key, "chunk").join(keys, key, "left_semi").select("chunk")
+    touched = freeze(upd.select("chunk").union(moved_from).distinct())
+    # Stored before writing: the write replaces folders that this plan reads.
+    kept = freeze(stored.join(touched, "chunk", "left_semi").join(keys, key, "left_anti").select(*upd.columns))
+    filled = upd.select("chunk").union(kept.select("chunk")).distinct()
+    emptied = [r["chunk"] for r in touched.join(filled, "chunk", "left_anti").collect()]  # chunk numbers only
+    _write_by_chunk(upd.unionByName(kept), table)
+    for chunk in emptied:
+        kept.drop("chunk").limit(0).write.mode("overwrite").parquet(f"{table}/chunk={chunk}")
+    discard(kept)
+    discard(touched)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.range(0).write.mode("overwrite").parquet(path)
+
+
+def unfinished_run(spark: SparkSession, runs: str, inputs: str) -> str:
+    """Folder of the run over the same ``inputs`` that stopped under ``runs``, or of a new one."""
+    for name, is_folder, _ in list_children(spark, runs):
+        if is_folder and name.startswith(f"{inputs}-") and not path_exists(spark, f"{runs}/{name}/finished/_SUCCESS"):
+            return f"{runs}/{name}"
+    return f"{runs}/{inputs}-{uuid.uuid4().hex[:12]}"
+
+
+def merge_run(rows: DataFrame, table: str, run: str, key: str = "cid") -> int:
+    """Merge the staged ``rows`` of a run into ``table``; return the number of parts merged now.
+
+    A new table is written in one job, an existing one in MERGE_PARTS parts.
+    Parts that an earlier attempt of the same run finished are not repeated.
+    """
+    spark = rows.sparkSession
+    if not written_chunks(spark, table):
+        _write_by_chunk(rows, table)
+        return 1
+    merged = 0
+    for part in range(MERGE_PARTS):
+        if not path_exists(spark, f"{run}/merged/{part}/_SUCCESS"):
+            merge_chunks(rows.filter(F.pmod("chunk", F.lit(MERGE_PARTS)) == part).drop("chunk"), table, key)
+            _mark(spark, f"{run}/merged/{part}")
+            merged += 1
+    return merged
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run as done, so that the same inputs start a new one."""
+    _mark(spark, f"{run}/finished")
