@@ -1,12 +1,11 @@
-"""Jobs that rank rows or take exact percentiles, forced onto the range-partitioned
-path that large inputs take, against the same DuckDB statements."""
+"""Jobs that rank rows or take exact percentiles, with their rows spread over several
+range partitions, against the same DuckDB statements."""
 
 import os
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from toxlake.operators import ranking
 from toxlake.plans import encoding, harmonise, modelling_table
 
 JOBS = [
@@ -21,7 +20,6 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_range_partitioned_path(spark, job, sql, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 5)
+def test_several_range_partitions(spark, job, sql, many_partitions):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_matches_sql(job(spark, data_dir), sql, data_dir)

@@ -18,7 +18,16 @@ CASES = [
 def test_parse(spark, text, want):
     df = spark.createDataFrame([(text,)], "t string").select(parse_measure(F.col("t")).alias("m"))
     got = df.select("m.*").first()
-    assert tuple(got) == want
+    assert tuple(got) == (*want, None)
+
+
+@pytest.mark.parametrize("text, value, unit, value_to", [
+    ("500 mg/kg bw", 500, "mg/kg bw", None), ("5.5 g/kg/day", 5.5, "g/kg/day", None), ("1.5E3 mg/kg", 1500, "mg/kg", None),
+    ("100-200 mg/kg", 100, "mg/kg", 200), ("5 mg/m^3", 5, "mg/m^3", None), ("> 1,000 to 2,000 mg/m3/4H", 1000, "mg/m3", 2000)])
+def test_values_and_units(spark, text, value, unit, value_to):
+    df = spark.createDataFrame([(f"LD50; rat; oral; {text}",), (f"LD50 (rat) {text}",)], "t string")
+    for row in df.select(parse_measure(F.col("t")).alias("m")).select("m.*").collect():
+        assert (row["value"], row["unit"], row["value_to"]) == (value, unit, value_to)
 
 
 @pytest.mark.parametrize("text", ['see "String": "LD50" note in reference 8', "no metric 5 mg/kg", ""])

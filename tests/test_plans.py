@@ -1,7 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 from toxlake.plans import ingest, modelling_table
-from toxlake.operators import clean
+from toxlake.operators import clean, graph
 
 
 def _plan(df) -> str:
@@ -33,3 +33,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<row_id:bigint,ld50:double>" in plan
     pending = _plan(ingest.worklist_pending(spark, data_dir))
     assert "IsNull(status_code)" in pending and "EqualNullSafe(version,0.1.0)" in pending
+
+
+def test_fingerprint_plan_does_not_grow_with_the_radius(spark, data_dir):
+    atoms, bonds = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("atoms", "bonds"))
+    exchanges = [_plan(graph.circular_fingerprint(atoms, bonds, radius)).count("Exchange") for radius in (1, 4)]
+    assert exchanges[0] == exchanges[1] <= 2

@@ -5,7 +5,9 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from toxlake.operators import clean, encode
 from toxlake.plans import ingest, inventory, modelling_table
 from toxlake.sources.schemas import PROJECT_TABLES
 
@@ -63,3 +65,26 @@ def test_layers_rerun_overwrites(spark, data_dir, tmp_path):
     again = {(r["layer"], r["name"]): r["n_rows"] for r in
              inventory.layered_storage_write(spark, data_dir, root=str(tmp_path)).collect()}
     assert first == again and len(first) == 6
+
+
+def test_large_integers_are_distinct_values(spark):
+    df = spark.createDataFrame([(2**60, 1.5), (2**60 + 1, 1.5)], "id long, x double")
+    assert {r["column_name"]: r["n_distinct"] for r in clean.constant_report(df, ["id", "x"]).collect()} == {"id": 2, "x": 1}
+
+
+def test_structural_keys_have_exactly_166_characters(spark):
+    rows = [("0" * 166,), ("1" * 166 + "\n",), ("0" * 165,), (None,)]
+    flags = spark.createDataFrame(rows, "maccs string").select(F.coalesce(F.col("maccs").rlike(encode.MACCS_VALID), F.lit(False)))
+    assert [r[0] for r in flags.collect()] == [True, False, False, False]
+
+
+def test_manifest_lists_files_beside_subfolders(spark, tmp_path):
+    (tmp_path / "chunk=0").mkdir()
+    (tmp_path / "chunk=0" / "inner.parquet").write_bytes(b"12")
+    (tmp_path / "direct.parquet").write_bytes(b"123")
+    assert [tuple(r) for r in inventory.object_manifest(spark, str(tmp_path)).collect()] == [("direct", "direct.parquet", 3)]
+
+
+def test_layers_hold_only_the_reported_datasets(spark, data_dir, tmp_path):
+    rows = inventory.layered_storage_write(spark, data_dir, root=str(tmp_path)).collect()
+    assert {(r["layer"], r["name"]) for r in rows} == {(p.parent.name, p.name) for p in tmp_path.glob("*/*")}

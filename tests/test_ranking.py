@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from toxlake import session
 from toxlake.operators.ranking import fold_of_position, global_positions, grouped_percentiles
-from pyspark.sql import functions as F
 
 
 def test_positions_are_a_permutation_in_order(spark):
@@ -15,21 +16,13 @@ def test_positions_are_a_permutation_in_order(spark):
     assert got == {int(v): int(v) for v in vals}
 
 
-@pytest.fixture(params=["single_task", "distributed"])
-def limit(request, monkeypatch):
-    from toxlake.operators import ranking
-    if request.param == "distributed":
-        monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 10)
-    return request.param
-
-
-def test_small_input_positions(spark, limit):
+def test_small_input_positions(spark, many_partitions):
     df = spark.createDataFrame([(i, -i) for i in range(50)], "k bigint, v bigint")
     got = {r["k"]: r["pos"] for r in global_positions(df, ["v"], "pos").collect()}
     assert got == {i: 49 - i for i in range(50)}
 
 
-def test_grouped_percentiles_with_hot_group(spark, limit):
+def test_grouped_percentiles_with_hot_group(spark, many_partitions):
     rng = np.random.default_rng(5)
     # Made-up numbers: one group holds a third of all rows, some values are NaN or null.
     rows = [("hot", float(v)) for v in rng.normal(size=3000)]
@@ -47,6 +40,16 @@ def test_grouped_percentiles_with_hot_group(spark, limit):
             assert got[(g, p)] == pytest.approx(np.quantile(vs, p, method="linear"), rel=1e-12, abs=1e-12)
 
 
+def test_common_value_is_ordered_once(spark, many_partitions):
+    """A column of mostly zeros stores and orders one row for them."""
+    df = spark.range(100_000).select(F.when(F.col("id") % 500 == 0, F.col("id")).otherwise(0).cast("double").alias("v"), F.lit("c").alias("g"))
+    got = {r["p"]: (r["n"], r["value"]) for r in grouped_percentiles(df, ["g"], "v", [0.5, 0.999]).collect()}
+    assert got[0.5] == (100_000, 0.0)
+    values = np.where(np.arange(100_000) % 500 == 0, np.arange(100_000), 0)
+    assert got[0.999] == (100_000, pytest.approx(np.quantile(values, 0.999)))
+    assert spark.read.parquet(next(reversed(session._FROZEN))).count() == 200
+
+
 @pytest.mark.parametrize("n, k", [(0, 5), (1, 5), (4, 5), (5, 5), (23, 5), (100, 4)])
 def test_fold_sizes(spark, n, k):
     df = spark.range(n).select(F.col("id").alias("pos"))

@@ -1,5 +1,6 @@
 """Chunked snapshots and stream restarts."""
 
+import datetime
 import os
 
 import pytest
@@ -75,6 +76,21 @@ def test_monitor_restart_counts_once(spark, tmp_path):
     assert rows(got) == rows(want) == rows(again)
 
 
+def test_hours_do_not_depend_on_the_time_zone(spark, tmp_path):
+    times = [datetime.datetime(2024, 3, 31, h, m) for h, m in ((0, 5), (0, 59), (1, 0), (2, 30), (23, 59))]
+    rows = [(k, "full", 200, None, None, t) for k, t in enumerate(times)]
+    schema = "cid long, kind string, status_code int, body string, query string, fetched_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "feed"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kolkata", "Europe/Paris", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = run_hourly_monitor(spark, str(tmp_path / "feed"), str(tmp_path / zone.replace("/", "-"))).collect()
+            assert sorted((r["hour"].hour, r["hour"].minute, r["n"]) for r in got) == [(0, 0, 2), (1, 0, 1), (2, 0, 1), (23, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_merge_rewrites_only_touched_chunks(spark, tmp_path):
     df = spark.range(30_000).select(F.col("id").alias("list_pos"), F.col("id").alias("cid"),
                                     F.lit("old").alias("v"))

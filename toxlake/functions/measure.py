@@ -7,6 +7,9 @@ Four shapes occur in landed responses:
 * ``species METRIC route: [qualifier] value unit[/duration]``
 * ``METRIC Species route [qualifier] value unit[/duration]``
 
+The value may have an exponent or be a range such as ``100-200``, whose upper end
+is kept apart; a unit may have several parts, a power or the addition ``bw``.
+
 Each part is one ``regexp_extract``; the first shape that matches wins.  A
 text without a metric or without a value and unit is a reject.
 """
@@ -18,8 +21,9 @@ from pyspark.sql import Column, functions as F
 # Metric words recognised in measurement texts (case-insensitive).
 METRICS = ["LD50", "LDLo", "LC50", "TD50", "BCF"]
 _METRIC = r"(?i:ld50|ldlo|lc50|td50|bcf)"
-_VALUE = (r"(>=|<=|>|<|~|=)?\s*([0-9][0-9,]*(?:\.[0-9]+)?)\s*"
-          r"([A-Za-zµ%]+(?:/[A-Za-z][A-Za-z0-9]*)?)(?:/([0-9]+\s*[A-Za-z]+))?\s*$")
+_NUMBER = r"([0-9][0-9,]*(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_VALUE = (rf"(>=|<=|>|<|~|=)?\s*{_NUMBER}(?:\s*(?:-|–|to)\s*{_NUMBER})?\s*"
+          r"([A-Za-zµ%]+(?:/[A-Za-z][A-Za-z0-9^]*)*(?:\s+bw)?)(?:/([0-9]+\s*[A-Za-z]+))?\s*$")
 
 _ROUTE = r"[A-Za-z][A-Za-z-]*"  # a route is a word, never a qualifier sign
 
@@ -37,7 +41,7 @@ def _pick(text: Column, part: str) -> Column:
     for pattern, species_group, route_group in reversed(SHAPES):
         value_base = 1 + (1 if species_group else 0) + (1 if route_group else 0)
         groups = {"species": species_group, "route": route_group, "qualifier": value_base,
-                  "number": value_base + 1, "unit": value_base + 2, "duration": value_base + 3}
+                  "number": value_base + 1, "number_to": value_base + 2, "unit": value_base + 3, "duration": value_base + 4}
         g = groups[part]
         got = F.regexp_extract(text, pattern, g) if g else F.lit(None).cast("string")
         out = F.when(text.rlike(pattern), F.when(got != "", got)).otherwise(out)
@@ -45,7 +49,7 @@ def _pick(text: Column, part: str) -> Column:
 
 
 def parse_measure(text: Column) -> Column:
-    """Struct of metric, species, route, qualifier, value, unit, duration (null parts when absent)."""
+    """Struct of metric, species, route, qualifier, value, unit, duration and the upper end of a range (null parts when absent)."""
     metric = F.upper(F.regexp_extract(text, rf"({_METRIC})", 1))
     number = _pick(text, "number")
     return F.struct(
@@ -56,6 +60,7 @@ def parse_measure(text: Column) -> Column:
         F.regexp_replace(number, ",", "").try_cast("double").alias("value"),
         _pick(text, "unit").alias("unit"),
         _pick(text, "duration").alias("duration"),
+        F.regexp_replace(_pick(text, "number_to"), ",", "").try_cast("double").alias("value_to"),
     )
 
 

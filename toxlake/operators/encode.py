@@ -23,7 +23,7 @@ BROADCAST_ROW_LIMIT = 200_000
 WIDE_CATEGORY_LIMIT = 2_000
 MACCS_BITS = 166
 MORGAN_BITS = 1024
-MACCS_VALID = rf"^[01]{{{MACCS_BITS}}}$"
+MACCS_VALID = rf"^[01]{{{MACCS_BITS}}}\z"  # \z, as $ would also match before a final line break
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: list[str], salt_from: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from toxlake.functions.hashing import md5_u32
 from toxlake.operators.encode import join_small
+from toxlake.session import discard, freeze
 
 HYDROGEN_MASS = 1.008
 FINGERPRINT_BITS = 1024
@@ -92,29 +93,27 @@ def circular_fingerprint(atoms: DataFrame, bonds: DataFrame, radius: int = FINGE
     hashes the previous label with the sorted ``order:label`` texts of its
     neighbours.  Every label of every round, modulo ``n_bits``, is a set bit.
     """
-    edges = clean_edges(atoms, bonds)
+    edges = freeze(clean_edges(atoms, bonds))
     degree = edges.groupBy("mol_id", "atom_id").agg(F.count(F.lit(1)).alias("degree"))
     base = atoms.select("mol_id", "atom_id", "element", "h_count").join(degree, ["mol_id", "atom_id"], "left")
     label = md5_u32(F.concat_ws("|", F.col("element"),
                                 F.coalesce(F.col("h_count"), F.lit(-1)).cast("string"),
                                 F.coalesce(F.col("degree"), F.lit(0)).cast("string")))
-    ids = base.select("mol_id", "atom_id", label.alias("id"))
-    rounds = [ids.select("mol_id", "id")]
+    # Each atom keeps its labels of all rounds; storing them after each round keeps the plan from doubling.
+    atoms_now = freeze(base.select("mol_id", "atom_id", F.array(label).alias("labels")))
+    last = lambda: F.element_at("labels", -1).cast("string")
     for _ in range(radius):
-        msgs = (edges.join(ids.select("mol_id", F.col("atom_id").alias("nbr_id"), F.col("id").alias("nbr")),
-                           ["mol_id", "nbr_id"])
-                .select("mol_id", "atom_id", F.concat(F.col("bond_order").cast("string"), F.lit(":"),
-                                                      F.col("nbr").cast("string")).alias("t"))
-                .groupBy("mol_id", "atom_id")
-                .agg(F.array_join(F.array_sort(F.collect_list("t")), ",").alias("env")))
-        ids = (ids.join(msgs, ["mol_id", "atom_id"], "left")
-               .select("mol_id", "atom_id",
-                       md5_u32(F.concat(F.col("id").cast("string"), F.lit("|"),
-                                        F.coalesce(F.col("env"), F.lit("")))).alias("id")))
-        rounds.append(ids.select("mol_id", "id"))
-    all_ids = rounds[0]
-    for r in rounds[1:]:
-        all_ids = all_ids.unionByName(r)
-    bits = all_ids.select("mol_id", F.pmod(F.col("id"), F.lit(n_bits)).cast("int").alias("bit")) \
+        around = (edges.join(atoms_now.select("mol_id", F.col("atom_id").alias("nbr_id"), last().alias("nbr")), ["mol_id", "nbr_id"])
+                  .select("mol_id", "atom_id", F.concat(F.col("bond_order").cast("string"), F.lit(":"), "nbr").alias("t"))
+                  .groupBy("mol_id", "atom_id")
+                  .agg(F.array_join(F.array_sort(F.collect_list("t")), ",").alias("env")))
+        new = md5_u32(F.concat(last(), F.lit("|"), F.coalesce(F.col("env"), F.lit(""))))
+        before = atoms_now
+        atoms_now = freeze(before.join(around, ["mol_id", "atom_id"], "left")
+                           .select("mol_id", "atom_id", F.concat("labels", F.array(new)).alias("labels")))
+        discard(before)
+    discard(edges)
+    bits = atoms_now.select("mol_id", F.explode("labels").alias("id")) \
+        .select("mol_id", F.pmod(F.col("id"), F.lit(n_bits)).cast("int").alias("bit")) \
         .groupBy("mol_id").agg(F.array_sort(F.collect_set("bit")).alias("bits"))
     return bits.select("mol_id", "bits", F.size("bits").alias("n_bits"))

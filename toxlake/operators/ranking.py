@@ -1,10 +1,11 @@
 """Global row positions and exact percentiles without a single-task window.
 
 ``row_number() OVER (ORDER BY x)`` without a partition moves every row into
-one task.  :func:`global_positions` instead range-partitions the rows on the
-order key, numbers rows inside each sorted partition, and adds the number of
-rows in all earlier partitions (a table with one row per partition).  Exact
-percentiles, contiguous folds and hold-out ranks all build on it.
+one task.  Here rows are range-partitioned on the order key, numbered inside
+each sorted partition, and shifted by the number of rows in all earlier
+partitions (a table with one row per partition).  Contiguous folds and
+hold-out ranks build on that.  Percentiles count equal values first, so a value
+that most rows share is one row per task.
 """
 
 from __future__ import annotations
@@ -16,11 +17,6 @@ from toxlake.session import freeze
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Largest number of rows (or values of one group) ranked inside a single task.
-# Above it the range-partitioned path runs; below it one task sorts at most
-# this many rows, a bound checked by counting first.
-SINGLE_TASK_LIMIT = 1_000_000
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -30,21 +26,14 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos",
                      num_partitions: int | None = None) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in ascending ``order_cols``.
 
-    The order key must be unique for the positions to be reproducible.  Rows
-    are range partitioned (balanced by sampling, so a hot value range is split
-    across tasks), sorted within partitions, numbered, and the numbered table
-    is checkpointed once so that partition assignment cannot change between
-    the count and the join that follow.
+    The order key must be unique for the positions to be reproducible.  The
+    numbered table is stored once, so that partition assignment cannot change
+    between the count and the join that follow.  Without ``num_partitions``
+    adaptive execution sizes the partitions.
     """
-    spark = df.sparkSession
     order = _cols(order_cols)
-    if num_partitions is None and df.count() <= SINGLE_TASK_LIMIT:
-        # Checked size: a single sorted task is cheaper than range partitioning.
-        return df.withColumn(pos_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n_parts, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    dealt = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    numbered = dealt.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
     numbered = freeze(numbered)
     numbered = (numbered
                 .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
@@ -69,45 +58,38 @@ def grouped_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     For each group with n present values (null and NaN left out), percentile
     p is the value at position p·(n−1) of the ascending values, interpolated
     between the two neighbouring positions.  Returns one row per (group, p):
-    ``group_cols..., p, n, value``.  Values are ranked with
-    :func:`global_positions`, so a group of any size is split across tasks.
+    ``group_cols..., p, n, value``.  Only the counts of different values are
+    ordered, over many tasks, so neither a large group nor a common value
+    gathers in one of them.
     """
-    vals = (df.select(*group_cols, nan_to_null(F.col(value_col)).alias("_v"))
-            .filter(F.col("_v").isNotNull()))
-    largest = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= SINGLE_TASK_LIMIT:
-        # Checked size: every group fits one task, so Spark's exact percentile
-        # (linear interpolation at p·(n−1)) aggregates each group directly.
-        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-        agg = vals.groupBy(*group_cols).agg(
-            F.percentile("_v", [float(p) for p in probs]).alias("_q"), F.count(F.lit(1)).alias("n"))
-        return agg.select(*group_cols, "n", F.posexplode("_q").alias("_i", "value")) \
-            .select(*group_cols, F.get(probs_arr, F.col("_i")).alias("p"), "n", "value")
-    pos = global_positions(vals, [*group_cols, "_v"], "_pos", num_partitions=int(
-        df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    stats = pos.groupBy(*group_cols).agg(F.min("_pos").alias("_start"),
-                                         F.count(F.lit(1)).alias("n"))
-    idx = F.col("p") * (F.col("n") - 1)
-    wanted = (stats
-              .select(*group_cols, "_start", "n",
-                      F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-              .withColumn("_lo", F.floor(idx).cast("bigint"))
-              .withColumn("_hi", F.ceil(idx).cast("bigint"))
-              .withColumn("_frac", idx - F.col("_lo"))
-              .select(*group_cols, "n", "p", "_frac",
-                      F.explode(F.array(
-                          F.struct(F.lit("lo").alias("side"), (F.col("_start") + F.col("_lo")).alias("_pos")),
-                          F.struct(F.lit("hi").alias("side"), (F.col("_start") + F.col("_hi")).alias("_pos")),
-                      )).alias("_w"))
-              .select(*group_cols, "n", "p", "_frac", "_w.side", "_w._pos"))
-    picked = wanted.join(pos.select("_pos", "_v"), "_pos")
-    grouped = picked.groupBy(*[F.col(c) for c in group_cols], "n", "p").agg(
-        F.first("_frac").alias("_frac"),
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi_v"))
-    return grouped.select(*group_cols, "p", "n",
-                          (F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v")))
-                          .alias("value"))
+    counts = (df.select(*group_cols, nan_to_null(F.col(value_col)).alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    order = [*group_cols, "_v"]
+    counts = freeze(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    # A group's values lie in consecutive partitions; one row per group and partition tells where each part begins.
+    parts = counts.groupBy(*group_cols, "_part").agg(F.sum("_n").alias("_size"))
+    group = Window.partitionBy(*group_cols)
+    parts = parts.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], F.col("_part").alias("_p"),
+                         F.coalesce(F.sum("_size").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                         F.sum("_size").over(group).alias("n"))
+    inside = F.sum("_n").over(Window.partitionBy("_part", *group_cols).orderBy("_v"))
+    same = F.col("_part") == F.col("_p")
+    for i, c in enumerate(group_cols):
+        same &= F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    placed = counts.withColumn("_upto", inside).join(parts, same).select(
+        *group_cols, "_v", "n", (F.col("_before") + F.col("_upto")).alias("_end"), (F.col("_before") + F.col("_upto") - F.col("_n")).alias("_start"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= position) & (position < F.col("_end")), F.col("_v")))
+
+    found = []
+    for p in map(float, probs):
+        exact = F.lit(p) * (F.col("n") - 1)
+        found.append(F.struct(F.lit(p).alias("p"), at(F.floor(exact)).alias("low"), at(F.ceil(exact)).alias("high")))
+    values = placed.groupBy(*group_cols, "n").agg(F.array(*found).alias("_found")).select(*group_cols, "n", F.explode("_found").alias("_f"))
+    exact = F.col("_f.p") * (F.col("n") - 1)
+    return values.select(*group_cols, F.col("_f.p").alias("p"), "n",
+                         (F.col("_f.low") + (exact - F.floor(exact)) * (F.col("_f.high") - F.col("_f.low"))).alias("value"))
 
 
 def percentiles_row(df: DataFrame, value_col: str, probs: list[float]) -> DataFrame:

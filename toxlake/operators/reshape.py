@@ -42,24 +42,24 @@ def melt(df: DataFrame, id_cols: list[str], value_cols: list[str],
 
 
 def melt_typed(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long form of mixed columns: ``column_name, num, txt, present``.
+    """Long form of mixed columns: ``column_name, whole, num, txt, present``.
 
-    Numbers land in ``num`` (double), text in ``txt``; ``present`` is false for
-    null and NaN.  Grouping on (column_name, num, txt) compares numbers by
-    value and text exactly.
+    Integers land in ``whole`` (bigint), other numbers in ``num`` (double), text
+    in ``txt``; ``present`` is false for null and NaN.  Grouping on the three
+    compares numbers by value, large integers included, and text exactly.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [c for c in columns if isinstance(types[c], NUMERIC_TYPES)]
-    text = [c for c in columns if c not in numeric]
+    kinds = {"whole": "bigint", "num": "double", "txt": "string"}
+    groups = {kind: [] for kind in kinds}
+    for c in columns:
+        groups["whole" if isinstance(types[c], INTEGER_TYPES) else "num" if isinstance(types[c], NUMERIC_TYPES) else "txt"].append(c)
     parts = []
-    if numeric:
-        num = melt(df, [], numeric, value_col="num", cast="double")
-        parts.append(num.select("column_name", "num", F.lit(None).cast("string").alias("txt"),
-                                (F.col("num").isNotNull() & ~F.isnan("num")).alias("present")))
-    if text:
-        txt = melt(df, [], text, value_col="txt", cast="string")
-        parts.append(txt.select("column_name", F.lit(None).cast("double").alias("num"), "txt",
-                                F.col("txt").isNotNull().alias("present")))
+    for kind, members in groups.items():
+        if members:
+            present = F.col(kind).isNotNull() & ~F.isnan(kind) if kind == "num" else F.col(kind).isNotNull()
+            parts.append(melt(df, [], members, value_col=kind, cast=kinds[kind]).select(
+                "column_name", *[F.col(k) if k == kind else F.lit(None).cast(t).alias(k) for k, t in kinds.items()],
+                present.alias("present")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -67,7 +67,7 @@ def melt_typed(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Counts per (column_name, value): ``column_name, num, txt, present, cnt``."""
+    """Counts per (column_name, value): ``column_name, whole, num, txt, present, cnt``."""
     return (melt_typed(df, columns)
-            .groupBy("column_name", "num", "txt", "present")
+            .groupBy("column_name", "whole", "num", "txt", "present")
             .agg(F.count(F.lit(1)).alias("cnt")))

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from toxlake.plans import harmonise, modelling_table
 from toxlake.session import run_folder
+from toxlake.sources import storage
 from toxlake.sources.schemas import PROJECT_TABLES
 from toxlake.sources.tables import read_table
 
@@ -40,22 +40,14 @@ def schema_profile(spark: SparkSession, data_dir: str,
 def object_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parquet files directly under a folder or bucket prefix, with their sizes.
 
-    Only file metadata is read.  A prefix that does not exist gives no rows
-    and a warning.
+    Only the listing is read.  A prefix that does not exist gives no rows and a
+    warning.
     """
-    try:
-        files = (spark.read.format("binaryFile")
-                 .option("pathGlobFilter", "*.parquet")
-                 .option("recursiveFileLookup", "false")
-                 .load(data_dir.rstrip("/"))
-                 .select("path", "length"))
-        files.schema  # resolves the listing
-    except AnalysisException as err:
-        log.warning("object manifest: prefix %s is missing (%s)", data_dir, err.getCondition())
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    return files.select(F.regexp_replace(name, r"\.parquet$", "").alias("table"), name.alias("name"),
-                        F.col("length").cast("bigint").alias("size_bytes"))
+    if not storage.path_exists(spark, data_dir):
+        log.warning("object manifest: prefix %s is missing", data_dir)
+    files = [(name.removesuffix(".parquet"), name, length) for name, is_folder, length in storage.list_children(spark, data_dir)
+             if not is_folder and name.endswith(".parquet")]
+    return spark.createDataFrame(files, MANIFEST_SCHEMA)
 
 
 LAYERS = ("raw", "interim", "processed")
@@ -70,26 +62,17 @@ def layered_storage_write(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = (root or run_folder(spark, "layered_storage")).rstrip("/")
     a, b = harmonise.exports(spark, data_dir)
-    prepared, _ = modelling_table.prepared_variant2(spark, data_dir)
     datasets = [
         ("raw", "tox_export_a", a),
         ("raw", "tox_export_b", b),
         ("interim", "union_sources", harmonise.union_all(spark, data_dir, tag="export")),
         ("interim", "unit_filtered", harmonise.unit_filtered(spark, data_dir)),
+        ("processed", "source_harmonise", harmonise.source_harmonise(spark, data_dir)),
+        ("processed", "modelling_prep_variant2", modelling_table.prepared_variant2(spark, data_dir)[0]),
     ]
+    counts = None
     for layer, name, df in datasets:
         df.write.mode("overwrite").parquet(f"{root}/{layer}/{name}")
-    harmonise.source_harmonise(spark, data_dir, out_dir=f"{root}/interim/_source_harmonise_stages")
-    processed = [
-        ("processed", "source_harmonise",
-         spark.read.parquet(f"{root}/interim/_source_harmonise_stages/resolved")),
-        ("processed", "modelling_prep_variant2", prepared),
-    ]
-    for layer, name, df in processed:
-        df.write.mode("overwrite").parquet(f"{root}/{layer}/{name}")
-    written = [(layer, name) for layer, name, _ in datasets + processed]
-    counts = None
-    for layer, name in written:
         one = (spark.read.parquet(f"{root}/{layer}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
                .select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), "n_rows"))
         counts = one if counts is None else counts.unionByName(one)
