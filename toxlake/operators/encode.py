@@ -3,9 +3,9 @@ min-max and standard scaling fitted on training rows, fingerprint bits and
 the assembled feature vector.
 
 Category lists and scaling parameters are fitted with aggregates and are
-bounded by the number of categories or features, never by rows.  A side
-table is broadcast only after its size has been counted against a limit; a
-larger one is joined on a salted key instead.
+bounded by the number of categories or features, never by rows.  Joins with
+them are left to adaptive execution, which broadcasts a side it measured as
+small and splits skewed keys otherwise.
 """
 
 from __future__ import annotations
@@ -19,30 +19,11 @@ from pyspark.sql.functions import pandas_udf
 from toxlake.functions.nulls import nan_to_null
 from toxlake.operators.reshape import melt
 
-BROADCAST_ROW_LIMIT = 200_000
-WIDE_CATEGORY_LIMIT = 2_000
 MACCS_BITS = 166
 MORGAN_BITS = 1024
 MACCS_VALID = rf"^[01]{{{MACCS_BITS}}}\z"  # \z, as $ would also match before a final line break
 
 
-def join_small(big: DataFrame, small: DataFrame, keys: list[str], salt_from: str,
-               how: str = "inner") -> DataFrame:
-    """Join a side table that is usually small.
-
-    When ``small`` has at most :data:`BROADCAST_ROW_LIMIT` rows it is
-    broadcast.  Otherwise both sides get a salt so that a join key shared by
-    many rows of ``big`` (here: a column name) is spread over many tasks.
-    """
-    n_small = small.count()
-    if n_small <= BROADCAST_ROW_LIMIT:
-        return big.join(F.broadcast(small), keys, how)
-    salts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    big_s = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
-    small_s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return big_s.join(small_s, [*keys, "_salt"], how).drop("_salt")
-
-
 def categories_of(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct non-null values per column: ``column_name, category``."""
     return (melt(df, [], columns, value_col="category", cast="string")
@@ -62,7 +43,7 @@ def long_indicators(df: DataFrame, id_cols: list[str], columns: list[str],
     A null or unseen value gives 0 for every category of its column.
     """
     values = melt(df, id_cols, columns, value_col="value", cast="string")
-    joined = join_small(values, categories, ["column_name"], id_cols[0])
+    joined = values.join(categories, "column_name")
     return joined.select(
         *id_cols,
         F.concat(F.col("column_name"), F.lit("_"), F.col("category")).alias("feature"),
@@ -78,9 +59,7 @@ def indicator_columns(df: DataFrame, columns: list[str],
     maps ``indicator`` to ``column_name`` and ``category``.
     """
     cats = categories if categories is not None else categories_of(df, columns)
-    rows = cats.orderBy("column_name", "category").limit(WIDE_CATEGORY_LIMIT + 1).collect()
-    if len(rows) > WIDE_CATEGORY_LIMIT:
-        raise ValueError(f"more than {WIDE_CATEGORY_LIMIT} categories: use long_indicators")
+    rows = cats.orderBy("column_name", "category").collect()  # one column each
     names, extra, seen = [], [], {}
     for r in rows:
         code = seen.get(r["column_name"], 0)
@@ -103,6 +82,21 @@ def fit_ranges(df: DataFrame, features: list[str]) -> DataFrame:
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
 
 
+def indicator_array(column: str, categories: list[str]) -> Column:
+    """1.0 for the category that a row has and 0.0 for the others, in their order."""
+    text = F.col(column).cast("string")
+    return F.transform(F.array(*map(F.lit, categories)).cast("array<string>"), lambda c: F.when(text == c, 1.0).otherwise(0.0))
+
+
+def minmax_array(columns: list[str], ranges: dict[str, tuple[float | None, float | None]]) -> Column:
+    """The min-max scaled values of ``columns`` in one array, scaled in one loop against an array of ranges."""
+    kind = "array<struct<lo:double,hi:double>>"
+    fitted = F.array(*[F.struct(*[F.lit(v).cast("double").alias(n) for n, v in zip(("lo", "hi"), ranges.get(c, (None, None)), strict=True)])
+                       for c in columns]).cast(kind)
+    values = F.array(*[F.col(c).cast("double") for c in columns]).cast("array<double>")
+    return F.zip_with(values, fitted, lambda x, r: minmax_expr(x, r["lo"], r["hi"]))
+
+
 def minmax_expr(x: Column, lo: Column, hi: Column) -> Column:
     """(x − min)/(max − min); 0 for a constant feature; null when x or the fit is missing."""
     x = nan_to_null(x)
@@ -121,7 +115,7 @@ def long_scaled(df: DataFrame, id_cols: list[str], features: list[str], params:
                 method: str = "minmax", out_col: str = "scaled") -> DataFrame:
     """Scale every (row, feature) with fitted ``params`` (one row per feature)."""
     long = melt(df, id_cols, features, name_col="feature", value_col="x", cast="double")
-    joined = join_small(long, params, ["feature"], id_cols[0], "left")
+    joined = long.join(params, "feature", "left")
     if method == "minmax":
         value = minmax_expr(F.col("x"), F.col("min"), F.col("max"))
     else:

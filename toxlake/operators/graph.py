@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from toxlake.functions.hashing import md5_u32
-from toxlake.operators.encode import join_small
 from toxlake.session import discard, freeze
 
 HYDROGEN_MASS = 1.008
@@ -22,7 +21,7 @@ FINGERPRINT_RADIUS = 2
 def molecular_weight(atoms: DataFrame, elements: DataFrame) -> DataFrame:
     """Sum of element masses plus 1.008 per implicit hydrogen; null when an element is unknown."""
     masses = elements.select("element", "mass", F.lit(True).alias("_known"))
-    joined = join_small(atoms, masses, ["element"], "mol_id", "left")
+    joined = atoms.join(masses, "element", "left")
     unknown = F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0))
     weight = F.sum(F.col("mass") + F.lit(HYDROGEN_MASS) * F.coalesce(F.col("h_count"), F.lit(0)))
     per_mol = joined.groupBy("mol_id").agg(unknown.alias("_unknown"), weight.alias("_w"),
@@ -40,7 +39,7 @@ def undirected(bonds: DataFrame) -> DataFrame:
 def validate(atoms: DataFrame, bonds: DataFrame, elements: DataFrame) -> DataFrame:
     """Per molecule: atom and bond counts and the defects that make a graph unusable."""
     known = elements.select("element", F.lit(True).alias("_known"))
-    atom_stats = (join_small(atoms, known, ["element"], "mol_id", "left")
+    atom_stats = (atoms.join(known, "element", "left")
                   .groupBy("mol_id").agg(
                       F.count(F.lit(1)).alias("n_atoms"),
                       F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0)).alias("n_unknown_elements")))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from toxlake.functions.nulls import nan_to_null, not_in_keep_null, trim_space
 from toxlake.operators.columns import union_to_schema
-from toxlake.operators.encode import join_small
 
 # Columns kept from an export for the unified source table.
 MEASUREMENT_COLUMNS = ["dtxsid", "casrn", "name", "toxval_type", "qualifier", "toxval_numeric",
@@ -85,7 +84,7 @@ def to_base_units(df: DataFrame, factors: DataFrame) -> DataFrame:
     keyed = df.withColumn("_unit_key", unit_key())
     f = factors.select(F.col("unit").alias("_unit_key"), F.col("base_unit").alias("_base"),
                        F.col("factor").alias("_factor"), F.lit(True).alias("_known"))
-    joined = join_small(keyed, f, ["_unit_key"], "dtxsid", "left")
+    joined = keyed.join(f, "_unit_key", "left")
     return joined.withColumn("base_unit", F.col("_base")).withColumn(
         "base_value", nan_to_null("toxval_numeric") * F.col("_factor"))
 
@@ -95,7 +94,7 @@ def unmatched_units(df: DataFrame, factors: DataFrame) -> DataFrame:
     keyed = df.select(unit_key().alias("unit_key")).filter(F.col("unit_key").isNotNull())
     counts = keyed.groupBy("unit_key").agg(F.count(F.lit(1)).alias("n_rows"))
     f = factors.select(F.col("unit").alias("unit_key"), "factor", F.lit(True).alias("_known"))
-    joined = counts.join(F.broadcast(f) if factors.count() <= 100_000 else f, "unit_key", "left")
+    joined = counts.join(f, "unit_key", "left")
     reason = F.when(F.col("_known").isNull(), "unknown").when(F.col("factor").isNull(), "no_factor")
     return joined.select("unit_key", reason.alias("reason"), F.col("n_rows").cast("bigint")) \
         .filter(F.col("reason").isNotNull())

@@ -7,13 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from toxlake.functions.nulls import trim_space
+from toxlake.functions.nulls import nan_to_null, trim_space
 from toxlake.operators import harmonise as H
 from toxlake.operators.columns import union_to_schema
 from toxlake.operators.profile import text_profile
 from toxlake.operators.ranking import grouped_percentiles
 from toxlake.plans.sqltext import lit, q
-from toxlake.session import run_folder
+from toxlake.session import freeze, run_folder
 from toxlake.sources.tables import read_table
 
 def _molecular_weight_sql() -> str:
@@ -173,7 +173,7 @@ def source_harmonise(spark: SparkSession, data_dir: str, out_dir: str | None = N
     filtered.write.mode("overwrite").parquet(f"{out_dir}/unit_filtered")
     filtered = spark.read.parquet(f"{out_dir}/unit_filtered")
     dictionary = H.structure_dictionary(read_table(spark, data_dir, "identifiers"))
-    resolved = H.resolve_structures(filtered, dictionary)
+    resolved = freeze(H.resolve_structures(filtered, dictionary))
     failed = F.col("smiles").isin(H.DROPPED_SENTINELS)
     resolved.filter(failed).write.mode("overwrite").parquet(f"{out_dir}/unresolved")
     H.unified_rows(resolved.filter(~failed)).write.mode("overwrite").parquet(f"{out_dir}/resolved")
@@ -242,6 +242,7 @@ def metrics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lower(trim_space("species_common")).alias("exp_animal"),
                     F.lower(trim_space("exposure_route")).alias("route"),
                     "toxval_numeric").filter(F.col("exp_animal").isNotNull() & F.col("route").isNotNull())
+    norm = freeze(norm)
     keys = ["dtxsid", "exp_animal", "route"]
     all_keys = norm.select(*keys).distinct()
     medians = grouped_percentiles(norm.filter(F.col("metric").isin(WIDE_METRICS)),
@@ -370,3 +371,58 @@ g AS (SELECT mol_id, valid FROM ({_graph_validate_sql()}))
 SELECT s.smiles, s.n_rows::BIGINT AS n_rows, l.mol_id, w.mol_wt, g.valid AS valid_graph
 FROM s LEFT JOIN l USING (smiles) LEFT JOIN w ON w.mol_id = l.mol_id LEFT JOIN g ON g.mol_id = l.mol_id
 """
+
+
+TARGET_UNIT = "mg/kg"
+
+
+def unit_converted_modelling_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The modelling target in mg/kg for every record, and where it comes from; writes the modelling table with it.
+
+    A stored LD50 in another unit gives way to the median of the unified source
+    values for the same structure, animal and route; without one it is converted
+    by its unit's factor.
+    """
+    factors = read_table(spark, data_dir, "unit_factors")
+    values = H.to_base_units(resolved_rows(spark, data_dir).filter(~F.col("smiles").isin(H.DROPPED_SENTINELS)), factors)
+    normal = lambda c: F.lower(trim_space(c))
+    keys = ["smiles", "_animal", "_route"]
+    values = values.filter((F.upper(trim_space("toxval_type")) == "LD50") & (F.col("base_unit") == TARGET_UNIT) & F.col("base_value").isNotNull()) \
+        .select("smiles", normal("species_common").alias("_animal"), normal("exposure_route").alias("_route"), "base_value").dropna()
+    medians = grouped_percentiles(values, keys, "base_value", [0.5]).select(*keys, F.col("value").alias("source_ld50"), F.col("n").alias("n_source"))
+
+    records = read_table(spark, data_dir, "tox_features")
+    unit = trim_space("ld50_unit")
+    to_target = factors.filter(F.col("base_unit") == TARGET_UNIT).select(F.col("unit").alias("_unit"), F.col("factor").alias("_factor"))
+    joined = (records.withColumns({"_animal": normal("exp_animal"), "_route": normal("route"), "_unit": unit})
+              .join(medians, keys, "left").join(to_target, "_unit", "left"))
+    agrees = F.col("_unit").isNull() | (F.col("_unit") == TARGET_UNIT)
+    stored = nan_to_null("ld50")
+    target = F.when(agrees, stored).otherwise(F.coalesce("source_ld50", stored * F.col("_factor")))
+    origin = (F.when(F.col("target_ld50").isNull(), "none").when(agrees, "stored")
+              .when(F.col("source_ld50").isNotNull(), "source").otherwise("converted"))
+    result = joined.withColumn("target_ld50", target).withColumns({
+        "origin": origin, "n_source": F.coalesce("n_source", F.lit(0)).cast("bigint")}).drop("_animal", "_route", "_unit", "_factor")
+    out_dir = out_dir or run_folder(spark, "unit_converted_modelling_target")
+    result.write.mode("overwrite").parquet(f"{out_dir}/modelling_table")
+    return spark.read.parquet(f"{out_dir}/modelling_table").select(
+        "row_id", "ld50", "ld50_unit", "source_ld50", "n_source", "target_ld50", "origin")
+
+
+UNIT_CONVERTED_MODELLING_TARGET_SQL = f"""
+WITH s AS (SELECT smiles, lower({_TRIM_SQL.format(c='species_common')}) AS animal, lower({_TRIM_SQL.format(c='exposure_route')}) AS route,
+                  toxval_numeric * f.factor AS v
+           FROM ({_RESOLVED_SQL}) r JOIN unit_factors f ON {_TRIM_SQL.format(c='r.toxval_units')} = f.unit
+           WHERE smiles NOT IN ('SMILES not found', 'PUGREST.ServerBusy') AND upper({_TRIM_SQL.format(c='toxval_type')}) = 'LD50'
+             AND f.base_unit = 'mg/kg' AND NOT isnan(toxval_numeric) AND f.factor IS NOT NULL),
+m AS (SELECT smiles, animal, route, quantile_cont(v, 0.5) AS source_ld50, count(v) AS n FROM s WHERE v IS NOT NULL GROUP BY ALL),
+t AS (SELECT x.*, {_TRIM_SQL.format(c='ld50_unit')} AS u, CASE WHEN isnan(ld50) THEN NULL ELSE ld50 END AS v FROM tox_features x),
+j AS (SELECT t.row_id, t.ld50, t.ld50_unit, m.source_ld50, coalesce(m.n, 0)::BIGINT AS n_source, t.u IS NULL OR t.u = 'mg/kg' AS agrees, t.v,
+             t.v * f.factor AS converted
+      FROM t LEFT JOIN m ON t.smiles = m.smiles AND lower({_TRIM_SQL.format(c='t.exp_animal')}) = m.animal AND lower({_TRIM_SQL.format(c='t.route')}) = m.route
+      LEFT JOIN (SELECT * FROM unit_factors WHERE base_unit = 'mg/kg') f ON t.u = f.unit),
+k AS (SELECT *, CASE WHEN agrees THEN v ELSE coalesce(source_ld50, converted) END AS target_ld50 FROM j)
+SELECT row_id, ld50, ld50_unit, source_ld50, n_source, target_ld50,
+       CASE WHEN target_ld50 IS NULL THEN 'none' WHEN agrees THEN 'stored' WHEN source_ld50 IS NOT NULL THEN 'source' ELSE 'converted' END AS origin
+FROM k
+"""

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from toxlake.operators import encode, graph, linear, split
-from toxlake.operators.encode import maccs_valid, minmax_expr
+from toxlake.operators.encode import maccs_valid
 from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2, prepared_variant2
 from toxlake.plans.reuse import reuse
 from toxlake.session import freeze, run_folder
@@ -54,9 +54,7 @@ def _fit_encoders(fit_rows: DataFrame, cat_cols: list[str], num_cols: list[str])
     cats = []
     if cat_cols:
         kept = encode.drop_first_category(encode.categories_of(fit_rows, cat_cols))
-        rows = kept.limit(encode.WIDE_CATEGORY_LIMIT + 1).collect()
-        if len(rows) > encode.WIDE_CATEGORY_LIMIT:
-            raise ValueError("too many categories for a dense design")
+        rows = kept.collect()  # one feature each
         order = {c: i for i, c in enumerate(cat_cols)}
         cats = sorted(((r["column_name"], r["category"]) for r in rows),
                       key=lambda t: (order[t[0]], t[1].encode("utf-8")))
@@ -71,12 +69,10 @@ def build_design(rows: DataFrame, fit_rows: DataFrame, cat_cols: list[str], num_
                  keep: list[str]) -> Design:
     """Features: one-hot (first category dropped) then min-max scaled numbers, fitted on ``fit_rows``."""
     cats, ranges = _fit_encoders(fit_rows, cat_cols, num_cols)
-    exprs = [F.when(F.col(c).cast("string") == F.lit(v), 1.0).otherwise(0.0) for c, v in cats]
-    for n in num_cols:
-        lo, hi = ranges.get(n, (None, None))
-        exprs.append(minmax_expr(F.col(n).cast("double"), F.lit(lo).cast("double"), F.lit(hi).cast("double")))
+    parts = [encode.indicator_array(c, [v for column, v in cats if column == c]) for c in cat_cols]
+    parts.append(encode.minmax_array(num_cols, ranges))
     names = [f"{c}_{v}" for c, v in cats] + list(num_cols)
-    df = freeze(rows.select(*keep, F.array(*exprs).alias("x")))
+    df = freeze(rows.select(*keep, F.concat(*parts).alias("x")))
     return Design(df, names, cats, ranges)
 
 
