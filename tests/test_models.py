@@ -1,6 +1,7 @@
 """Model jobs: identities that hold whatever the data."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,37 @@ def test_end_to_end_stores_model_and_report(spark, data_dir, tmp_path):
     model = spark.read.parquet(str(tmp_path / "model"))
     names = spark.read.parquet(str(tmp_path / "feature_names")).count()
     assert model.count() == names + 1
+
+
+def test_log_scale_report_matches_numpy(spark, data_dir):
+    """The scaled and the unscaled model against a solver on the rows themselves."""
+    report = {(r["model"], r["split"]): r for r in models.log_scale_holdout_report(spark, data_dir).collect()}
+    assert set(report) == {(m, s) for m in ("unscaled", "scaled", "selected") for s in ("train", "test")}
+    design = models.design_v1(spark, data_dir)
+    splits = models.split.holdout_split(design.df, "row_id", models.SPLIT_SEED, 0.25).select("row_id", "split")
+    rows = design.df.join(splits, "row_id").select("row_id", "x", "y", "split").toPandas().set_index("row_id")
+    raw = models.prepare_variant1(models.features(spark, data_dir)).select("row_id", *models.CATEGORY_COLUMNS, *models.DESCRIPTOR_COLUMNS)
+    raw = raw.toPandas().set_index("row_id").loc[rows.index]
+    raw = pd.get_dummies(raw, columns=models.CATEGORY_COLUMNS).to_numpy(float)
+    y, train = rows["y"].to_numpy(), (rows["split"] == "train").to_numpy()
+    for name, x in (("scaled", np.array(rows["x"].tolist())), ("unscaled", raw)):
+        x = x - x[train].mean(axis=0)
+        pred = y[train].mean() + x @ np.linalg.lstsq(x[train], y[train] - y[train].mean(), rcond=None)[0]
+        for split, part in (("train", train), ("test", ~train)):
+            r2 = 1 - np.sum((y - pred)[part] ** 2) / np.sum((y[part] - y[part].mean()) ** 2)
+            mape = np.mean(np.abs((y - pred)[part]) / np.maximum(np.abs(y[part]), np.finfo(float).eps))
+            got = report[name, split]
+            assert (got["n"], got["r2"], got["mape"]) == (part.sum(), pytest.approx(r2, rel=1e-5), pytest.approx(mape, rel=1e-5))
+
+
+def test_elastic_net_is_optimal(spark, data_dir, tmp_path):
+    rows = models.elastic_net_holdout(spark, data_dir, out_dir=str(tmp_path)).collect()
+    assert {r["split"] for r in rows} == {"train", "test"} and len({r["alpha"] for r in rows}) == 1
+    alpha, design = rows[0]["alpha"], models.design_d(spark, data_dir)
+    stored = {r["feature"]: r["coef"] for r in spark.read.parquet(str(tmp_path / "model")).collect()}
+    w = np.array([stored[n] for n in design.names])
+    train = design.df.filter(F.col("split") == "train").select("x", "y").collect()
+    x, y = np.array([r["x"] for r in train]), np.array([r["y"] for r in train])
+    slope = x.T @ (y - stored[models.INTERCEPT] - x @ w) / len(y) - 0.5 * alpha * w
+    assert np.all(np.abs(slope) <= 0.5 * alpha + 1e-6)
+    assert np.allclose(slope[w != 0], 0.5 * alpha * np.sign(w[w != 0]), atol=1e-6)

@@ -14,7 +14,7 @@ with the weights as literals.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -273,6 +273,28 @@ def lasso_path(stats: Stats, alphas: list[float]) -> dict[float, tuple[np.ndarra
     return out
 
 
+def elastic_net_path(stats: Stats, alphas: list[float], l1_share: float = 0.5) -> dict[float, tuple[np.ndarray, float]]:
+    """Minimise (1/(2n))·Σ(y − b − x·w)² + alpha·(share·Σ|w| + (1 − share)/2·Σw²) for several penalties.
+
+    The squared part is added to the Gram matrix, which leaves a lasso problem.
+    """
+    out, start = {}, None
+    for alpha in sorted(alphas, reverse=True):
+        damped = replace(stats, sxx=stats.sxx + alpha * (1 - l1_share) * max(stats.n, 0) * np.eye(stats.d))
+        out[alpha] = lasso(damped, alpha * l1_share, start=start)
+        start = out[alpha][0]
+    return out
+
+
+def ols_any_scale(stats: Stats) -> tuple[np.ndarray, float]:
+    """Least squares for features of very different sizes, solved on features of equal spread."""
+    spread = np.sqrt(np.maximum(np.diag(stats.centered()[0]), 0))
+    spread[spread == 0] = 1.0
+    w, b = ols(replace(stats, sx=stats.sx / spread, sxx=stats.sxx / np.outer(spread, spread), sxy=stats.sxy / spread,
+                       shift=stats.shift / spread))
+    return w / spread, b
+
+
 def principal_components(stats: Stats) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues (descending) and eigenvectors of the sample covariance."""
     cxx, _, _ = stats.centered()

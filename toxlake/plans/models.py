@@ -287,12 +287,12 @@ def truncated_svd(spark: SparkSession, data_dir: str, n_components: int = SVD_CO
     return spark.createDataFrame(out, "component int, sigma double, share double")
 
 
-def _lasso_cv(design: Design, alphas: list[float], k: int = 4):
+def _lasso_cv(design: Design, alphas: list[float], k: int = 4, path=linear.lasso_path):
     """Mean negative MAE over k contiguous folds of the train rows for each alpha."""
     rows = _with_folds(_train(design), k, None)
     per_fold = linear.design_stats(rows, design.d, group_col="fold", groups=list(range(k)))
     total = linear.total(per_fold)
-    paths = [linear.lasso_path(total - per_fold[f], [a for a in alphas if a > 0]) for f in range(k)]
+    paths = [path(total - per_fold[f], [a for a in alphas if a > 0]) for f in range(k)]
     preds = []
     for a_i, alpha in enumerate(alphas):
         ws, bs = [], []
@@ -327,6 +327,20 @@ def lasso_grid_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.createDataFrame(rows, "alpha double, mean_neg_mae double, best boolean, n_nonzero int")
 
 
+def elastic_net_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Elastic net (equal shares of both penalties) tuned like the lasso, refitted and scored on both splits; model and fold scores stored."""
+    design = design_d(spark, data_dir)
+    means, best, total = _lasso_cv(design, LASSO_ALPHAS, path=linear.elastic_net_path)
+    alpha = LASSO_ALPHAS[best]
+    w, b = linear.elastic_net_path(total, [alpha])[alpha]
+    out_dir = out_dir or run_folder(spark, "elastic_net_holdout")
+    _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+    spark.createDataFrame([(a, _num(m)) for a, m in zip(LASSO_ALPHAS, means, strict=True)], "alpha double, mean_neg_mae double") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
+    scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
+    return _exp_report(scored, ["split"]).select("split", F.lit(alpha).alias("alpha"), F.col("n").cast("bigint"), "r2", "mape", "mae")
+
+
 def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
     """Ridge weights (sum of squares plus alpha·Σw²) of ln(LD50) on the train design."""
     design = design_d(spark, data_dir)
@@ -440,6 +454,37 @@ def _weight_filter_scores(spark: SparkSession, data_dir: str, k: int = 5):
     return scores, len(keep), design, coefs
 
 
+def log_scale_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """r² and MAPE on ln(LD50) of three least-squares models on the rows of preparation variant 1.
+
+    ``unscaled`` takes the descriptors as stored and an indicator for every
+    category, ``scaled`` the design of the coefficient study, ``selected`` its
+    features with a small mean weight.
+    """
+    scaled, coefs = fold_coefficients(spark, data_dir)
+    keep = np.nonzero(np.abs(coefs.mean(axis=0)) < WEIGHT_LIMIT)[0]
+    prepared = freeze(prepare_variant1(features(spark, data_dir)).select("row_id", "y", *CATEGORY_COLUMNS, *DESCRIPTOR_COLUMNS))
+    groups = {c: [] for c in CATEGORY_COLUMNS}
+    for r in encode.categories_of(prepared, CATEGORY_COLUMNS).orderBy("column_name", "category").collect():  # one feature each
+        groups[r["column_name"]].append(r["category"])
+    raw = F.concat(*[encode.indicator_array(c, found) for c, found in groups.items()], F.array(*[F.col(c).cast("double") for c in DESCRIPTOR_COLUMNS]))
+    splits = freeze(split.holdout_split(prepared, "row_id", SPLIT_SEED, 0.25).select("row_id", "split"))
+    designs = {
+        "unscaled": (prepared.select("row_id", "y", raw.alias("x")), sum(map(len, groups.values())) + len(DESCRIPTOR_COLUMNS)),
+        "scaled": (scaled.df.select("row_id", "y", "x"), scaled.d),
+        "selected": (scaled.df.select("row_id", "y", F.array(*[F.get("x", int(j)) for j in keep]).cast("array<double>").alias("x")), len(keep)),
+    }
+    scored = None
+    for name, (rows, d) in designs.items():
+        rows = rows.join(splits, "row_id")
+        w, b = linear.ols_any_scale(linear.design_stats(rows.filter(F.col("split") == "train"), d)[0])
+        part = rows.select(F.lit(name).alias("model"), "split", F.col("y").alias("a"), linear.dot_expr(F.col("x"), w, b).alias("p"))
+        scored = part if scored is None else scored.unionByName(part)
+    means = scored.groupBy("model", "split").agg(F.avg("a").alias("_mean"))
+    return (scored.join(means, ["model", "split"]).groupBy("model", "split")
+            .agg(*linear.score_exprs(F.col("a"), F.col("p"), F.col("_mean"))).select("model", "split", F.col("n").cast("bigint"), "r2", "mape"))
+
+
 def weight_filter_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on features with |mean weight| < 10, scored by five contiguous folds (log-scale MAPE)."""
     scores, n_features, _, _ = _weight_filter_scores(spark, data_dir)
