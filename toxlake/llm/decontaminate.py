@@ -15,9 +15,8 @@ from toxlake.session import discard, freeze
 #: Windows broadcast at once (about 200 bytes each).
 BROADCAST_WINDOWS = 400_000
 
-#: What separates words, in lower-cased and in original text; other characters, all beyond U+007F included, form words.
+#: What separates words in lower-cased text, and words in original text; all characters beyond U+007F belong to words.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_GAP_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
