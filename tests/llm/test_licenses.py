@@ -19,3 +19,15 @@ def test_no_templates_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
     assert license_matches(docs, {}).count() == 0
     assert license_matches(docs.where("false")).count() == 0
+
+
+def found_in(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(map(tuple, license_matches(docs).collect()), key=lambda row: (row[0], row[3]))
+
+
+def test_look_alikes_are_told_apart(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0 header", "LGPL-3.0 header", "AGPL-3.0 header", "GPL-3.0", "AGPL-3.0",
+             "MPL-2.0", "CC-BY-4.0", "CC-BY-NC-4.0 notice"]
+    found = found_in(spark, *[TEMPLATES[name] for name in names])
+    assert [(row[1], row[2]) for row in found] == [(name, 1.0) for name in names]

@@ -1,17 +1,22 @@
 """Finding license texts and notices in documents.
 
-Templates are indexed by winnowed fingerprints: of every few consecutive word
-n-grams the one with the smallest hash.  A document that shares a run of
-:data:`GRAM` + :data:`WINDOW` - 1 words with a template shares a fingerprint, so
-the index names all candidates.  Each is then aligned with its template word by
-word, in a band around the diagonal on which they met, which tolerates edits and
-gives the covered share of the template and the place in the document.
+Templates are whole license texts, standard headers and one-line notices.  Short
+ones are indexed by every pair of neighbouring words, long ones by winnowed
+fingerprints: of every few consecutive word n-grams the one with the smallest
+hash.  Each candidate is aligned with its template word by word, in a band around
+the diagonal on which they met, which tolerates edits and gives the covered share
+of the template and the place in the document.  Of overlapping matches the one
+that explains most words with fewest missing is reported, which tells look-alikes
+such as GPL and AGPL apart.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +26,40 @@ from toxlake.llm.words import hashed_words, mix
 
 GRAM = 3
 WINDOW = 3
-#: Words that an alignment may be off the diagonal; also how far apart diagonals of one occurrence lie.
+#: Templates of up to this many words are found by any two neighbouring words.
+SHORT = 60
+#: Words that an alignment may be off the diagonal at least; a fifth of the template if that is more.
 BAND = 12
 
-#: Short notices and the start of common license texts.
+_GNU = ("{} is free software: you can redistribute it and/or modify it under the terms of the {{{{GNU {} Public License}}}} as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Notices, standard headers and whole texts.  A phrase in double braces must occur as it stands.
 TEMPLATES = {
-    "MIT notice": "Released under the MIT License.",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-               "option) any later version.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-           "following conditions are met",
+    **{f"{name} notice": f"Released under the {{{{{words}}}}} License." for name, words in {
+        "MIT": "MIT", "ISC": "ISC", "BSD": "BSD", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause"}.items()},
+    "Apache-2.0 notice": "Licensed under the {{Apache}} License, Version {{2.0}}.",
+    "MPL-2.0 notice": "This Source Code Form is subject to the terms of the {{Mozilla}} Public License, v. {{2.0}}.",
+    **{f"{name}-{version}.0 notice": f"This work is licensed under the {{{{GNU {words}Public License}}}}, version {{{{{version}}}}}."
+       for name, words, version in (("GPL", "General ", 2), ("GPL", "General ", 3), ("LGPL", "Lesser General ", 3),
+                                    ("AGPL", "Affero General ", 3))},
+    **{f"{name} header": _GNU.format("This program", words, version) for name, words, version in (
+        ("GPL-2.0", "General", "{{2}}"), ("GPL-3.0", "General", "{{3}}"), ("LGPL-2.1", "Lesser General", "{{2.1}}"),
+        ("LGPL-3.0", "Lesser General", "{{3}}"), ("AGPL-3.0", "Affero General", "{{3}}"))},
+    **{f"CC-{kind}-4.0 notice": f"Licensed under {{{{CC {kind} 4.0}}}}." for kind in _CC},
+    **{f"CC-{kind}-4.0 title": f"Creative Commons {{{{{words} 4.0 International}}}} Public License" for kind, words in _CC.items()},
+    **{file.name.removesuffix(".txt"): file.read_text("utf-8")
+       for file in sorted((files("toxlake.llm") / "license_texts").iterdir(), key=lambda file: file.name)},
 }
 
 
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """A hash for each two neighbouring words."""
+    return mix(mix(words[:-1]) ^ words[1:])
+
+
 def fingerprints(words: np.ndarray) -> np.ndarray:
     """For each window of word n-grams its smallest hash; empty with fewer than GRAM + WINDOW - 1 words."""
     n = len(words) - GRAM + 1
@@ -55,78 +74,121 @@ def fingerprints(words: np.ndarray) -> np.ndarray:
     return least
 
 
-def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int]:
-    """``(matched words, start, end)`` of the best alignment within BAND words of ``text[k + diagonal] = template[k]``."""
-    width = 2 * BAND + 1
+def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> np.ndarray:
+    """Pairs ``(k, at)`` of equal words in the best alignment within ``band`` words of ``text[k + diagonal] = template[k]``."""
+    width = 2 * band + 1
     score = np.zeros((len(template) + 1, width + 1), np.int32)
     equal = np.zeros((len(template), width), bool)
     for k, word in enumerate(template):
-        at = np.arange(k + diagonal - BAND, k + diagonal + BAND + 1)
-        inside = (at >= 0) & (at < len(text))
-        equal[k, inside] = text[at[inside]] == word
+        first = k + diagonal - band
+        low, high = max(first, 0), min(first + width, len(text))
+        if low < high:
+            equal[k, low - first:high - first] = text[low:high] == word
         # Either the words match, or the template's word or the text's word is skipped.
         score[k + 1, :width] = np.maximum.accumulate(np.maximum(score[k, :width] + equal[k], score[k, 1:]))
         score[k + 1, width] = 0
     k, b = len(template), int(np.argmax(score[len(template), :width]))
-    best, start, end = int(score[k, b]), 0, 0
+    pairs = []
     while k and score[k, b]:
-        if b and score[k, b] == score[k, b - 1]:
-            b -= 1
+        if equal[k - 1, b] and score[k, b] == score[k - 1, b] + 1:
+            k -= 1
+            pairs.append((k, k + diagonal + b - band))
         elif score[k, b] == score[k - 1, b + 1]:
             k, b = k - 1, b + 1
         else:
-            start = k - 1 + diagonal + b - BAND
-            end = end or start + 1
-            k -= 1
-    return best, start, end
+            b -= 1
+    return np.array(pairs[::-1], np.int64).reshape(-1, 2)
+
+
+def without_loose_ends(pairs: np.ndarray, least: float) -> np.ndarray:
+    """Leave out first and last words that stand further off than they are many, while ``least`` pairs remain."""
+    for _ in range(2):
+        gaps = np.abs(np.diff(pairs[:, 1])) - 1
+        loose = [i for i in range(1, len(pairs)) if gaps[i - 1] > i and len(pairs) - i >= least]
+        pairs = pairs[max(loose, default=0):][::-1]
+    return pairs
 
 
 class TemplateIndex:
-    """Inverted index from fingerprints to templates and their places."""
+    """Inverted indexes from word pairs and fingerprints to templates and their places."""
+
+    #: How texts are looked up, and the words that one mark covers.
+    KINDS = ((word_pairs, 2), (fingerprints, GRAM + WINDOW - 1))
 
     def __init__(self, templates: dict[str, str]):
-        self.names, texts = list(templates), pa.array(list(templates.values()), pa.string())
-        self.words = [w for _, counts, hashes in hashed_words(texts, "alphanumeric")
-                      for w in np.split(hashes, np.cumsum(counts)[:-1])]
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        split = lambda texts: [w for _, counts, hashes in hashed_words(pa.array(texts, pa.string()), "alphanumeric")
+                               for w in np.split(hashes, np.cumsum(counts)[:-1])]
+        self.names, self.words, self.phrases = list(templates), [], []
+        for text in templates.values():
+            parts = split(re.split(r"\{\{|\}\}", text))
+            ends = np.cumsum([len(part) for part in parts])
+            self.words.append(np.concatenate(parts))
+            self.phrases.append([(int(end) - len(part), int(end)) for part, end in zip(parts[1::2], ends[1::2], strict=True)])
+        self.places: list[dict[int, list[tuple[int, int]]]] = [defaultdict(list) for _ in self.KINDS]
         for t, words in enumerate(self.words):
-            for at, mark in enumerate(fingerprints(words).tolist()):
-                self.places[mark].append((t, at))
-        self.marks = np.array(sorted(self.places), np.uint64)
-
-    def candidates(self, marks: np.ndarray) -> np.ndarray:
-        """Positions of ``marks`` that the index holds."""
-        if not len(self.marks):
-            return np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
-        return np.flatnonzero(self.marks[at] == marks)
-
-    def matches(self, words: np.ndarray, marks: np.ndarray, hits: np.ndarray, least: float) -> Iterator[tuple[str, float, int, int]]:
-        """``(name, coverage, start, end)`` of the templates found where ``marks[hits]`` are known."""
-        diagonals = defaultdict(set)
-        for at in hits.tolist():
-            for t, place in self.places[int(marks[at])]:
-                diagonals[t].add(at - place)
-        for t, found in sorted(diagonals.items()):
-            seen: set[tuple[int, int]] = set()
-            last = None
-            for diagonal in sorted(found):
-                if last is not None and diagonal - last <= BAND // 2:
-                    continue
-                last = diagonal
-                matched, start, end = align(self.words[t], words, diagonal)
-                if matched >= least * len(self.words[t]) and (start, end) not in seen:
-                    seen.add((start, end))
-                    yield self.names[t], matched / len(self.words[t]), start, end
+            kind = int(len(words) > SHORT)
+            for at, mark in enumerate(self.KINDS[kind][0](words).tolist()):
+                self.places[kind][mark].append((t, at))
+        self.marks = [np.array(sorted(places), np.uint64) for places in self.places]
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """``(kind, words covered, positions, marks)`` of the marks in ``words`` that the index holds."""
+        for kind, (marks_of, covered) in enumerate(self.KINDS):
+            marks, known = marks_of(words), self.marks[kind]
+            if len(known) and len(marks):
+                hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, marks), len(known) - 1)] == marks)
+                yield kind, covered, hits, marks[hits]
+
+    def occurrences(self, t: int, words: np.ndarray, hits: list[tuple[int, int]], least: float) -> list[tuple[int, int, int]]:
+        """``(start, end, matched words)`` of template ``t``, none overlapping, near ``hits`` of text and template positions."""
+        template, found, failed = self.words[t], [], set()
+        need, band = least * len(template), max(BAND, len(template) // 5)
+        if np.isin(template, words).sum() < need or not all(np.isin(template[a:b], words).all() for a, b in self.phrases[t]):
+            return found
+        for at, place in sorted(hits):
+            while True:
+                # Search only between the occurrences already found, so that none is returned again.
+                i = bisect(found, (at, len(words), 0))
+                low, high = found[i - 1][1] if i else 0, found[i][0] if i < len(found) else len(words)
+                diagonal = at - place
+                tried = (low, high, diagonal // (band // 2))
+                if at < low or tried in failed:
+                    break
+                near = words[max(low, diagonal - band):max(0, min(high, diagonal + len(template) + band))]
+                pairs = np.zeros((0, 2), np.int64)
+                if np.isin(template, near).sum() >= need:
+                    pairs = without_loose_ends(align(template, words[low:high], diagonal - low, band), need)
+                places = dict(pairs.tolist())
+                if not len(pairs) or len(pairs) < need or not all(
+                        all(places.get(k, -1) - k == places.get(a, -1) - a and k in places for k in range(a, b)) for a, b in self.phrases[t]):
+                    failed.add(tried)
+                    break
+                insort(found, (low + int(pairs[0, 1]), low + int(pairs[-1, 1]) + 1, len(pairs)))
+        return found
+
+    def matches(self, words: np.ndarray, hits: list[tuple[int, int, int]], least: float) -> list[tuple[str, float, int, int]]:
+        """``(name, coverage, start, end)`` of the templates found near ``hits`` of kind, position and mark."""
+        places = defaultdict(list)
+        for kind, at, mark in hits:
+            for t, place in self.places[kind][mark]:
+                places[t].append((at, place))
+        ranked = sorted((len(self.words[t]) - 2 * matched, t, start, end, matched) for t, near in places.items()
+                        for start, end, matched in self.occurrences(t, words, near, least))
+        best: list[tuple[int, int, int, int]] = []
+        for _, t, start, end, matched in ranked:
+            i = bisect(best, (start,))
+            if (not i or best[i - 1][1] <= start) and (i == len(best) or best[i][0] >= end):
+                best.insert(i, (start, end, t, matched))
+        return [(self.names[t], matched / len(self.words[t]), start, end) for start, end, t, matched in best]
 
 
 def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """``(doc_id, license, coverage, start_word, end_word)``: one row per occurrence of a template.
+    """``(doc_id, license, coverage, start_word, end_word)``: one row per occurrence of a license.
 
     Words are runs of letters and digits, whatever their case; ``end_word`` is
     exclusive.  Occurrences that cover less than ``least`` of the template are
-    left out.  Null and empty texts, and templates shorter than a run that the
-    index can name, match nothing; repeated rows are reported each.
+    left out, and of overlapping ones all but the best.  Null and empty texts, and
+    templates of a single word, match nothing; repeated rows are reported each.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -135,14 +197,14 @@ def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, leas
         for batch in batches:
             rows, found = [], []
             for first, counts, hashes in hashed_words(batch.column("text"), "alphanumeric"):
-                marks, ends = fingerprints(hashes), np.cumsum(counts)
-                hits = index.value.candidates(marks)
-                owners = np.searchsorted(ends, hits, "right")
-                for row in np.unique(owners).tolist():
-                    start, end = int(ends[row] - counts[row]), int(ends[row])
-                    own = hits[owners == row]
-                    own = own[own + GRAM + WINDOW - 1 <= end] - start  # no run that goes on into the next text
-                    for match in index.value.matches(hashes[start:end], marks[start:end], own, least):
+                ends, near = np.cumsum(counts), defaultdict(list)
+                for kind, covered, hits, marks in index.value.candidates(hashes):
+                    owners = np.searchsorted(ends, hits, "right")
+                    within = hits + covered <= ends[owners]  # no run that goes on into the next text
+                    for row, at, mark in zip(owners[within].tolist(), hits[within].tolist(), marks[within].tolist(), strict=True):
+                        near[row].append((kind, at - int(ends[row] - counts[row]), mark))
+                for row, hits in sorted(near.items()):
+                    for match in index.value.matches(hashes[int(ends[row] - counts[row]):int(ends[row])], hits, least):
                         rows.append(first + row)
                         found.append(match)
             names, coverage, starts, stops = zip(*found, strict=True) if found else ((), (), (), ())
