@@ -31,3 +31,8 @@ def test_look_alikes_are_told_apart(spark):
              "MPL-2.0", "CC-BY-4.0", "CC-BY-NC-4.0 notice"]
     found = found_in(spark, *[TEMPLATES[name] for name in names])
     assert [(row[1], row[2]) for row in found] == [(name, 1.0) for name in names]
+
+
+def test_short_notices_with_a_changed_word(spark):
+    found = found_in(spark, "Distributed under the MIT License", "Released under the MIT Licence", "Released under the Sample License")
+    assert [row[:3] for row in found] == [(0, "MIT notice", 0.8), (1, "MIT notice", 0.8)]
