@@ -36,3 +36,8 @@ def test_look_alikes_are_told_apart(spark):
 def test_short_notices_with_a_changed_word(spark):
     found = found_in(spark, "Distributed under the MIT License", "Released under the MIT Licence", "Released under the Sample License")
     assert [row[:3] for row in found] == [(0, "MIT notice", 0.8), (1, "MIT notice", 0.8)]
+
+
+def test_notices_on_consecutive_lines(spark):
+    found = found_in(spark, "Released under the MIT License.\n" * 3)
+    assert [row[1:] for row in found] == [("MIT notice", 1.0, at, at + 5) for at in (0, 5, 10)]
