@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from toxlake.llm import (decontaminate, language, licenses, packing, quality_model, quality_rules, similar, toxicity, url_rules,
-                         warc)
+from toxlake.llm import (decontaminate, language, licenses, packing, phrases, quality_model, quality_rules, secret_scan, similar,
+                         toxicity, url_rules, warc)
 from toxlake.llm.labelled import held_out
 from toxlake.session import freeze, run_folder
 from toxlake.sources.tables import table_path
@@ -112,3 +112,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document; those in plain sight also as a digest."""
+    found = secret_scan.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["layers"] == "")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed("secrets").alias("spans"), "n_unread")
