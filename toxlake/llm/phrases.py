@@ -8,35 +8,58 @@ counts of all shorter phrases, and the text is cut into n-grams once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from toxlake.llm.text import lower_ascii
 from toxlake.session import discard, freeze
 
 #: What ends a piece of text; no phrase goes beyond it.
-_STOPS = r"[.,;:!?\x0A-\x0D]+"
-_GAPS = r"[\x20\x09]+"
-#: Stands for a stop between words, and so never is a word.
+_STOPS = r"[.,;:!?\n\x0b\x0c\r]+"
+#: Stands for a stop and pads windows; no word contains it.
 _STOP = "."
+#: Bytes of text cut into windows at a time; a longer text is a block of its own.
+BLOCK = 1 << 24
 #: Parts into which the candidates of a language are dealt before its best are chosen.
 _DEALS = 256
 
 _EXACT = "decimal(38,0)"
 
 
-def _windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang, w0, w1, ...``: each word and those that follow it in its piece, padded with empty text."""
-    words = F.split(F.regexp_replace(lower_ascii(F.col("text")), _STOPS, f" {_STOP} "), _GAPS)
-    leads = F.transform("words", lambda w, i: F.struct(w.alias("w0"), *[F.get("words", i + k).alias(f"w{k}") for k in range(1, longest)]))
-    windows = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), words.alias("words"))
-               .select("lang", F.explode_outer(leads).alias("w")).select("lang", "w.*").where(~F.col("w0").isin("", _STOP)))
-    open_ = F.lit(True)
-    for k in range(1, longest):
-        open_ = open_ & ~F.coalesce(F.col(f"w{k}"), F.lit("")).isin("", _STOP)
-        windows = windows.withColumn(f"p{k}", F.when(open_, F.col(f"w{k}")).otherwise(""))
-    return windows.select("lang", "w0", *[F.col(f"p{k}").alias(f"w{k}") for k in range(1, longest)])
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """``lang`` and ``text`` of consecutive rows with at most BLOCK bytes of text, or of one row."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        end = max(int(np.searchsorted(upto, (upto[at - 1] if at else 0) + BLOCK, "right")), at + 1)
+        yield batch["lang"][at:end], batch["text"][at:end]
+        at = end
+
+
+def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
+    """``lang, phrase, f``: how often each word stands before the next ones of its piece, padded to ``longest`` words."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    marked = pc.replace_substring_regex(pc.ascii_lower(texts), _STOPS, f" {_STOP} ")
+    # Every text ends with a stop, so that no window reaches into the next one.
+    stop, gap = (pa.scalar(x, pa.large_string()) for x in (_STOP, " "))
+    tokens = pc.split_pattern(pc.binary_join_element_wise(pc.replace_substring(marked, "\t", " "), stop, gap), " ")
+    words, rows = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
+    filled = pc.not_equal(words, "")
+    words, rows = words.filter(filled), rows.filter(filled)
+    inside = pc.not_equal(words, _STOP).to_numpy(zero_copy_only=False)
+    starts, leads, open_ = pa.array(np.flatnonzero(inside)), [], inside
+    for k in range(longest):
+        # The last token is a stop, so what lies beyond the end is never open.
+        ahead = np.minimum(np.arange(len(words)) + k, len(words) - 1)
+        open_ = open_ & inside[ahead]
+        leads.append(pc.if_else(pa.array(open_).take(starts), words.take(pa.array(ahead)).take(starts), stop))
+    table = pa.table({"lang": pc.fill_null(langs, "und").take(rows.take(starts)), "phrase": pc.binary_join_element_wise(*leads, gap)})
+    counted = table.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).rename_columns(["lang", "phrase", "f"])
+    return counted.sort_by([("lang", "ascending"), ("phrase", "ascending")])  # neighbours with equal starts shuffle in less space
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -44,13 +67,24 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The empty phrase stands for the language and counts all its words.
     """
-    columns = [f"w{k}" for k in range(longest)]
-    top = _windows(docs, longest).groupBy("lang", *columns).agg(F.count("*").alias("f"))
-    shorter = top.rollup("lang", *columns[:-1]).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
-    counted = top.unionByName(shorter.withColumn(columns[-1], F.lit(None).cast("string")))
-    # A padded window is no phrase of its own: its words are counted with the shorter prefix.
-    return (counted.select("lang", F.array_compact(F.array(*columns)).alias("words"), "f")
-            .where(~F.array_contains("words", "") & ((F.col("f") >= least) | (F.size("words") == 0))))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                for part in _windows(*block, longest).to_batches(max_chunksize=100_000):
+                    yield pa.RecordBatch.from_arrays([part["lang"].cast(pa.string()), part["phrase"].cast(pa.string()), part["f"]],
+                                                     ["lang", "phrase", "f"])
+
+    windows = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long")
+    top = windows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    words = F.split("phrase", " ")
+    # One condition with the count in it stays above the aggregate, which both branches then share.
+    whole = top.where(F.when(F.col("f") >= least, ~F.contains("phrase", F.lit(f" {_STOP}"))).otherwise(False)).select("lang", words.alias("words"), "f")
+    columns = [f"w{k}" for k in range(longest - 1)]
+    shorter = (top.select("lang", "f", *[F.get(words, k).alias(c) for k, c in enumerate(columns)])
+               .rollup("lang", *columns).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
+               .select("lang", F.array_compact(F.array(*columns)).alias("words"), "f"))
+    # A padded prefix is no phrase of its own: its words are counted with a shorter one.
+    return whole.unionByName(shorter.where(~F.array_contains("words", _STOP) & ((F.col("f") >= least) | (F.size("words") == 0))))
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:
