@@ -23,7 +23,7 @@ _STOPS = r"[.,;:!?\n\x0b\x0c\r]+"
 #: Stands for a stop and pads windows; no word contains it.
 _STOP = "."
 #: Bytes of text cut into windows at a time; a longer text is a block of its own.
-BLOCK = 1 << 24
+BLOCK = 1 << 22
 #: Parts into which the candidates of a language are dealt before its best are chosen.
 _DEALS = 256
 
