@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from toxlake.llm import phrases
@@ -63,5 +64,20 @@ def test_scores_are_exact_for_large_counts(spark):
     assert row["score"] == 1_000_000 * a * a // (left * right)
 
 
+def test_blocks_add_up(monkeypatch):
+    """Windows counted in many blocks are those counted at once."""
+    langs, found = zip(*texts(6, 400))
+    batch = pa.RecordBatch.from_arrays([pa.array(langs), pa.array([None, *found[1:]])], ["lang", "text"])
+    totals = []
+    for size in (1 << 22, 900, 1):
+        monkeypatch.setattr(phrases, "BLOCK", size)
+        counts = Counter()
+        for block in phrases._blocks(batch):
+            for row in phrases._windows(*block, 3).to_pylist():
+                counts[row["lang"], row["phrase"]] += row["f"]
+        totals.append(counts)
+    assert totals[0] == totals[1] == totals[2] and sum(totals[0].values()) > 1000
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []

@@ -2,8 +2,8 @@
 
 Only the longest windows are counted: every word together with the words that
 follow it, padded at the end of a piece of text.  A shorter phrase occurs as often
-as the windows that start with it, so ROLLUP over the window's columns gives the
-counts of all shorter phrases, and the text is cut into n-grams once.
+as the windows that start with it, so sums over the leading columns, by ROLLUP for
+all but the longest lead, count the shorter phrases, and the text is cut into n-grams once.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ _STOPS = r"[.,;:!?\n\x0b\x0c\r]+"
 _STOP = "."
 #: Bytes of text cut into windows at a time; a longer text is a block of its own.
 BLOCK = 1 << 22
-#: Parts into which the candidates of a language are dealt before its best are chosen.
+#: Leads (windows without their last word) whose windows are spread over several tasks.
+COMMON_LEADS = 256
+#: Parts into which such a lead, and the candidates of a language before its best are chosen, are dealt.
 _DEALS = 256
 
 _EXACT = "decimal(38,0)"
@@ -42,8 +44,9 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
 
 def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     """``lang, phrase, f``: how often each word stands before the next ones of its piece, padded to ``longest`` words."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    marked = pc.replace_substring_regex(pc.ascii_lower(texts), _STOPS, f" {_STOP} ")
+    # Lower-cased before the cast: the other way round, Arrow mixes up the texts of a slice.
+    lowered = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
+    marked = pc.replace_substring_regex(lowered, _STOPS, f" {_STOP} ")
     # Every text ends with a stop, so that no window reaches into the next one.
     stop, gap = (pa.scalar(x, pa.large_string()) for x in (_STOP, " "))
     tokens = pc.split_pattern(pc.binary_join_element_wise(pc.replace_substring(marked, "\t", " "), stop, gap), " ")
@@ -62,11 +65,8 @@ def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     return counted.sort_by([("lang", "ascending"), ("phrase", "ascending")])  # neighbours with equal starts shuffle in less space
 
 
-def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """``lang, words, f`` of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
-
-    The empty phrase stands for the language and counts all its words.
-    """
+def _windows_of(docs: DataFrame, longest: int) -> DataFrame:
+    """``lang, lead, last, f``: windows counted per block of text, their last word apart."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):
@@ -74,17 +74,44 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part["lang"].cast(pa.string()), part["phrase"].cast(pa.string()), part["f"]],
                                                      ["lang", "phrase", "f"])
 
-    windows = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long")
-    top = windows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    words = F.split("phrase", " ")
-    # One condition with the count in it stays above the aggregate, which both branches then share.
-    whole = top.where(F.when(F.col("f") >= least, ~F.contains("phrase", F.lit(f" {_STOP}"))).otherwise(False)).select("lang", words.alias("words"), "f")
-    columns = [f"w{k}" for k in range(longest - 1)]
-    shorter = (top.select("lang", "f", *[F.get(words, k).alias(c) for k, c in enumerate(columns)])
+    return docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long").select(
+        "lang", F.substring_index("phrase", " ", longest - 1).alias("lead"), F.substring_index("phrase", " ", -1).alias("last"), "f")
+
+
+def _common_leads(docs: DataFrame, longest: int) -> list[str]:
+    """The most common leads in about a hundredth of the texts; they only decide how windows are dealt to tasks."""
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0)
+    counted = _windows_of(some, longest).groupBy("lang", "lead").agg(F.sum("f").alias("f"))
+    return [f"{r['lang']} {r['lead']}" for r in counted.orderBy(F.desc("f"), "lang", "lead").limit(COMMON_LEADS).collect()]
+
+
+def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang, words, f`` of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
+
+    The empty phrase stands for the language and counts all its words.  Windows
+    with one lead meet in one task, which then has the lead's count as well; the
+    most common leads are spread over many tasks by their last word.
+    """
+    spread = F.concat_ws(" ", "lang", "lead").isin(_common_leads(docs, longest))
+    deal = F.when(spread, F.pmod(F.xxhash64("last"), F.lit(_DEALS)) + 1).otherwise(0).cast("int")
+    dealt = _windows_of(docs, longest).withColumn("deal", deal).repartition("lang", "lead", "deal")
+    top = dealt.groupBy("lang", "lead", "deal", "last").agg(F.sum("f").alias("f"))
+    leads = top.groupBy("lang", "lead", "deal").agg(F.sum("f").alias("f"))
+    # With the count in it, a condition stays above the aggregates, and all branches share one exchange.
+    where = lambda counts, condition: counts.where(F.when(F.col("f") > 0, condition).otherwise(False))
+    spread_leads = where(leads, F.col("deal") > 0).groupBy("lang", "lead").agg(F.sum("f").alias("f"))
+    columns = [f"w{k}" for k in range(longest - 2)]
+    shorter = (leads.select("lang", "f", *[F.get(F.split("lead", " "), k).alias(c) for k, c in enumerate(columns)])
                .rollup("lang", *columns).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
-               .select("lang", F.array_compact(F.array(*columns)).alias("words"), "f"))
-    # A padded prefix is no phrase of its own: its words are counted with a shorter one.
-    return whole.unionByName(shorter.where(~F.array_contains("words", _STOP) & ((F.col("f") >= least) | (F.size("words") == 0))))
+               .select("lang", F.concat_ws(" ", *columns).alias("phrase"), "f"))
+    frequent = F.col("f") >= least
+    found = (where(top, frequent).select("lang", F.concat_ws(" ", "lead", "last").alias("phrase"), "f")
+             .unionByName(where(leads, frequent & (F.col("deal") == 0)).select("lang", F.col("lead").alias("phrase"), "f"))
+             .unionByName(spread_leads.where(frequent).select("lang", F.col("lead").alias("phrase"), "f"))
+             .unionByName(shorter.where(frequent | (F.col("phrase") == ""))))
+    # A padded window is no phrase of its own: its words are counted with a shorter one.
+    return where(found, ~F.contains("phrase", F.lit(_STOP))).select(
+        "lang", F.filter(F.split("phrase", " "), lambda w: w != "").alias("words"), "f")
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:
