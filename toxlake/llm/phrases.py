@@ -2,8 +2,8 @@
 
 Only the longest windows are counted: every word together with the words that
 follow it, padded at the end of a piece of text.  A shorter phrase occurs as often
-as the windows that start with it, so sums over the leading columns, by ROLLUP for
-all but the longest lead, count the shorter phrases, and the text is cut into n-grams once.
+as the windows that start with it, so ROLLUP over the leading columns counts all
+shorter phrases, and the text is cut into n-grams once.
 """
 
 from __future__ import annotations
@@ -85,6 +85,43 @@ def _common_leads(docs: DataFrame, longest: int) -> list[str]:
     return [f"{r['lang']} {r['lead']}" for r in counted.orderBy(F.desc("f"), "lang", "lead").limit(COMMON_LEADS).collect()]
 
 
+def _totals(least: int):
+    """Add up sorted windows: ``lang, lead, last, f`` of frequent ones, and of every lead with a null ``last``.
+
+    The last word of a rare lead is replaced by a stop, as only the words before it still count.
+    """
+    lead = ["lang", "lead", "deal"]
+
+    def settled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = pa.Table.from_batches(parts).group_by([*lead, "last"]).aggregate([("f", "sum")])
+        leads = whole.group_by(lead).aggregate([("f_sum", "sum")])
+        rare = pc.and_(pc.less(leads["f_sum_sum"], least), pc.equal(leads["deal"], 0))
+        names = pc.if_else(rare, pc.replace_substring_regex(leads["lead"], "[^ ]+$", _STOP), leads["lead"])
+        leads = pa.table({"lang": leads["lang"], "lead": names, "f": leads["f_sum_sum"]}).group_by(["lang", "lead"]).aggregate([("f", "sum")])
+        leads = leads.append_column("last", pa.nulls(len(leads), pa.string()))
+        whole = whole.filter(pc.greater_equal(whole["f_sum"], least))
+        for found in (whole, leads):
+            yield from found.select(["lang", "lead", "last", "f_sum"]).rename_columns(["lang", "lead", "last", "f"]).to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last lead of a batch may go on in the next one.
+            other = reduce(pc.or_, [pc.not_equal(batch[name], batch[name][-1]) for name in lead]).to_numpy(zero_copy_only=False)
+            cut = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
+            if cut and size > 100_000:
+                yield from settled([*held, batch[:cut]])
+                held, size, batch = [], 0, batch[cut:]
+            held.append(batch)
+            size += batch.num_rows
+        if held:
+            yield from settled(held)
+
+    return add_up
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, words, f`` of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
@@ -94,24 +131,15 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     spread = F.concat_ws(" ", "lang", "lead").isin(_common_leads(docs, longest))
     deal = F.when(spread, F.pmod(F.xxhash64("last"), F.lit(_DEALS)) + 1).otherwise(0).cast("int")
-    dealt = _windows_of(docs, longest).withColumn("deal", deal).repartition("lang", "lead", "deal")
-    top = dealt.groupBy("lang", "lead", "deal", "last").agg(F.sum("f").alias("f"))
-    leads = top.groupBy("lang", "lead", "deal").agg(F.sum("f").alias("f"))
-    # With the count in it, a condition stays above the aggregates, and all branches share one exchange.
-    where = lambda counts, condition: counts.where(F.when(F.col("f") > 0, condition).otherwise(False))
-    spread_leads = where(leads, F.col("deal") > 0).groupBy("lang", "lead").agg(F.sum("f").alias("f"))
-    columns = [f"w{k}" for k in range(longest - 2)]
-    shorter = (leads.select("lang", "f", *[F.get(F.split("lead", " "), k).alias(c) for k, c in enumerate(columns)])
+    dealt = _windows_of(docs, longest).withColumn("deal", deal).repartition("lang", "lead", "deal").sortWithinPartitions("lang", "lead", "deal")
+    counted = freeze(dealt.mapInArrow(_totals(least), "lang string, lead string, last string, f long"))
+    whole = counted.where("last IS NOT NULL").select("lang", F.split(F.concat_ws(" ", "lead", "last"), " ").alias("words"), "f")
+    columns = [f"w{k}" for k in range(longest - 1)]
+    shorter = (counted.where("last IS NULL").select("lang", "f", *[F.get(F.split("lead", " "), k).alias(c) for k, c in enumerate(columns)])
                .rollup("lang", *columns).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
-               .select("lang", F.concat_ws(" ", *columns).alias("phrase"), "f"))
-    frequent = F.col("f") >= least
-    found = (where(top, frequent).select("lang", F.concat_ws(" ", "lead", "last").alias("phrase"), "f")
-             .unionByName(where(leads, frequent & (F.col("deal") == 0)).select("lang", F.col("lead").alias("phrase"), "f"))
-             .unionByName(spread_leads.where(frequent).select("lang", F.col("lead").alias("phrase"), "f"))
-             .unionByName(shorter.where(frequent | (F.col("phrase") == ""))))
+               .select("lang", F.array_compact(F.array(*columns)).alias("words"), "f"))
     # A padded window is no phrase of its own: its words are counted with a shorter one.
-    return where(found, ~F.contains("phrase", F.lit(_STOP))).select(
-        "lang", F.filter(F.split("phrase", " "), lambda w: w != "").alias("words"), "f")
+    return whole.unionByName(shorter.where((F.col("f") >= least) | (F.size("words") == 0))).where(~F.array_contains("words", _STOP))
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:
