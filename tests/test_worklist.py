@@ -4,9 +4,11 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import reference_models as ref
 from toxlake.plans import ingest, streams
+from toxlake.streaming import worklist_stream
 
 FOLDERS = ["sf0.01", "odd"]
 COLS = ["cid", "status_code", "toxicity_data_info", "toxicity_data_value", "version", "list_pos"]
@@ -147,3 +149,33 @@ def test_later_run_changes_the_stored_table(spark, tmp_path):
     actions = {r["cid"]: r["action"] for r in ingest.worklist_upgrade(spark, data, out).collect()}
     assert actions == {1: "keep", 2: "replace", 3: "pending"}
     assert stored() == {1: ["LD50 a"], 2: ["LD50 b"], 3: None}
+
+
+def test_later_range_run_keeps_stored_successes(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    state = "cid long, status_code smallint, toxicity_data_info string, toxicity_data_value array<string>, version string, list_pos long"
+    spark.createDataFrame([(c, None, None, None, None, c) for c in (1, 2, 3)], state).write.parquet(f"{data}/worklist.parquet")
+    schema = "cid long, kind string, status_code int, body string, query string, fetched_at timestamp_ntz"
+    land = lambda status, body, day: spark.createDataFrame(
+        [(c, "full", status, body, None, datetime.datetime(2024, 3, day)) for c in (1, 2, 3)], schema).write.mode("overwrite").parquet(f"{data}/responses.parquet")
+    land(200, '{"String":"LD50 a"}', 1)
+    ingest.worklist_range_upgrade(spark, data, 1, 2, out)
+    land(404, "{}", 2)
+    second = {r["cid"]: r for r in ingest.worklist_range_upgrade(spark, data, 2, 3, out).collect()}
+    stored = {r["cid"]: r for r in spark.read.parquet(f"{out}/worklist").collect()}
+    for rows in (second, stored):
+        assert [rows[c]["toxicity_data_value"] for c in (1, 2, 3)] == [["LD50 a"], ["LD50 a"], None]
+        assert [rows[c]["status_code"] for c in (1, 2)] == [200, 200]
+
+
+def test_fetch_order_does_not_depend_on_the_time_zone(spark):
+    times = [datetime.datetime(2024, 3, 10, 2, 30, 0, 5), datetime.datetime(2024, 3, 10, 3, 10), datetime.datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):  # clocks there skip from 02:00 to 03:00 on that day
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got = [r[0] for r in rows.select(worklist_stream.zone_free_micros(F.col("t"))).collect()]
+            assert got == [(t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -14,6 +14,7 @@ with the weights as literals.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -78,6 +79,7 @@ class Stats:
 
 
 STATS_CHUNK = 65536  # doubles per shipped piece of a statistics vector
+TASK_GROUPS = 1024  # groups of tasks whose pieces are added first
 
 
 def _partial_sums(d: int, shift: np.ndarray, x_col: str, y_col: str | None, group_col: str | None):
@@ -96,17 +98,33 @@ def _partial_sums(d: int, shift: np.ndarray, x_col: str, y_col: str | None, grou
                                        xg.T @ yg, [yg @ yg]])
                 key = int(g)
                 acc[key] = acc[key] + part if key in acc else part
-        keys, blocks, pieces = [], [], []
-        for key, vec in acc.items():
-            for b, start in enumerate(range(0, len(vec), STATS_CHUNK)):
-                keys.append(key)
-                blocks.append(b)
-                pieces.append(vec[start:start + STATS_CHUNK].tolist())
-        if keys:
-            yield pd.DataFrame({"g": keys, "b": blocks, "s": pieces})
+        yield from in_pieces(acc)
     return fold
 
 
+def in_pieces(sums: dict[int, np.ndarray]) -> Iterator[pd.DataFrame]:
+    """The vector of each group as rows ``(g, b, s)`` of at most STATS_CHUNK numbers."""
+    rows = [(g, b, vec[start:start + STATS_CHUNK].tolist())
+            for g, vec in sums.items() for b, start in enumerate(range(0, len(vec), STATS_CHUNK))]
+    if rows:
+        yield pd.DataFrame(rows, columns=["g", "b", "s"])
+
+
+def add_pieces(partial: DataFrame) -> dict[int, np.ndarray]:
+    """Add up the pieces that tasks emitted and put each group's vector together.
+
+    Pieces are added within groups of tasks first, so that no reducer gets one
+    from every task.
+    """
+    added = partial.select("g", "b", (F.spark_partition_id() % TASK_GROUPS).alias("tasks"), array_to_vector("s").alias("v"))
+    for keys in (["g", "b", "tasks"], ["g", "b"]):
+        added = added.groupBy(*keys).agg(Summarizer.sum(F.col("v")).alias("v"))
+    pieces: dict[int, dict[int, list]] = {}
+    for row in added.select("g", "b", vector_to_array("v").alias("s")).toLocalIterator():
+        pieces.setdefault(row["g"], {})[row["b"]] = row["s"]
+    return {g: np.concatenate([np.asarray(parts[b], dtype=float) for b in sorted(parts)]) for g, parts in pieces.items()}
+
+
 def zero_stats(d: int, shift: np.ndarray | None = None) -> Stats:
     return Stats(0.0, np.zeros(d), 0.0, np.zeros((d, d)), np.zeros(d), 0.0,
                  np.zeros(d) if shift is None else shift)
@@ -117,22 +135,14 @@ def design_stats(design: DataFrame, d: int, x_col: str = "x", y_col: str | None
                  groups: list[int] | None = None) -> dict[int, Stats]:
     """Sufficient statistics of ``design`` per value of ``group_col`` (or one group 0).
 
-    Each task emits its sums in pieces of at most :data:`STATS_CHUNK` numbers;
-    the pieces are added per (group, piece) with ``Summarizer``.
+    Each task emits its sums in pieces, which :func:`add_pieces` adds up.
     """
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
     cols = [x_col] + ([y_col] if y_col else []) + ([group_col] if group_col else [])
     partial = design.select(*cols).mapInPandas(
         _partial_sums(d, shift, x_col, y_col, group_col), "g int, b int, s array<double>")
-    summed = (partial.select("g", "b", array_to_vector("s").alias("v")).groupBy("g", "b")
-              .agg(Summarizer.sum(F.col("v")).alias("v"))
-              .select("g", "b", vector_to_array("v").alias("s")))
-    pieces: dict[int, dict[int, list]] = {}
-    for row in summed.toLocalIterator():
-        pieces.setdefault(row["g"], {})[row["b"]] = row["s"]
     out = {}
-    for g, parts in pieces.items():
-        s = np.concatenate([np.asarray(parts[b], dtype=float) for b in sorted(parts)])
+    for g, s in add_pieces(partial).items():
         i = 0
         n = s[i]; i += 1
         sx = s[i:i + d]; i += d

@@ -307,8 +307,10 @@ def worklist_range_upgrade(spark: SparkSession, data_dir: str, begin: int | None
     out_dir = out_dir or run_folder(spark, "worklist_range_upgrade")
     table = f"{out_dir}/worklist"
     in_range = F.col("list_pos").between(begin, end)
-    if not storage.written_chunks(spark, table):
-        # The stored work-list table before the run.
+    if storage.written_chunks(spark, table):
+        # What an earlier run stored goes on; frozen, as the merge replaces the files behind it.
+        wl = freeze(W.carried_on(wl, spark.read.parquet(table)))
+    else:
         storage.write_chunks(wl.withColumn("action", F.lit("out_of_range")), table)
     upgraded = run_upgrade(spark, wl.filter(in_range), _responses(spark, data_dir), True)
     storage.merge_chunks(upgraded, table)

@@ -307,7 +307,8 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # row preparations before modelling
 
-def _descriptors_complete(df: DataFrame, columns: list[str]) -> F.Column:
+def descriptors_complete(df: DataFrame, columns: list[str]) -> F.Column:
+    """Whether a row has a value (not null, not NaN) in all ``columns``."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & is_present(F.col(c), _TYPES.get(c))
@@ -318,7 +319,7 @@ def prepare_variant1(df: DataFrame) -> DataFrame:
     """First row per key, 1 < LD50 < 15,000, complete descriptors; adds ``y = ln(ld50)``."""
     first = clean.first_per_key(df, DEDUP_KEY)
     ranged = clean.strict_range(first, "ld50", LD50_LOW, LD50_HIGH)
-    complete = ranged.filter(_descriptors_complete(ranged, DESCRIPTOR_COLUMNS))
+    complete = ranged.filter(descriptors_complete(ranged, DESCRIPTOR_COLUMNS))
     return complete.withColumn("y", F.ln("ld50"))
 
 
@@ -364,7 +365,7 @@ def prepare_variant2(df: DataFrame, threshold: float = NEAR_CONSTANT_ALL) -> tup
     report = clean.near_constant_report(fenced, VARIANT2_CANDIDATES, threshold)
     dropped = sorted(r["column_name"] for r in report.filter("dropped").select("column_name").collect())
     kept = [c for c in VARIANT2_CANDIDATES if c not in dropped]
-    complete = fenced.filter(_descriptors_complete(fenced, kept))
+    complete = fenced.filter(descriptors_complete(fenced, kept))
     return complete.withColumn("y", F.ln("ld50")), dropped
 
 

@@ -15,11 +15,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
+from toxlake.functions.nulls import is_present, nan_to_null
 from toxlake.operators import encode, graph, linear, split
 from toxlake.operators.encode import maccs_valid
-from toxlake.plans.modelling_table import features, prepare_variant1, prepare_variant2, prepared_variant2
+from toxlake.plans.modelling_table import descriptors_complete, features, prepare_variant1, prepare_variant2, prepared_variant2
 from toxlake.plans.reuse import reuse
 from toxlake.session import freeze, run_folder
 from toxlake.sources.tables import read_table
@@ -44,6 +46,7 @@ class Design:
     names: list[str]
     categories: list[tuple[str, str]] = field(default_factory=list)
     ranges: dict[str, tuple[float | None, float | None]] = field(default_factory=dict)
+    category_columns: list[str] = field(default_factory=list)
 
     @property
     def d(self) -> int:
@@ -69,11 +72,15 @@ def build_design(rows: DataFrame, fit_rows: DataFrame, cat_cols: list[str], num_
                  keep: list[str]) -> Design:
     """Features: one-hot (first category dropped) then min-max scaled numbers, fitted on ``fit_rows``."""
     cats, ranges = _fit_encoders(fit_rows, cat_cols, num_cols)
-    parts = [encode.indicator_array(c, [v for column, v in cats if column == c]) for c in cat_cols]
-    parts.append(encode.minmax_array(num_cols, ranges))
     names = [f"{c}_{v}" for c, v in cats] + list(num_cols)
-    df = freeze(rows.select(*keep, F.concat(*parts).alias("x")))
-    return Design(df, names, cats, ranges)
+    df = freeze(rows.select(*keep, encoded(cat_cols, num_cols, cats, ranges).alias("x")))
+    return Design(df, names, cats, ranges, list(cat_cols))
+
+
+def encoded(cat_cols: list[str], num_cols: list[str], cats: list[tuple[str, str]], ranges: dict) -> Column:
+    """The feature array of a row under fitted encoders: indicators, then scaled numbers."""
+    parts = [encode.indicator_array(c, [v for column, v in cats if column == c]) for c in cat_cols]
+    return F.concat(*parts, encode.minmax_array(num_cols, ranges))
 
 
 def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> Design:
@@ -148,6 +155,33 @@ def _store_design(spark: SparkSession, design: Design, out_dir: str) -> None:
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler_ranges")
     spark.createDataFrame(list(enumerate(design.names)), "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
+    spark.createDataFrame([(c,) for c in design.category_columns], "column_name string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/category_columns")
+
+
+def store_model(spark: SparkSession, design: Design, w: np.ndarray, b: float, out_dir: str) -> None:
+    """Write weights and encoders, all that :func:`with_stored_prediction` needs to score new rows."""
+    _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+    _store_design(spark, design, out_dir)
+
+
+def with_stored_prediction(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``complete`` and ``prediction`` of a stored linear model to rows with its input columns.
+
+    A row is complete when no input is null or NaN; others get a null
+    prediction.  Nothing is fitted, so a row's prediction depends on that row alone.
+    """
+    stored = lambda name: rows.sparkSession.read.parquet(f"{model_dir}/{name}").collect()  # one row per column or feature
+    names = [r["feature"] for r in sorted(stored("feature_names"), key=lambda r: r["position"])]
+    kept = {(r["column_name"], r["category"]) for r in stored("encoder_categories")}
+    ranges = {r["feature"]: (r["min"], r["max"]) for r in stored("scaler_ranges")}
+    cat_cols = [r["column_name"] for r in stored("category_columns")]
+    cats = sorted(kept, key=lambda c: names.index(f"{c[0]}_{c[1]}"))
+    num_cols = names[len(cats):]
+    weights = {r["feature"]: float("nan") if r["coef"] is None else r["coef"] for r in stored("model")}
+    score = linear.dot_expr(encoded(cat_cols, num_cols, cats, ranges), np.array([weights[n] for n in names]), weights[INTERCEPT])
+    complete = descriptors_complete(rows, [*cat_cols, *num_cols])
+    return rows.withColumn("complete", complete).withColumn("prediction", F.when(F.col("complete"), nan_to_null(score)))
 
 
 def _exp_report(scored: DataFrame, group_cols: list[str], pred_col: str = "pred") -> DataFrame:
@@ -173,13 +207,31 @@ def ols_holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train and test r², MAPE and MAE of least squares on ln(LD50); model and encoders stored."""
     design, _, w, b = fit_holdout_ols(spark, data_dir)
     out_dir = out_dir or run_folder(spark, "ols_holdout_report")
-    _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
-    _store_design(spark, design, out_dir)
+    store_model(spark, design, w, b, out_dir)
     scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
     return _exp_report(scored, ["split"]).select(
         "split", F.col("n").cast("bigint"), "r2", "mape", "mae")
 
 
+def predict_unmeasured_ld50(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """LD50 predicted by the stored hold-out model for every record without a measured one.
+
+    ``model_dir`` holds what :func:`ols_holdout_report` stored; without it that
+    job runs first.  Records that lack an input of the model are ``incomplete``.
+    The predictions are written as a table.
+    """
+    if model_dir is None:
+        model_dir = run_folder(spark, "ols_holdout_report")
+        ols_holdout_report(spark, data_dir, model_dir)
+    unmeasured = features(spark, data_dir).where(~is_present(F.col("ld50"), T.DoubleType()))
+    scored = with_stored_prediction(unmeasured, model_dir).select(
+        "row_id", F.when(F.col("complete"), "scored").otherwise("incomplete").alias("status"), F.col("prediction").alias("predicted_log"),
+        F.exp("prediction").alias("predicted_ld50"))
+    out_dir = out_dir or run_folder(spark, "predict_unmeasured_ld50")
+    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
 def _ranked(names: list[str], values: np.ndarray, descending_key) -> dict[str, int]:
     order = sorted(range(len(names)), key=lambda i: descending_key(i))
     return {names[i]: r + 1 for r, i in enumerate(order)}
@@ -521,8 +573,7 @@ def end_to_end_ld50_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     means, best, total = _lasso_cv(design, candidates)
     alpha = candidates[best]
     w, b = linear.ols(total) if alpha == 0.0 else linear.lasso(total, alpha)
-    _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
-    _store_design(spark, design, out_dir)
+    store_model(spark, design, w, b, out_dir)
     scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
     report = _exp_report(scored, ["split"]).select(
         F.lit("ols" if alpha == 0.0 else "lasso").alias("model"), F.lit(alpha).alias("alpha"),

@@ -15,7 +15,7 @@ a response twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from toxlake.functions.jsonmine import is_valid_json, mine_strings
@@ -27,12 +27,18 @@ from toxlake.sources.storage import path_exists
 from toxlake.streaming import sinks
 
 
+def zone_free_micros(time: Column) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone."""
+    minutes = (F.unix_date(F.to_date(time)) * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes.cast("long") * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def response_state(stream: DataFrame) -> DataFrame:
     """Streaming aggregate per cid: earliest success and whether any fetch failed."""
     full = stream.filter((F.col("kind") == "full") & F.col("cid").isNotNull())
     ok = is_2xx(F.col("status_code")) & is_valid_json(F.col("body"))
     failed = F.col("status_code").isNull() | (is_2xx(F.col("status_code")) & ~is_valid_json(F.col("body")))
-    micros = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    micros = zone_free_micros(F.col("fetched_at"))
     best = F.max(F.when(ok, F.struct((-micros).alias("neg_time"), F.col("body").alias("body"),
                                      F.col("status_code").alias("status"))))
     return full.groupBy("cid").agg(best.alias("best"), F.max(failed.cast("int")).alias("failed"))
