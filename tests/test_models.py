@@ -115,3 +115,26 @@ def test_elastic_net_is_optimal(spark, data_dir, tmp_path):
     slope = x.T @ (y - stored[models.INTERCEPT] - x @ w) / len(y) - 0.5 * alpha * w
     assert np.all(np.abs(slope) <= 0.5 * alpha + 1e-6)
     assert np.allclose(slope[w != 0], 0.5 * alpha * np.sign(w[w != 0]), atol=1e-6)
+
+
+def test_feature_domains_match_a_direct_ridge(spark, data_dir):
+    from toxlake.operators import encode
+    report = {(r["domain"], r["split"]): r for r in models.feature_domain_comparison(spark, data_dir).collect()}
+    assert set(report) == {(d, s) for d in ("descriptors", "maccs", "morgan", "all") for s in ("train", "test")}
+    design = models.design_d(spark, data_dir)
+    rows = (design.df.where(encode.maccs_valid(F.col("maccs")) & F.col("morgan_on").isNotNull()).select("split", "y", "x", "maccs", "morgan_on").toPandas())
+    x, k = np.array(rows["x"].tolist()), len(design.categories)
+    keys = np.array([[float(c) for c in bits] for bits in rows["maccs"]])
+    circular = np.array([[float(i in set(on)) for i in range(1024)] for on in rows["morgan_on"]])
+    parts = {"descriptors": [x[:, k:]], "maccs": [keys], "morgan": [circular], "all": [x[:, k:], keys, circular]}
+    y, train = rows["y"].to_numpy(), (rows["split"] == "train").to_numpy()
+    for domain, blocks in parts.items():
+        f = np.column_stack([x[:, :k], *blocks])
+        f = f - f[train].mean(axis=0)
+        w = np.linalg.solve(f[train].T @ f[train] + np.eye(f.shape[1]), f[train].T @ (y[train] - y[train].mean()))
+        actual, pred = np.exp(y), np.exp(f @ w + y[train].mean())
+        for split, part in (("train", train), ("test", ~train)):
+            a, p, got = actual[part], pred[part], report[domain, split]
+            assert (got["n_features"], got["n"]) == (f.shape[1], part.sum())
+            assert got["r2"] == pytest.approx(1 - np.sum((a - p) ** 2) / np.sum((a - a.mean()) ** 2), rel=1e-5)
+            assert got["mape"] == pytest.approx(np.mean(np.abs(a - p) / a), rel=1e-5)

@@ -66,3 +66,21 @@ def parse_measure(text: Column) -> Column:
 
 def is_parsed(parsed: Column) -> Column:
     return parsed["metric"].isNotNull() & parsed["value"].isNotNull() & parsed["unit"].isNotNull()
+
+
+def first_measurement(text: Column, units: list[str]) -> Column:
+    """The first number or range of ``text`` with one of ``units``: struct of qualifier, low, high and unit, null without one.
+
+    The longest unit counts, in exact case, and it has to end there: ``5 mg/kg/4H``
+    has a duration, while ``5 g/kg/day`` is a daily dose and no match for ``g/kg``.
+    """
+    number = r"(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|\.[0-9]+"
+    unit = "|".join(rf"\Q{u}\E" for u in sorted(units, key=len, reverse=True))
+    pattern = (r"(?:(>\s*=|<\s*=|>|<|~)[\s\p{Z}]*)?(?<![\p{L}\p{N}_])(?<![0-9][.,])" rf"({number})(?:[-–]({number}))?"
+               rf"[\s\p{{Z}}]*({unit})" r"(?=\z|[\s\p{Z},;).]|/[0-9]+[\s\p{Z}]*[A-Za-z])")
+    group = lambda i: F.regexp_extract(text, pattern, i)
+    value = lambda digits: F.regexp_replace(digits, ",", "").try_cast("double")
+    sign = F.regexp_replace(group(1), r"\s", "")
+    found = F.struct(F.when(sign == "", "=").otherwise(sign).alias("qualifier"), value(group(2)).alias("low"),
+                     F.coalesce(value(group(3)), value(group(2))).alias("high"), group(4).alias("unit"))
+    return F.when(text.rlike(pattern), found)

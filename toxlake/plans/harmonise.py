@@ -12,8 +12,10 @@ from toxlake.operators import harmonise as H
 from toxlake.operators.columns import union_to_schema
 from toxlake.operators.profile import text_profile
 from toxlake.operators.ranking import grouped_percentiles
+from toxlake.plans.modelling_table import descriptors_complete
 from toxlake.plans.sqltext import lit, q
 from toxlake.session import freeze, run_folder
+from toxlake.sources.schemas import DESCRIPTOR_COLUMNS
 from toxlake.sources.tables import read_table
 
 def _molecular_weight_sql() -> str:
@@ -426,3 +428,95 @@ SELECT row_id, ld50, ld50_unit, source_ld50, n_source, target_ld50,
        CASE WHEN target_ld50 IS NULL THEN 'none' WHEN agrees THEN 'stored' WHEN source_ld50 IS NOT NULL THEN 'source' ELSE 'converted' END AS origin
 FROM k
 """
+
+
+# --------------------------------------------------------------------------
+# what sources hold, and the dataset built from them
+
+def source_usefulness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, substances and measurements of each source, and how many measurements no other source has.
+
+    A measurement is a substance, metric, animal and route; values don't
+    matter.  To tell whether it has one owner, its first and last source by name are enough.
+    """
+    measurement = ["dtxsid", "metric", "animal", "route"]
+    rows = union_all(spark, data_dir).select(
+        "source", "dtxsid", F.upper(trim_space("toxval_type")).alias("metric"), F.lower(trim_space("species_common")).alias("animal"),
+        F.lower(trim_space("exposure_route")).alias("route"))
+    held = freeze(rows.groupBy("source", *measurement).agg(F.count("*").alias("n_rows")))
+    owners = held.groupBy(*measurement).agg(F.min("source").alias("source"), F.max("source").alias("last"))
+    alone = owners.where(F.col("source") == F.col("last")).groupBy("source").agg(F.count("*").alias("n_exclusive"))
+    substances = held.select("source", "dtxsid").distinct().groupBy("source").agg(F.count("*").alias("n_substances"))
+    totals = held.groupBy("source").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_measurements"))
+    exclusive = F.coalesce("n_exclusive", F.lit(0)).cast("bigint")
+    return totals.join(substances, "source").join(alone, "source", "left").select(
+        "source", "n_rows", "n_substances", "n_measurements", exclusive.alias("n_exclusive"), (exclusive / F.col("n_measurements")).alias("exclusive_share"))
+
+
+SOURCE_USEFULNESS_REPORT_SQL = f"""
+WITH r AS (SELECT source, dtxsid, upper({_TRIM_SQL.format(c='toxval_type')}) AS metric,
+                  lower({_TRIM_SQL.format(c='species_common')}) AS animal,
+                  lower({_TRIM_SQL.format(c='exposure_route')}) AS route FROM ({_UNION_SQL})),
+m AS (SELECT dtxsid, metric, animal, route, min(source) AS owner FROM r GROUP BY ALL HAVING count(DISTINCT source) = 1),
+d AS (SELECT source, count(*) AS n FROM (SELECT DISTINCT * FROM r) GROUP BY source),
+x AS (SELECT owner, count(*) AS n FROM m GROUP BY owner)
+SELECT r.source, count(*) AS n_rows, count(DISTINCT dtxsid) AS n_substances, any_value(d.n) AS n_measurements,
+       coalesce(any_value(x.n), 0) AS n_exclusive, coalesce(any_value(x.n), 0) / any_value(d.n) AS exclusive_share
+FROM r JOIN d USING (source) LEFT JOIN x ON x.owner = r.source GROUP BY r.source
+"""
+
+#: The unit in which each metric of the final dataset is given.
+DATASET_UNITS = {"LD50": "mg/kg", "LC50": "mg/m3", "NOAEL": "mg/kg-day"}
+
+
+def structure_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``smiles, features``: the descriptors of each structure's first complete record in the modelling table."""
+    table = read_table(spark, data_dir, "tox_features").where("smiles IS NOT NULL")
+    complete = table.where(descriptors_complete(table, DESCRIPTOR_COLUMNS))
+    first = complete.groupBy("smiles").agg(F.min("row_id").alias("row_id"))
+    return complete.join(first.select("row_id"), "row_id", "left_semi").select(
+        "smiles", F.array(*[F.col(c).cast("double") for c in DESCRIPTOR_COLUMNS]).alias("features"))
+
+
+def modelling_table_from_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The final dataset: per structure, animal and route the median LD50, LC50 and NOAEL, each in one unit, with descriptors.
+
+    Export rows are pruned, resolved to structures and converted; values in
+    another unit than the metric's don't count.  ``features`` is null for structures without a
+    complete record in the modelling table.  The dataset is written as a table.
+    """
+    resolved = resolved_rows(spark, data_dir).where(~F.col("smiles").isin(H.FAILURE_TEXTS))
+    converted = H.to_base_units(resolved, read_table(spark, data_dir, "unit_factors")).select(
+        "smiles", F.lower(trim_space("species_common")).alias("exp_animal"), F.lower(trim_space("exposure_route")).alias("route"),
+        F.upper(trim_space("toxval_type")).alias("metric"), "base_unit", "base_value")
+    right_unit = F.lit(False)
+    for metric, unit in DATASET_UNITS.items():
+        right_unit |= (F.col("metric") == metric) & (F.col("base_unit") == unit)
+    counted = converted.where(right_unit).dropna(subset=["exp_animal", "route", "base_value"])
+    keys = ["smiles", "exp_animal", "route"]
+    medians = grouped_percentiles(counted, [*keys, "metric"], "base_value", [0.5])
+    metric = lambda name: F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name.lower())
+    wide = medians.groupBy(*keys).agg(*map(metric, DATASET_UNITS), F.sum("n").alias("n_values"))
+    out_dir = out_dir or run_folder(spark, "modelling_table_from_sources")
+    (wide.join(structure_descriptors(spark, data_dir), "smiles", "left").select(*keys, *[m.lower() for m in DATASET_UNITS], "n_values", "features")
+     .write.mode("overwrite").parquet(f"{out_dir}/dataset"))
+    return spark.read.parquet(f"{out_dir}/dataset")
+
+
+_DESCRIPTORS_SQL = ", ".join(f"{c}::DOUBLE" for c in DESCRIPTOR_COLUMNS)
+MODELLING_TABLE_FROM_SOURCES_SQL = f"""
+WITH c AS (SELECT smiles, lower({_TRIM_SQL.format(c='species_common')}) AS exp_animal, lower({_TRIM_SQL.format(c='exposure_route')}) AS route,
+                  upper({_TRIM_SQL.format(c='toxval_type')}) AS metric, f.base_unit,
+                  CASE WHEN isnan(toxval_numeric) THEN NULL ELSE toxval_numeric * f.factor END AS v
+           FROM ({_RESOLVED_SQL}) r JOIN unit_factors f ON {_TRIM_SQL.format(c='r.toxval_units')} = f.unit
+           WHERE smiles NOT IN ('SMILES not found', 'PUGREST.ServerBusy', 'HTTP Error 503: Service Unavailable')),
+k AS (SELECT * FROM c WHERE v IS NOT NULL AND exp_animal IS NOT NULL AND route IS NOT NULL
+      AND (metric, base_unit) IN (('LD50', 'mg/kg'), ('LC50', 'mg/m3'), ('NOAEL', 'mg/kg-day'))),
+d AS (SELECT smiles, row_id, [{_DESCRIPTORS_SQL}] AS features FROM tox_features),
+e AS (SELECT smiles, arg_min(features, row_id) AS features FROM d
+      WHERE len(list_filter(features, lambda x: x IS NULL OR isnan(x))) = 0 GROUP BY smiles)
+SELECT k.smiles, exp_animal, route, quantile_cont(v, 0.5) FILTER (WHERE metric = 'LD50') AS ld50,
+       quantile_cont(v, 0.5) FILTER (WHERE metric = 'LC50') AS lc50, quantile_cont(v, 0.5) FILTER (WHERE metric = 'NOAEL') AS noael,
+       count(*) AS n_values, any_value(e.features) AS features
+FROM k LEFT JOIN e ON e.smiles = k.smiles GROUP BY k.smiles, exp_animal, route
+"""

@@ -13,7 +13,7 @@ from pyspark.sql.functions import pandas_udf
 
 from toxlake.functions.jsonmine import DEFAULT_PATTERNS, fixed_path_string, is_valid_json, mine_strings
 from toxlake.functions.literal import literal_to_json
-from toxlake.functions.measure import is_parsed, parse_measure
+from toxlake.functions.measure import first_measurement, is_parsed, parse_measure
 from toxlake.operators import worklist as W
 from toxlake.operators.ranking import global_positions
 from toxlake.operators.responses import is_2xx, latest_response, latest_success, latest_with_attempts
@@ -202,6 +202,23 @@ def parsed_measures(responses: DataFrame) -> DataFrame:
         .select("cid", "position", "text", "m.*", "ok")
 
 
+def compound_ld50_values(spark: SparkSession, data_dir: str, target_unit: str = "mg/kg") -> DataFrame:
+    """LD50 texts of each compound's latest good full response, with the first value in each, in mg/kg.
+
+    ``low`` and ``high`` are equal for a single number, and null where a text has
+    no measurement or one that cannot be converted.
+    """
+    factors = read_table(spark, data_dir, "unit_factors")
+    units = [r["unit"] for r in factors.select("unit").distinct().collect()]  # a small dictionary of known units
+    latest = latest_success(_responses(spark, data_dir), "full")
+    texts = latest.select("cid", F.explode(F.array_distinct(mine_strings(F.col("body")))).alias("text")).where(F.contains(F.lower("text"), F.lit("ld50")))
+    read = texts.withColumn("m", first_measurement(F.col("text"), units)).withColumn("unit", F.col("m.unit"))
+    known = factors.where((F.col("base_unit") == target_unit) & F.col("factor").isNotNull()).select("unit", "factor")
+    return read.join(known, "unit", "left").select(
+        "cid", "text", F.when(F.col("factor").isNotNull(), F.col("m.qualifier")).alias("qualifier"),
+        (F.col("m.low") * F.col("factor")).alias("low"), (F.col("m.high") * F.col("factor")).alias("high"))
+
+
 # --------------------------------------------------------------------------
 # work-list snapshots
 

@@ -401,6 +401,30 @@ def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) ->
     return _coef_frame(spark, design.names, w, b)
 
 
+def feature_domain_comparison(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Train and test scores of ridge regression on descriptors, structural keys, circular fingerprints and all of them.
+
+    Every domain also gets the animal and route indicators.  The products of all
+    features are summed once over the rows; each domain's fit takes its block of them.
+    """
+    design = design_d(spark, data_dir)
+    n_indicators, bits = len(design.categories), (encode.MACCS_BITS, encode.MORGAN_BITS)
+    edges = np.cumsum([0, n_indicators, design.d - n_indicators, *bits])
+    blocks = [np.arange(a, b) for a, b in zip(edges, edges[1:])]
+    domains = {"descriptors": blocks[1:2], "maccs": blocks[2:3], "morgan": blocks[3:], "all": blocks[1:]}
+    rows = freeze(design.df.where(maccs_valid(F.col("maccs")) & F.col("morgan_on").isNotNull())
+                  .select("split", "y", F.concat("x", encode.fingerprint_vector("maccs", "morgan_on")).alias("x")))
+    stats = linear.design_stats(rows.where("split = 'train'"), int(edges[-1]))[0]
+    fits = []
+    for name, parts in domains.items():
+        chosen = np.concatenate([blocks[0], *parts])
+        w = np.zeros(edges[-1])
+        w[chosen], b = linear.ridge(stats.subset(chosen), alpha)
+        fits.append(F.struct(F.lit(name).alias("domain"), F.lit(len(chosen)).alias("n_features"), linear.dot_expr(F.col("x"), w, b).alias("pred")))
+    scored = rows.select("split", "y", F.explode(F.array(*fits)).alias("fit")).select("split", "y", "fit.*")
+    return _exp_report(scored, ["domain", "split", "n_features"]).select("domain", "split", "n_features", F.col("n").cast("bigint"), "r2", "mape")
+
+
 def _kbest_ols(stats: linear.Stats, names: list[str], k: int = KBEST):
     order = linear.kbest_order(names, linear.f_scores(stats))
     chosen = np.array(sorted(order[:k]))
