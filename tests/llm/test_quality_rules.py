@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from toxlake.llm import quality_rules
 from toxlake.session import freeze
 
@@ -40,10 +43,21 @@ def test_thresholds_adapt_to_each_source(spark, prose):
     assert not any(kept[5000 + k] for k in range(10)) and not kept[6000] and not kept[6001]
 
 
+@pytest.mark.parametrize("size", [5, 199, 200, 1000])
+def test_verdicts_do_not_depend_on_the_size_of_a_source(spark, prose, size):
+    """Tables beside a much larger source of plain text, and a few texts that are junk even among tables."""
+    rows = [(k, " ".join(prose(k, 60)), "en", "prose") for k in range(1500)]
+    rows += [(10_000 + k, " | ".join(prose(k, 60)), "en", "tables") for k in range(size)]
+    rows += [(20_000, " ".join("#" * 9 + w for w in prose(1, 60)), "en", "tables")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("fence", F.lit("clash"))
+    dropped = {r["doc_id"] for r in quality_rules.judged(quality_rules.with_text_measures(docs)).where("NOT kept").collect()}
+    assert dropped == {20_000}
+
+
 def test_sketch_quantiles_are_within_the_relative_error(spark, prose):
     rows = [(k, " ".join(w * (1 + k % 7) for w in prose(k, 60)), "en", "s") for k in range(300)]
     measured = freeze(quality_rules.with_text_measures(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
-    fence = quality_rules.fences(quality_rules.quantile_sketches(measured), ["lang"]).first()["fence"]["word_length"]
+    fence = quality_rules.fences(quality_rules.quantile_sketches(measured)).first()["fence"]["word_length"]
     exact = sorted(r[0] for r in measured.selectExpr("measures.word_chars / measures.n_words").collect())
     q1, q3 = exact[74], exact[224]
     low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)

@@ -7,8 +7,9 @@ outside its own distribution.
 
 The sketch is a histogram on a logarithmic scale with a fixed relative error.
 Its rows ``(group, measure, bucket, count)`` merge by adding counts, so tasks
-pre-aggregate, a hot source costs one row per task and bucket, small groups
-merge into their language's sketch, and a lost task gives the same sketch again.
+pre-aggregate, a hot source costs one row per task and bucket, and a lost task
+gives the same sketch again.  The fewer documents a group has, the more the usual
+spread of its language counts beside its own; its own quartiles are always accepted.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from toxlake.session import freeze
 
 #: Relative error of a quantile taken from a sketch.
 RELATIVE_ERROR = 0.01
-#: Documents a group needs for thresholds of its own.
-LEAST_DOCUMENTS = 200
+#: Documents with which a group's own spread counts as much as that of its language.
+EVEN_DOCUMENTS = 50
 #: A value is out of range beyond the quartiles by this many interquartile ranges ...
 FENCE_RANGES = 3.0
 #: ... and by at least this distance, so that groups of nearly equal values keep theirs.
-LEAST_DISTANCE = {"symbol_share": 0.05, "duplicate_line_share": 0.6, "word_length": 1.5}
+LEAST_DISTANCE = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "word_length": 1.5}
 
 _GAPS = r"[\x20\x09-\x0D]+"
 _GAMMA = math.log((1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR))
@@ -92,51 +93,42 @@ def quantile_sketches(measured: DataFrame) -> DataFrame:
             .groupBy("lang", "source", "measure", "bucket").agg(F.count("*").alias("n")))
 
 
-def fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Lowest and highest accepted value of each measure per group of ``keys``, from merged sketches.
-
-    One row per group with at least LEAST_DOCUMENTS documents: the keys and a
-    map ``fence`` from measure to ``(low, high)``.
-    """
+def quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """``q1``, ``q3`` and the ``total`` of documents per group of ``keys`` and measure, from merged sketches."""
     merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*keys, "measure")
     below = F.sum("n").over(group.orderBy(F.col("bucket").asc_nulls_first()))
     ranked = merged.withColumns({"upto": below, "total": F.sum("n").over(group)})
     value = F.coalesce(F.exp((F.col("bucket") - 0.5) * _GAMMA), F.lit(0.0))
     quartile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), value))
-    spread = F.greatest(FENCE_RANGES * (F.col("q3") - F.col("q1")),
+    return ranked.groupBy(*keys, "measure").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"), F.max("total").alias("total"))
+
+
+def fences(sketches: DataFrame) -> DataFrame:
+    """``lang, source, fence``: a map from measure to its lowest and highest accepted value, for each group."""
+    wider = quartiles(sketches, ["lang"]).select(F.col("lang").alias("wider_lang"), F.col("measure").alias("wider_measure"), (F.col("q3") - F.col("q1")).alias("wider"))
+    own = quartiles(sketches, ["lang", "source"])
+    joined = own.join(wider, own["lang"].eqNullSafe(F.col("wider_lang")) & (own["measure"] == F.col("wider_measure")))
+    weight = F.col("total") / (F.col("total") + EVEN_DOCUMENTS)
+    spread = F.greatest(FENCE_RANGES * (weight * (F.col("q3") - F.col("q1")) + (1 - weight) * F.col("wider")),
                         F.create_map(*[F.lit(x) for kv in LEAST_DISTANCE.items() for x in kv])[F.col("measure")])
-    return (ranked.groupBy(*keys, "measure").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"),
-                                                 F.max("total").alias("total"))
-            .where(F.col("total") >= LEAST_DOCUMENTS)
-            .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
-                "measure", F.struct((F.col("q1") - spread).alias("low"), (F.col("q3") + spread).alias("high"))))).alias("fence")))
+    return joined.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list(F.struct(
+        "measure", F.struct((F.col("q1") - spread).alias("low"), (F.col("q3") + spread).alias("high"))))).alias("fence"))
 
 
 def judged(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``broken_rules`` and ``kept`` to documents with measures.
 
     ``measured`` needs ``lang`` and ``source`` (null is a group like any other)
-    and is read twice: store it first where that costs less than measuring again.  A group too small for
-    thresholds of its own takes those of its language, or of all documents; a
-    corpus too small for any keeps what passes the base rules.
+    and is read twice: store it first where that costs less than measuring again.
+    A group without documents that pass the base rules has no thresholds.  Columns
+    of ``measured`` with the names of the new ones are replaced.
     """
-    sketches = freeze(quantile_sketches(measured))
-    groups = sketches.select("lang", "source").distinct().alias("g")
-    own = fences(sketches, ["lang", "source"]).alias("o")
-    wider = fences(sketches, ["lang"]).alias("w")
-    same = lambda a, b, key: F.col(f"{a}.{key}").eqNullSafe(F.col(f"{b}.{key}"))
-    overall = fences(sketches.withColumn("everything", F.lit(1)), ["everything"]).alias("e")
-    limits = freeze(groups.join(own, same("g", "o", "lang") & same("g", "o", "source"), "left")
-                    .join(wider, same("g", "w", "lang"), "left")
-                    .join(overall, F.col("e.everything") == F.lit(1), "left")
-                    .select(F.col("g.lang").alias("fence_lang"), F.col("g.source").alias("fence_source"),
-                            F.coalesce("o.fence", "w.fence", "e.fence").alias("fence")))
-    joined = measured.join(limits, measured["lang"].eqNullSafe(F.col("fence_lang"))
-                           & measured["source"].eqNullSafe(F.col("fence_source")), "left")
-    broken = F.array_compact(F.array(*[
-        F.when((share < F.col("fence")[name]["low"]) | (share > F.col("fence")[name]["high"]), F.lit(name))
-        for name, share in _shares().items()]))
+    measured = measured.drop("base_failed", "broken_rules", "kept")
+    limits = freeze(fences(freeze(quantile_sketches(measured))).select(F.struct("lang", "source", "fence").alias("_limits")))
+    joined = measured.join(limits, measured["lang"].eqNullSafe(F.col("_limits.lang")) & measured["source"].eqNullSafe(F.col("_limits.source")), "left")
+    limit = F.col("_limits.fence")
+    broken = F.array_compact(F.array(*[F.when((share < limit[name]["low"]) | (share > limit[name]["high"]), F.lit(name))
+                                       for name, share in _shares().items()]))
     return (joined.withColumn("base_failed", base_failed()).withColumn("broken_rules", broken)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-            .drop("fence", "fence_lang", "fence_source"))
+            .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)).drop("_limits"))
