@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from toxlake.llm import quality_model, toxicity
+from toxlake.llm import labelled, quality_model, toxicity
 
 
 def test_toxic_words_are_learned_from_few_labels(spark, prose):
@@ -55,3 +56,10 @@ def test_no_ratings_and_no_documents(spark):
     model = quality_model.learn(docs, spark.createDataFrame([], "doc_id long, grade int"), 3)
     assert abs(quality_model.with_grades(docs, model, 2, 0.5).first()["tail_probability"] - 1 / 3) < 0.01
     assert quality_model.with_grades(docs.where("false"), model, 2, 0.5).count() == 0
+
+
+def test_samples_of_any_table_keep_their_size():
+    """The share of chosen rows is right for a hundred rows and for a hundred billion."""
+    for n in (1, 100, 10**6, 10**11):
+        share = (labelled.last_draw(5000, n) + 1) / 2**63
+        assert share == pytest.approx(min(1, 5000 / n), rel=1e-9)

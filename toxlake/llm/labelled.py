@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-_STEPS = 1 << 20
+_STEPS = 1 << 63
 
 
 def _draw(key: str) -> Column:
-    """A number below _STEPS that depends on the key alone."""
-    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key).cast("string")), F.lit(_STEPS))
+    """A number from 0 up to, but not including, _STEPS that depends on the key alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key).cast("string")), 1)
+
+
+def last_draw(most: int, n: int) -> int:
+    """The greatest draw that is chosen, so that about ``most`` of ``n`` rows are."""
+    return min(_STEPS, most * _STEPS // n) - 1
 
 
 def held_out(key: str, parts: int, part: int) -> Column:
@@ -26,5 +31,5 @@ def bounded_sample(rows: DataFrame, group: str, most: int) -> tuple[DataFrame, d
     sizes = {r[group]: r["n"] for r in rows.groupBy(group).agg(F.count("*").alias("n")).collect()}
     chosen = F.lit(False)
     for value, n in sizes.items():
-        chosen |= (F.col(group) == value) & (_draw("doc_id") < min(_STEPS, most * _STEPS // n))
+        chosen |= (F.col(group) == value) & (_draw("doc_id") <= last_draw(most, n))
     return rows.where(chosen), sizes
