@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from toxlake.llm import decontaminate
 
 
@@ -59,3 +61,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert found(decontaminate.with_contamination(docs, none)) == [(1, 2, 0, (), False)]
     assert decontaminate.with_contamination(docs.where("false"), none).count() == 0
+
+
+def test_equal_hashes_of_other_words_are_no_hit(spark, monkeypatch):
+    """With a hash that all windows share, only equal words count."""
+    monkeypatch.setattr(decontaminate, "_window_hashes", lambda hashes, length: F.transform(
+        F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - length + 1, F.lit(0))), lambda _: F.lit(7).cast("long")))
+    docs = spark.createDataFrame([(1, "a b c d x"), (2, "x y z"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "b c d"), (11, "q r s")], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["items"]) for r in decontaminate.with_contamination(docs, items, 3).collect()}
+    assert got == {1: (3, [10]), 2: (0, []), 3: (0, [])}
