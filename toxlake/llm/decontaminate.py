@@ -15,6 +15,9 @@ from toxlake.session import discard, freeze
 #: Windows broadcast at once (about 200 bytes each).
 BROADCAST_WINDOWS = 400_000
 
+#: Words in which windows start that are looked up together.
+STRETCH = 100
+
 #: What separates words in lower-cased text, and words in original text; all characters beyond U+007F belong to words.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -66,30 +69,29 @@ def passages(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame
     windows = freeze(benchmark_windows(benchmark, size))
     shape = windows.groupBy("length").agg(F.count("*").alias("n")).collect()  # one row per length up to ``size``
     blocks = 1 + sum(r["n"] for r in shape) // BROADCAST_WINDOWS
-    texts = docs.where("text IS NOT NULL").select(F.md5("text").alias("text_key"), F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    texts = docs.where("text IS NOT NULL").select(F.md5("text").alias("text_key"), _words(F.col("text")).alias("words"))
+    # Every window is a row with the words around it, so long texts are cut first.
+    # The outer forms, as the plain ones add a filter on the array that computes it anew for every position.
+    cuts = F.transform(F.sequence(F.lit(0), F.size("words"), F.lit(STRETCH)), lambda first: F.struct(
+        first.alias("first"), F.slice("words", first + 1, F.lit(STRETCH + size - 1)).alias("words")))
+    texts = texts.select("text_key", F.explode_outer(cuts).alias("cut")).select("text_key", "cut.*")
+    texts = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     found = None
     for length in sorted(r["length"] for r in shape):
-        # Only hashes are dealt out by position, never the words: a long text would be copied for each of its windows.
-        # The outer form, as the plain one adds a filter on the array that computes it anew for every position.
-        scan = texts.select("text_key", F.posexplode_outer(_window_hashes(F.col("hashes"), F.lit(length))).alias("at", "seen"))
+        scan = texts.select("text_key", "first", "words", F.posexplode_outer(_window_hashes(F.col("hashes"), F.lit(length))).alias("at", "seen"))
+        start = F.col("first") + F.col("at")
         for block in range(blocks):
             known = windows.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block))
-            hits = scan.join(F.broadcast(known), F.col("seen") == F.col("hash")).select(
-                "text_key", F.struct("item_id", "window", F.col("at").alias("start"), (F.col("at") + length).alias("end")).alias("hit"))
+            hits = (scan.join(F.broadcast(known), (F.col("seen") == F.col("hash"))
+                              & (F.slice("words", F.col("at") + 1, F.lit(length)) == F.col("window")))
+                    .select("text_key", "item_id", F.struct(start.alias("start"), (start + length).alias("end")).alias("span")))
             found = hits if found is None else found.unionByName(hits)
     if found is None:  # no item has a word
-        none = windows.select("item_id", "window", F.lit(0).alias("start"), F.lit(0).alias("end"))
-        found = none.select(F.lit("").alias("text_key"), F.struct("*").alias("hit"))
-    # The words of the few texts with hits decide whether equal hashes are equal words.
-    hits = freeze(found.groupBy("text_key").agg(F.collect_set("hit").alias("hits")))
-    keyed = docs.where("text IS NOT NULL").select(F.md5("text").alias("text_key"), "text").join(hits.select("text_key"), "text_key", "left_semi")
-    words = keyed.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", _words(F.col("text")).alias("words"))
-    true = F.filter("hits", lambda h: F.slice("words", h["start"] + 1, h["end"] - h["start"]) == h["window"])
-    spans = F.sort_array(F.array_distinct(F.transform("true", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end")))))
-    result = freeze(hits.join(words, "text_key").select("text_key", true.alias("true")).where(F.size("true") > 0)
-                    .select("text_key", spans.alias("spans"), F.array_distinct(F.transform("true", lambda h: h["item_id"])).alias("items"))
+        found = texts.where("false").select("text_key", F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id"),
+                                            F.expr("struct(0 AS start, 0 AS end)").alias("span"))
+    result = freeze(found.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans"),
+                                                  F.collect_set("item_id").alias("items"))
                     .select("text_key", _merged(F.col("spans")).alias("ranges"), "items"))
-    discard(hits)
     discard(windows)
     return result
 
