@@ -1,6 +1,9 @@
 import base64
 import gzip
 import hashlib
+import os
+import time
+import zlib
 
 from toxlake.llm import warc
 
@@ -22,7 +25,7 @@ def converted(spark, folder, files):
     rows = [(key, f"f{i}", content) for i, (key, content) in enumerate(files)]
     captures = warc.read_arc(spark.createDataFrame(rows, "page_id long, path string, content binary"), "page_id")
     warc.write_warc(warc.as_warc(captures), folder)
-    return sorted(warc.read_warc(spark, folder).collect(), key=str)
+    return sorted(warc.read_warc(spark, folder).where("record_type <> 'warcinfo'").collect(), key=str)
 
 
 def test_round_trip_of_both_versions(spark, tmp_path):
@@ -48,3 +51,47 @@ def test_record_shorter_than_declared(spark, tmp_path):
 
 def test_no_archives(spark, tmp_path):
     assert converted(spark, str(tmp_path / "w"), [(1, None)]) == []
+
+
+def test_damaged_lines_are_reported_and_passed_over(spark):
+    """The lines between the records are made up as damage."""
+    good = arc(1, [("http://a/", "20240102030405", b"one"), ("http://b/", "20240102030405", b"two")])
+    broken = good.replace(b"\nhttp://b/", b"\nnot a header\n\nhttp://x/ 1.2.3.4 today text/html 5\nhttp://b/")
+    rows = warc.read_arc(spark.createDataFrame([(1, "f", broken), (2, "g", b"no archive at all")], "k long, path string, content binary"), "k").collect()
+    assert [(r["url"], bytes(r["payload"])) for r in rows if r["payload_digest"]] == [("http://a/", b"one"), ("http://b/", b"two")]
+    lost = {r["path"]: r for r in rows if r["problem"]}
+    assert bytes(lost["f"]["payload"]) == b"not a header\n\nhttp://x/ 1.2.3.4 today text/html 5\n"
+    assert broken[lost["f"]["position"]:].startswith(b"not a header") and bytes(lost["g"]["payload"]) == b"no archive at all"
+
+
+def test_compression_that_breaks_off():
+    data = b"".join(gzip.compress(part) for part in (arc(1, [("http://a/", "20240102030405", b"one")]), os.urandom(1000)))
+    assert [r.get("url") for r in warc.arc_records(data[:-500])][:2] == ["filedesc://x.arc", "http://a/"]
+
+
+def test_time_grows_with_the_number_of_members():
+    def seconds(n):
+        member = gzip.compress(b"http://a/ 192.0.2.7 20240102030405 text/html 2000\n" + os.urandom(2000) + b"\n")
+        start = time.process_time()
+        assert sum(1 for _ in warc.arc_records(member * n)) == n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16000) < 4 * 3 * max(seconds(4000), 0.05)
+
+
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    """One record is so long that the last byte of its member isn't 0."""
+    captures = [("http://a/", "20240102030405", b"one"), ("http://long/", "20240102030405", bytes(17 << 20)), ("http://c/", "20240102030405", b"three")]
+    rows = converted(spark, str(tmp_path / "w"), [(1, arc(1, captures))])
+    assert sorted(r["payload_bytes"] for r in rows) == [3, 5, 17 << 20]
+    starts = []
+    for file in sorted((tmp_path / "w").glob("part-*")):
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            starts.append(member.decompress(data)[:60])
+            assert member.eof
+            data = member.unused_data
+    assert sorted(s.split(b"\r\n")[1] for s in starts if s) == [b"WARC-Type: response"] * 3 + [b"WARC-Type: warcinfo"]
+    assert starts.count(b"") == 1

@@ -50,8 +50,8 @@ def converted_archives(archives: DataFrame) -> DataFrame:
     spark = archives.sparkSession
     folder = run_folder(spark, "warc")
     warc.write_warc(warc.as_warc(warc.read_arc(archives, "page_id")), folder)
-    return warc.read_warc(spark, folder).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
-                                                "url", "date")
+    return warc.read_warc(spark, folder).where("record_type IN ('response', 'revisit')").select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "date")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
