@@ -465,6 +465,46 @@ SELECT r.source, count(*) AS n_rows, count(DISTINCT dtxsid) AS n_substances, any
 FROM r JOIN d USING (source) LEFT JOIN x ON x.owner = r.source GROUP BY r.source
 """
 
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of every two sources agree where both have the same measurement.
+
+    A measurement is a substance, metric, animal, route and base unit; a
+    source's value is the median of its own.  ``median_ratio`` shows whether one
+    source is higher throughout, ``median_factor`` how far they are apart either way.
+    """
+    stored = ["dtxsid", "source", "toxval_type", "toxval_numeric", "toxval_units", "species_common", "exposure_route"]
+    converted = H.to_base_units(union_all(spark, data_dir).select(*stored).distinct(), read_table(spark, data_dir, "unit_factors"))
+    measurement = ["dtxsid", "metric", "animal", "route", "base_unit"]
+    values = converted.where((F.col("base_value") > 0) & (F.col("base_value") < float("inf"))).select(
+        "dtxsid", F.upper(trim_space("toxval_type")).alias("metric"), F.lower(trim_space("species_common")).alias("animal"),
+        F.lower(trim_space("exposure_route")).alias("route"), "base_unit", "source", "base_value")
+    held = freeze(grouped_percentiles(values, [*measurement, "source"], "base_value", [0.5]).select(*measurement, "source", "value"))
+    same = F.col("x.source") < F.col("y.source")
+    for name in measurement:
+        same &= F.col(f"x.{name}").eqNullSafe(F.col(f"y.{name}"))
+    ratio = F.col("x.value") / F.col("y.value")
+    factor = F.greatest("x.value", "y.value") / F.least("x.value", "y.value")
+    compared = held.alias("x").join(held.alias("y"), same).select(
+        F.col("x.source").alias("source_1"), F.col("y.source").alias("source_2"),
+        F.explode(F.create_map(F.lit("ratio"), ratio, F.lit("factor"), factor)).alias("measure", "value"))
+    medians = grouped_percentiles(compared, ["source_1", "source_2", "measure"], "value", [0.5])
+    of = lambda name: F.max(F.when(F.col("measure") == name, F.col("value"))).alias(f"median_{name}")
+    return medians.groupBy("source_1", "source_2").agg(F.max("n").alias("n_shared"), of("ratio"), of("factor"))
+
+
+SOURCE_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT dtxsid, source, toxval_type, toxval_numeric, toxval_units, species_common, exposure_route FROM ({_UNION_SQL})),
+v AS (SELECT dtxsid, upper({_TRIM_SQL.format(c='toxval_type')}) AS metric, lower({_TRIM_SQL.format(c='species_common')}) AS animal,
+             lower({_TRIM_SQL.format(c='exposure_route')}) AS route, base_unit, source, toxval_numeric * factor AS v
+      FROM r JOIN unit_factors f ON {_TRIM_SQL.format(c='toxval_units')} = f.unit),
+m AS (SELECT dtxsid, metric, animal, route, base_unit, source, median(v) AS v FROM v WHERE isfinite(v) AND v > 0 GROUP BY ALL)
+SELECT x.source AS source_1, y.source AS source_2, count(*) AS n_shared, median(x.v / y.v) AS median_ratio,
+       median(greatest(x.v, y.v) / least(x.v, y.v)) AS median_factor
+FROM m x JOIN m y ON x.source < y.source AND x.dtxsid = y.dtxsid AND x.metric = y.metric AND x.animal IS NOT DISTINCT FROM y.animal
+                 AND x.route IS NOT DISTINCT FROM y.route AND x.base_unit IS NOT DISTINCT FROM y.base_unit
+GROUP BY ALL
+"""
+
 #: The unit in which each metric of the final dataset is given.
 DATASET_UNITS = {"LD50": "mg/kg", "LC50": "mg/m3", "NOAEL": "mg/kg-day"}
 
