@@ -147,7 +147,7 @@ def _coef_frame(spark: SparkSession, names: list[str], w: np.ndarray, b: float)
     return spark.createDataFrame(rows, "feature string, coef double")
 
 
-def _store_design(spark: SparkSession, design: Design, out_dir: str) -> None:
+def store_encoders(spark: SparkSession, design: Design, out_dir: str) -> None:
     spark.createDataFrame(design.categories or [], "column_name string, category string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/encoder_categories")
     spark.createDataFrame([(k, v[0], v[1]) for k, v in design.ranges.items()],
@@ -162,7 +162,7 @@ def _store_design(spark: SparkSession, design: Design, out_dir: str) -> None:
 def store_model(spark: SparkSession, design: Design, w: np.ndarray, b: float, out_dir: str) -> None:
     """Write weights and encoders, all that :func:`with_stored_prediction` needs to score new rows."""
     _coef_frame(spark, design.names, w, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
-    _store_design(spark, design, out_dir)
+    store_encoders(spark, design, out_dir)
 
 
 def with_stored_prediction(rows: DataFrame, model_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def with_stored_prediction(rows: DataFrame, model_dir: str) -> DataFrame:
     return rows.withColumn("complete", complete).withColumn("prediction", F.when(F.col("complete"), nan_to_null(score)))
 
 
-def _exp_report(scored: DataFrame, group_cols: list[str], pred_col: str = "pred") -> DataFrame:
+def exp_report(scored: DataFrame, group_cols: list[str], pred_col: str = "pred") -> DataFrame:
     """n, r², MAPE and MAE of exp(y) against exp(prediction) per group."""
     a, p = F.exp(F.col("y")), F.exp(F.col(pred_col))
     base = scored.select(*group_cols, a.alias("a"), p.alias("p"))
@@ -209,7 +209,7 @@ def ols_holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_folder(spark, "ols_holdout_report")
     store_model(spark, design, w, b, out_dir)
     scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
-    return _exp_report(scored, ["split"]).select(
+    return exp_report(scored, ["split"]).select(
         "split", F.col("n").cast("bigint"), "r2", "mape", "mae")
 
 
@@ -390,7 +390,7 @@ def elastic_net_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     spark.createDataFrame([(a, _num(m)) for a, m in zip(LASSO_ALPHAS, means, strict=True)], "alpha double, mean_neg_mae double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
     scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
-    return _exp_report(scored, ["split"]).select("split", F.lit(alpha).alias("alpha"), F.col("n").cast("bigint"), "r2", "mape", "mae")
+    return exp_report(scored, ["split"]).select("split", F.lit(alpha).alias("alpha"), F.col("n").cast("bigint"), "r2", "mape", "mae")
 
 
 def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
@@ -422,7 +422,7 @@ def feature_domain_comparison(spark: SparkSession, data_dir: str, alpha: float =
         w[chosen], b = linear.ridge(stats.subset(chosen), alpha)
         fits.append(F.struct(F.lit(name).alias("domain"), F.lit(len(chosen)).alias("n_features"), linear.dot_expr(F.col("x"), w, b).alias("pred")))
     scored = rows.select("split", "y", F.explode(F.array(*fits)).alias("fit")).select("split", "y", "fit.*")
-    return _exp_report(scored, ["domain", "split", "n_features"]).select("domain", "split", "n_features", F.col("n").cast("bigint"), "r2", "mape")
+    return exp_report(scored, ["domain", "split", "n_features"]).select("domain", "split", "n_features", F.col("n").cast("bigint"), "r2", "mape")
 
 
 def _kbest_ols(stats: linear.Stats, names: list[str], k: int = KBEST):
@@ -449,7 +449,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         part = design.df.select("split", "y", linear.dot_expr(F.col("x"), w, b).alias("pred"),
                                 F.lit(name).alias("model"))
         scored = part if scored is None else scored.unionByName(part)
-    return _exp_report(scored, ["model", "split"]).select(
+    return exp_report(scored, ["model", "split"]).select(
         "model", "split", F.col("n").cast("bigint"), "r2", "mape")
 
 
@@ -599,7 +599,7 @@ def end_to_end_ld50_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     w, b = linear.ols(total) if alpha == 0.0 else linear.lasso(total, alpha)
     store_model(spark, design, w, b, out_dir)
     scored = design.df.withColumn("pred", linear.dot_expr(F.col("x"), w, b))
-    report = _exp_report(scored, ["split"]).select(
+    report = exp_report(scored, ["split"]).select(
         F.lit("ols" if alpha == 0.0 else "lasso").alias("model"), F.lit(alpha).alias("alpha"),
         F.lit(means[best]).alias("cv_neg_mae"), "split", F.col("n").cast("bigint"), "r2", "mape", "mae")
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
