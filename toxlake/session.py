@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+#: Whether Spark deletes a query's shuffle files at its end, not only once the driver's memory is cleaned up.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "toxlake",
@@ -88,10 +90,16 @@ def freeze(df: DataFrame) -> DataFrame:
     the table lives in the shared folder.  Used where a plan holds a
     non-deterministic step (partition ids, range bounds drawn from a sample)
     that later steps read more than once, and around multi-pass model fitting.
+    The shuffle files of the job are deleted as soon as the table is written.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/toxlake-frozen/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     # The schema is known, so reading back needs no job to infer it.
     frozen = spark.read.schema(df.schema).parquet(path)
     _FROZEN[path] = weakref.ref(frozen)
