@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from toxlake.plans import streams
 from toxlake.sources import storage
 from toxlake.streaming.monitor import hourly_counts_batch, run_hourly_monitor
 
@@ -76,6 +77,23 @@ def test_monitor_restart_counts_once(spark, tmp_path):
     assert rows(got) == rows(want) == rows(again)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_feed_is_a_file_or_a_folder(spark, tmp_path, files):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    responses = spark.read.parquet(os.path.join(source, "responses.parquet"))
+    if files == 1:
+        data_dir = source
+    else:
+        data_dir = str(tmp_path / "data")
+        responses.repartition(files).write.parquet(f"{data_dir}/responses.parquet")
+        spark.read.parquet(os.path.join(source, "worklist.parquet")).write.parquet(f"{data_dir}/worklist.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(streams.response_status_hourly_stream(spark, data_dir)) == rows(hourly_counts_batch(responses))
+    upgraded = streams.worklist_stream_upgrade(spark, data_dir)
+    assert rows(upgraded) == rows(streams.worklist_stream_upgrade(spark, source))
+    assert upgraded.where("version = '0.1.2'").count() > spark.read.parquet(os.path.join(source, "worklist.parquet")).where("version IN ('0.1.1', '0.1.2')").count()
+
+
 def test_hours_do_not_depend_on_the_time_zone(spark, tmp_path):
     times = [datetime.datetime(2024, 3, 31, h, m) for h, m in ((0, 5), (0, 59), (1, 0), (2, 30), (23, 59))]
     rows = [(k, "full", 200, None, None, t) for k, t in enumerate(times)]
