@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from toxlake.operators import encode
+from toxlake.operators import encode, isomorphism
 
 
 def test_fingerprints_are_written_out_a_few_rows_at_a_time():
@@ -16,3 +16,15 @@ def test_fingerprints_are_written_out_a_few_rows_at_a_time():
     assert np.flatnonzero(first).tolist() == [0, 166 + 5, 166 + 1023]
     assert np.isnan(second).all()
     assert np.isnan(third[:166]).all() and not third[166:].any()
+
+
+def test_molecules_are_signed_a_few_at_a_time():
+    n = 3 * isomorphism.MOLECULES_AT_ONCE + 1
+    atom = {"atom_id": 7, "element": "C", "h_count": 4, "bonds": None}
+    kind = pa.list_(pa.struct([("atom_id", pa.int32()), ("element", pa.string()), ("h_count", pa.int64()),
+                               ("bonds", pa.list_(pa.struct([("nbr_id", pa.int32()), ("bond_order", pa.float64())])))]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([[atom]] * n, kind)], ["mol_id", "atoms"])
+    pieces = list(isomorphism._signed([batch]))
+    assert max(piece.num_rows for piece in pieces) <= isomorphism.MOLECULES_AT_ONCE
+    assert [mol for piece in pieces for mol in piece.column("mol_id").to_pylist()] == list(range(n))
+    assert len({s for piece in pieces for s in piece.column("signature").to_pylist()}) == 1

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, functions as F
 from toxlake.operators.graph import clean_edges
 from toxlake.session import discard, freeze
 
+#: Molecules that a task holds as Python objects at a time.
+MOLECULES_AT_ONCE = 256
+
 Graph = list[dict]  #: per atom its ``element``, ``h_count`` and ``bonds`` (atom position, order)
 
 
@@ -93,12 +96,14 @@ def same_graph(a: Graph, b: Graph) -> bool:
 
 
 def _signed(batches):
-    for batch in batches:
-        graphs = [_graph(atoms) for atoms in batch.column("atoms").to_pylist()]
-        signatures = [hash(tuple(sorted(_refined(graph, _colours(graph))))) for graph in graphs]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("mol_id"), pa.array(map(len, graphs), pa.int64()), pa.array(signatures, pa.int64()), batch.column("atoms")],
-            ["mol_id", "n_atoms", "signature", "atoms"])
+    for whole in batches:
+        for start in range(0, whole.num_rows, MOLECULES_AT_ONCE):
+            batch = whole.slice(start, MOLECULES_AT_ONCE)
+            graphs = [_graph(atoms) for atoms in batch.column("atoms").to_pylist()]
+            signatures = [hash(tuple(sorted(_refined(graph, _colours(graph))))) for graph in graphs]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("mol_id"), pa.array(map(len, graphs), pa.int64()), pa.array(signatures, pa.int64()), batch.column("atoms")],
+                ["mol_id", "n_atoms", "signature", "atoms"])
 
 
 def _compared(batches):
