@@ -1,9 +1,11 @@
 """Tasks take a few rows at a time, however large the batches are that they get."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
-from toxlake.operators import encode, isomorphism
+from toxlake.operators import encode, isomorphism, linear
 
 
 def test_fingerprints_are_written_out_a_few_rows_at_a_time():
@@ -28,3 +30,15 @@ def test_molecules_are_signed_a_few_at_a_time():
     assert max(piece.num_rows for piece in pieces) <= isomorphism.MOLECULES_AT_ONCE
     assert [mol for piece in pieces for mol in piece.column("mol_id").to_pylist()] == list(range(n))
     assert len({s for piece in pieces for s in piece.column("signature").to_pylist()}) == 1
+
+
+def test_products_are_summed_a_few_rows_at_a_time():
+    x = np.random.default_rng(3).random((40_000, 20))
+    batch = pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(x.ravel(), 20).cast(pa.list_(pa.float64()))], ["x"])
+    tracemalloc.start()
+    pieces = list(linear._partial_sums(20, np.zeros(20), "x", None, None)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sums = np.array(pieces[0].column("s").to_pylist()[0])
+    assert sums[0] == len(x) and peak < x.nbytes / 4
+    np.testing.assert_allclose(sums[22:422].reshape(20, 20), x.T @ x)
