@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from toxlake.operators import isomorphism, substructure
+from toxlake.operators import graph, isomorphism, substructure
 
 ATOMS, BONDS = "mol_id long, atom_id int, element string, h_count int", "mol_id long, src int, dst int, bond_order int"
 
@@ -83,3 +83,13 @@ def test_atom_groups(spark):
 def test_text_that_is_no_chain(text):
     with pytest.raises(ValueError, match="no chain"):
         substructure.chain(text)
+
+
+def test_many_bonds_are_dealt_out_to_many_tasks(spark, monkeypatch):
+    """However small the files are, no task takes all bonds."""
+    monkeypatch.setattr(graph, "ATOMS_PER_TASK", 10)
+    atoms, bonds = frames(spark, {mol: rings(3) for mol in range(40)}, random.Random(2))
+    assert graph.tasks_for(atoms) == 12
+    pairs = graph.clean_edges(atoms, bonds)
+    assert pairs.count() == 240
+    assert f"{graph.tasks_for(bonds)}), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
