@@ -81,3 +81,12 @@ def test_blocks_add_up(monkeypatch):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_long_windows_of_many_words():
+    """More possible windows than numbers of 64 bits."""
+    words = [f"w{i % 3001}" for i in range(0, 60_000, 7)]
+    found = phrases._windows(pa.array(["en", None]), pa.array([" ".join(words), " ".join(words[:50])]), 7).to_pylist()
+    padded = lambda part: Counter(" ".join((part + ["."] * 7)[i:i + 7]) for i in range(len(part)))
+    assert {(r["lang"], r["phrase"]): r["f"] for r in found} == {
+        (lang, phrase): f for lang, part in (("en", words), ("und", words[:50])) for phrase, f in padded(part).items()}

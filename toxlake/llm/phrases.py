@@ -53,16 +53,27 @@ def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     words, rows = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
     filled = pc.not_equal(words, "")
     words, rows = words.filter(filled), rows.filter(filled)
-    inside = pc.not_equal(words, _STOP).to_numpy(zero_copy_only=False)
-    starts, leads, open_ = pa.array(np.flatnonzero(inside)), [], inside
+    # Words become numbers in their own order, so that windows are counted and sorted as numbers.
+    coded = words.dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    known = coded.dictionary.take(order)
+    codes = np.argsort(order.to_numpy())[coded.indices.to_numpy()]
+    end = pc.index(known, stop).as_py()
+    inside = codes != end
+    starts, open_, leads = np.flatnonzero(inside), True, []
+    langs = pc.fill_null(langs, "und").dictionary_encode()
+    key, most = langs.indices.to_numpy()[rows.to_numpy()[starts]].astype(np.int64), len(langs.dictionary)
     for k in range(longest):
         # The last token is a stop, so what lies beyond the end is never open.
-        ahead = np.minimum(np.arange(len(words)) + k, len(words) - 1)
+        ahead = np.minimum(starts + k, len(codes) - 1)
         open_ = open_ & inside[ahead]
-        leads.append(pc.if_else(pa.array(open_).take(starts), words.take(pa.array(ahead)).take(starts), stop))
-    table = pa.table({"lang": pc.fill_null(langs, "und").take(rows.take(starts)), "phrase": pc.binary_join_element_wise(*leads, gap)})
-    counted = table.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).rename_columns(["lang", "phrase", "f"])
-    return counted.sort_by([("lang", "ascending"), ("phrase", "ascending")])  # neighbours with equal starts shuffle in less space
+        leads.append(np.where(open_, codes[ahead], end))
+        if most * len(known) >= 1 << 63:
+            key, most = np.unique(key, return_inverse=True)[1], len(key)
+        key, most = key * len(known) + leads[-1], most * len(known)
+    _, first, f = np.unique(key, return_index=True, return_counts=True)  # neighbours with equal starts shuffle in less space
+    phrase = pc.binary_join_element_wise(*[known.take(pa.array(lead[first])) for lead in leads], gap)
+    return pa.table({"lang": langs.dictionary.take(langs.indices.take(rows.take(pa.array(starts[first])))), "phrase": phrase, "f": f})
 
 
 def _windows_of(docs: DataFrame, longest: int) -> DataFrame:
