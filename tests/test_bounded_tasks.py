@@ -42,3 +42,22 @@ def test_products_are_summed_a_few_rows_at_a_time():
     sums = np.array(pieces[0].column("s").to_pylist()[0])
     assert sums[0] == len(x) and peak < x.nbytes / 4
     np.testing.assert_allclose(sums[22:422].reshape(20, 20), x.T @ x)
+
+
+def test_fingerprints_stay_packed_until_their_products_are_summed():
+    rng = np.random.default_rng(4)
+    n, x = 6000, rng.random((6000, 3))
+    maccs = ["".join(map(str, bits)) for bits in rng.integers(0, 2, (n, encode.MACCS_BITS))]
+    on = [rng.choice(encode.MORGAN_BITS, 20, replace=False).tolist() for _ in range(n)]
+    batch = pa.RecordBatch.from_arrays([pa.array(x.tolist()), pa.array(maccs), pa.array(on, pa.list_(pa.int32()))], ["x", "maccs", "on"])
+    full = np.hstack([x, [[float(c) for c in bits] for bits in maccs], np.zeros((n, encode.MORGAN_BITS))])
+    for row, bits in zip(full, on):
+        row[3 + encode.MACCS_BITS + np.array(bits)] = 1.0
+    d, shift = full.shape[1], np.full(full.shape[1], 0.25)
+    tracemalloc.start()
+    pieces = linear._partial_sums(d, shift, "x", None, None, ["maccs", "on"], encode.fingerprint_matrix)(iter([batch]))
+    sums = np.concatenate([np.array(piece.column("s").to_pylist()[0]) for piece in pieces])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums[0] == n and peak < 1.5 * full.nbytes
+    np.testing.assert_allclose(sums[2 + d:2 + d + d * d].reshape(d, d), (full - shift).T @ (full - shift))
