@@ -90,3 +90,22 @@ def test_long_windows_of_many_words():
     padded = lambda part: Counter(" ".join((part + ["."] * 7)[i:i + 7]) for i in range(len(part)))
     assert {(r["lang"], r["phrase"]): r["f"] for r in found} == {
         (lang, phrase): f for lang, part in (("en", words), ("und", words[:50])) for phrase, f in padded(part).items()}
+
+
+def test_rare_windows_share_rows():
+    """Many windows travel in one row, and their counts don't depend on which leads are spread."""
+    rng = random.Random(5)
+    text = " ".join(rng.choice(["of the", f"w{rng.randrange(3000)}"]) for _ in range(300_000))
+    windows = phrases._windows(pa.array(["en"]), pa.array([text]), 3)
+    want = Counter({(r["lang"], r["phrase"]): r["f"] for r in windows.to_pylist()})
+    most = windows.group_by("lead").aggregate([("f", "sum")]).sort_by([("f_sum", "descending")])["lead"][0].as_py()
+    for common in ([], [most]):
+        shares = phrases._shared_out(windows, common)
+        assert shares.num_rows < windows.num_rows / 5
+        assert (max(shares["share"].to_pylist()) >= phrases.SHARES) == bool(common)
+        got = Counter()
+        shares = shares.cast(pa.schema([(n, pa.string() if n in ("lang", "phrases") else pa.int64()) for n in shares.column_names]))
+        sorted_shares = shares.sort_by([("lang", "ascending"), ("share", "ascending")]).to_batches(max_chunksize=100)
+        for part in phrases._totals(1)(iter(sorted_shares)):
+            got.update({(r["lang"], f"{r['lead']} {r['last']}"): r["f"] for r in part.to_pylist() if r["last"]})
+        assert got == want

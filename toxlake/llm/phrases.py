@@ -3,7 +3,8 @@
 Only the longest windows are counted: every word together with the words that
 follow it, padded at the end of a piece of text.  A shorter phrase occurs as often
 as the windows that start with it, so ROLLUP over the leading columns counts all
-shorter phrases, and the text is cut into n-grams once.
+shorter phrases, and the text is cut into n-grams once.  Most windows are rare, so
+they travel by the share, many to a row, and not as rows of their own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from toxlake.llm.words import hashed_words, mix
 from toxlake.session import discard, freeze
 
 #: What ends a piece of text; no phrase goes beyond it.
@@ -24,9 +26,11 @@ _STOPS = r"[.,;:!?\n\x0b\x0c\r]+"
 _STOP = "."
 #: Bytes of text cut into windows at a time; a longer text is a block of its own.
 BLOCK = 1 << 22
-#: Leads (windows without their last word) whose windows are spread over several tasks.
+#: Shares into which the windows of a language are dealt by their leads (windows without their last word).
+SHARES = 2048
+#: Leads whose windows are spread over several shares.
 COMMON_LEADS = 256
-#: Parts into which such a lead, and the candidates of a language before its best are chosen, are dealt.
+#: Further shares for such leads, and parts into which the candidates of a language are dealt before its best are chosen.
 _DEALS = 256
 
 _EXACT = "decimal(38,0)"
@@ -43,7 +47,10 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
 
 
 def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
-    """``lang, phrase, f``: how often each word stands before the next ones of its piece, padded to ``longest`` words."""
+    """``lang, phrase, f``: how often each word stands before the next ones of its piece, padded to ``longest`` words.
+
+    ``lead`` and ``whole`` are hashes of the phrase without its last word and with it.
+    """
     # Lower-cased before the cast: the other way round, Arrow mixes up the texts of a slice.
     lowered = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
     marked = pc.replace_substring_regex(lowered, _STOPS, f" {_STOP} ")
@@ -73,40 +80,75 @@ def _windows(langs: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
         key, most = key * len(known) + leads[-1], most * len(known)
     _, first, f = np.unique(key, return_index=True, return_counts=True)  # neighbours with equal starts shuffle in less space
     phrase = pc.binary_join_element_wise(*[known.take(pa.array(lead[first])) for lead in leads], gap)
-    return pa.table({"lang": langs.dictionary.take(langs.indices.take(rows.take(pa.array(starts[first])))), "phrase": phrase, "f": f})
+    hashes = np.concatenate([np.zeros(0, np.uint64), *[found for *_, found in hashed_words(known)]])
+    whole = np.zeros(len(first), np.uint64)
+    for codes_ahead in leads:
+        lead, whole = whole, mix(whole + hashes[codes_ahead[first]])
+    return pa.table({"lang": langs.dictionary.take(langs.indices.take(rows.take(pa.array(starts[first])))), "phrase": phrase, "f": f,
+                     "lead": lead.view(np.int64), "whole": whole.view(np.int64)})
+
+
+def _shared_out(windows: pa.Table, common: list[int]) -> pa.Table:
+    """``lang, share, f, phrases``: the windows of a share that occur equally often, one per line."""
+    lead, f = windows["lead"].to_numpy(), windows["f"].to_numpy()
+    share = np.where(np.isin(lead, common), SHARES + windows["whole"].to_numpy() % _DEALS, lead % SHARES)
+    langs = windows["lang"].combine_chunks().dictionary_encode()
+    place = langs.indices.to_numpy().astype(np.int64) * (SHARES + _DEALS) + share
+    order = np.lexsort((f, place))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(place[order]) != 0) | (np.diff(f[order]) != 0)
+    starts = np.flatnonzero(new)
+    phrases = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), windows["phrase"].combine_chunks().take(pa.array(order)))
+    first = order[starts]
+    return pa.table({"lang": langs.dictionary.take(langs.indices.take(pa.array(first))), "share": share[first], "f": f[first],
+                     "phrases": pc.binary_join(phrases, pa.scalar("\n", pa.large_string()))})
+
+
+def _shares_of(docs: DataFrame, longest: int, common: list[int]) -> DataFrame:
+    """``lang, share, f, phrases``: windows counted per block of text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                for part in _shared_out(_windows(*block, longest), common).to_batches(max_chunksize=1000):
+                    yield pa.RecordBatch.from_arrays([part["lang"].cast(pa.string()), part["share"], part["f"], part["phrases"].cast(pa.string())],
+                                                     ["lang", "share", "f", "phrases"])
+
+    return docs.select("lang", "text").mapInArrow(count, "lang string, share long, f long, phrases string")
 
 
-def _windows_of(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang, lead, last, f``: windows counted per block of text, their last word apart."""
+def _common_leads(docs: DataFrame, longest: int) -> list[int]:
+    """Hashes of the most common leads in about a hundredth of the texts; they only decide how windows are dealt to tasks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):
-                for part in _windows(*block, longest).to_batches(max_chunksize=100_000):
-                    yield pa.RecordBatch.from_arrays([part["lang"].cast(pa.string()), part["phrase"].cast(pa.string()), part["f"]],
-                                                     ["lang", "phrase", "f"])
+                found = _windows(*block, longest).group_by("lead").aggregate([("f", "sum")])
+                yield from found.select(["lead", "f_sum"]).rename_columns(["lead", "f"]).to_batches()
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, f long").select(
-        "lang", F.substring_index("phrase", " ", longest - 1).alias("lead"), F.substring_index("phrase", " ", -1).alias("last"), "f")
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0).select("lang", "text")
+    counted = some.mapInArrow(count, "lead long, f long").groupBy("lead").agg(F.sum("f").alias("f"))
+    return [r["lead"] for r in counted.orderBy(F.desc("f"), "lead").limit(COMMON_LEADS).collect()]
 
 
-def _common_leads(docs: DataFrame, longest: int) -> list[str]:
-    """The most common leads in about a hundredth of the texts; they only decide how windows are dealt to tasks."""
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(100)) == 0)
-    counted = _windows_of(some, longest).groupBy("lang", "lead").agg(F.sum("f").alias("f"))
-    return [f"{r['lang']} {r['lead']}" for r in counted.orderBy(F.desc("f"), "lang", "lead").limit(COMMON_LEADS).collect()]
+def _single(shares: pa.RecordBatch) -> pa.Table:
+    """``lang, common, phrase, f``: a row for each window of the shares."""
+    lines = pc.split_pattern(shares["phrases"], "\n")
+    rows = pc.list_parent_indices(lines)
+    return pa.table({"lang": shares["lang"].take(rows), "common": pc.greater_equal(shares["share"], SHARES).take(rows),
+                     "phrase": pc.list_flatten(lines), "f": shares["f"].take(rows)})
 
 
 def _totals(least: int):
-    """Add up sorted windows: ``lang, lead, last, f`` of frequent ones, and of every lead with a null ``last``.
+    """Add up sorted shares: ``lang, lead, last, f`` of frequent windows, and of every lead with a null ``last``.
 
     The last word of a rare lead is replaced by a stop, as only the words before it still count.
     """
-    lead = ["lang", "lead", "deal"]
-
     def settled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = pa.Table.from_batches(parts).group_by([*lead, "last"]).aggregate([("f", "sum")])
-        leads = whole.group_by(lead).aggregate([("f_sum", "sum")])
-        rare = pc.and_(pc.less(leads["f_sum_sum"], least), pc.equal(leads["deal"], 0))
+        whole = pa.concat_tables([_single(part) for part in parts]).group_by(["lang", "common", "phrase"]).aggregate([("f", "sum")])
+        words = pc.split_pattern(whole["phrase"], " ", max_splits=1, reverse=True)
+        whole = whole.append_column("lead", pc.list_element(words, 0)).append_column("last", pc.list_element(words, 1))
+        leads = whole.group_by(["lang", "common", "lead"]).aggregate([("f_sum", "sum")])
+        # A common lead has windows in other shares as well.
+        rare = pc.and_(pc.less(leads["f_sum_sum"], least), pc.invert(leads["common"]))
         names = pc.if_else(rare, pc.replace_substring_regex(leads["lead"], "[^ ]+$", _STOP), leads["lead"])
         leads = pa.table({"lang": leads["lang"], "lead": names, "f": leads["f_sum_sum"]}).group_by(["lang", "lead"]).aggregate([("f", "sum")])
         leads = leads.append_column("last", pa.nulls(len(leads), pa.string()))
@@ -119,14 +161,14 @@ def _totals(least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            # The last lead of a batch may go on in the next one.
-            other = reduce(pc.or_, [pc.not_equal(batch[name], batch[name][-1]) for name in lead]).to_numpy(zero_copy_only=False)
+            # The last share of a batch may go on in the next one.
+            other = reduce(pc.or_, [pc.not_equal(batch[name], batch[name][-1]) for name in ("lang", "share")]).to_numpy(zero_copy_only=False)
             cut = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
-            if cut and size > 100_000:
+            if cut and size > BLOCK:
                 yield from settled([*held, batch[:cut]])
                 held, size, batch = [], 0, batch[cut:]
             held.append(batch)
-            size += batch.num_rows
+            size += batch.nbytes
         if held:
             yield from settled(held)
 
@@ -137,12 +179,10 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, words, f`` of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     The empty phrase stands for the language and counts all its words.  Windows
-    with one lead meet in one task, which then has the lead's count as well; the
-    most common leads are spread over many tasks by their last word.
+    with one lead meet in one share, which then has the lead's count as well; the
+    most common leads are spread over many shares by their last word.
     """
-    spread = F.concat_ws(" ", "lang", "lead").isin(_common_leads(docs, longest))
-    deal = F.when(spread, F.pmod(F.xxhash64("last"), F.lit(_DEALS)) + 1).otherwise(0).cast("int")
-    dealt = _windows_of(docs, longest).withColumn("deal", deal).repartition("lang", "lead", "deal").sortWithinPartitions("lang", "lead", "deal")
+    dealt = _shares_of(docs, longest, _common_leads(docs, longest)).repartition("lang", "share").sortWithinPartitions("lang", "share")
     counted = freeze(dealt.mapInArrow(_totals(least), "lang string, lead string, last string, f long"))
     whole = counted.where("last IS NOT NULL").select("lang", F.split(F.concat_ws(" ", "lead", "last"), " ").alias("words"), "f")
     columns = [f"w{k}" for k in range(longest - 1)]
