@@ -5,8 +5,9 @@ import os
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import functions as F
 
-from toxlake.plans import models, trees
+from toxlake.plans import modelling_table, models, trees
 
 
 def r2(y, predicted):
@@ -35,3 +36,32 @@ def test_forest_keeps_up_with_least_squares(spark, tmp_path):
 def test_nothing_to_fit(spark):
     """All records of this table lack an input."""
     assert trees.tree_ensemble_ld50(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).collect() == []
+
+
+def test_forest_grows_on_equal_shares(spark, tmp_path, monkeypatch):
+    """One large partition and small ones, one more than there are cores."""
+    cores = spark.sparkContext.defaultParallelism
+    x = F.array(F.rand(1), F.rand(2))
+    rows = spark.range(0, 4000 * (cores + 1), 1, cores + 1).where("id < 4000 or id % 4000 = 0")
+    design = models.Design(rows.select(F.col("id").alias("row_id"), F.lit("train").alias("split"), F.rand(3).alias("y"), x.alias("x")), ["a", "b"])
+    shares = []
+    fit = trees.RandomForestRegressor.fit
+
+    def watched(self, train):
+        shares.extend(r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+        return fit(self.setNumTrees(2), train)
+
+    monkeypatch.setattr(trees, "design_d", lambda *_: design)
+    monkeypatch.setattr(trees.RandomForestRegressor, "fit", watched)
+    assert trees.tree_ensemble_ld50(spark, "", str(tmp_path / "out")).count() == 4000 + cores
+    assert len(shares) == cores and max(shares) < 1.5 * min(shares)
+
+
+def test_design_stores_its_rows_three_times_only(spark, data_dir, monkeypatch):
+    """With a target, prepared and encoded; steps between them are plain filters."""
+    stored = []
+    for module in (modelling_table, models):
+        monkeypatch.setattr(module, "freeze", lambda df, keep=module.freeze: stored.append(df) or keep(df))
+    prepared, dropped = modelling_table.prepare_variant2(modelling_table.features(spark, data_dir))
+    design = models._design_from_prepared(modelling_table.freeze(prepared), dropped)
+    assert len(stored) == 3 and design.df.count() == prepared.count() > 0

@@ -12,6 +12,17 @@ from toxlake.session import run_folder
 TREES, DEPTH, SEED = 60, 10, 42
 
 
+def even_shares(rows: DataFrame) -> DataFrame:
+    """``rows`` in equal shares, one per core; a small table in one partition stays as it is.
+
+    A forest passes over its rows once per tree level and more, and every pass
+    waits for its largest share.  Each share also holds and sends statistics of
+    all open nodes, so more shares than cores cost time and memory.
+    """
+    shares = min(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(shares, "row_id").sortWithinPartitions("row_id") if shares > 1 else rows
+
+
 def tree_ensemble_ld50(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """LD50 of every record of the hold-out design, predicted by a random forest fitted to ln(LD50) on its train rows.
 
@@ -27,7 +38,7 @@ def tree_ensemble_ld50(spark: SparkSession, data_dir: str, out_dir: str | None =
         return rows.select("row_id", "split", "y", F.lit(None).cast("double").alias("predicted_log"),
                            F.lit(None).cast("double").alias("predicted_ld50")).limit(0)
     forest = RandomForestRegressor(labelCol="y", predictionCol="predicted_log", numTrees=TREES, maxDepth=DEPTH,
-                                   featureSubsetStrategy="onethird", minInstancesPerNode=2, seed=SEED).fit(train)
+                                   featureSubsetStrategy="onethird", minInstancesPerNode=2, seed=SEED).fit(even_shares(train))
     forest.write().save(f"{out_dir}/forest")
     store_encoders(spark, design, out_dir)
     (forest.transform(rows).select("row_id", "split", "y", "predicted_log", F.exp("predicted_log").alias("predicted_ld50"))
